@@ -121,34 +121,66 @@ def _finish(df: DataFrame, original: list[str], extra: list[str]) -> DataFrame:
     return df.select(*original, *extra)
 
 
-def with_next(
+def with_neighbors(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    values: dict[str, str],
+    previous: dict[str, str] | None = None,
+    following: dict[str, str] | None = None,
     slicing: Slicing | None = None,
 ) -> DataFrame:
-    """Add, per key in ``order``, the next row's value of each source column
-    (``values`` maps output name to source column); null on a key's last row."""
+    """Add, per key in ``order``, the previous row's values (``previous``
+    maps output name to source column) and the next row's values
+    (``following``), plus ``_has_prev`` and ``_has_next`` flags."""
+    previous, following = previous or {}, following or {}
     cols = df.columns
     sliced, split = slice_keys(df, keys, order[0], slicing)
     w = Window.partitionBy(*keys, SLICE).orderBy(*_orders(order))
-    local = sliced.withColumns({n: F.lead(src).over(w) for n, src in values.items()})
+    local = sliced.withColumns(
+        {
+            **{n: F.lag(src).over(w) for n, src in previous.items()},
+            **{n: F.lead(src).over(w) for n, src in following.items()},
+            "_has_prev": F.lag(F.lit(True)).over(w).isNotNull(),
+            "_has_next": F.lead(F.lit(True)).over(w).isNotNull(),
+        }
+    )
+    extra = [*previous, *following, "_has_prev", "_has_next"]
     if not split:
-        return _finish(local, cols, list(values))
-    local = local.withColumn("_last", F.lead(F.lit(True)).over(w).isNull())
-    edge = (
-        sliced.where(F.col(HOT))
-        .groupBy(*keys, SLICE)
-        .agg(F.min_by(F.struct(*[F.col(s).alias(n) for n, s in values.items()]), F.struct(*order)).alias("_edge"))
+        return _finish(local, cols, extra)
+    edges = sliced.where(F.col(HOT)).groupBy(*keys, SLICE).agg(
+        F.max_by(F.struct(F.lit(True).alias("_x"), *[F.col(s).alias(n) for n, s in previous.items()]), F.struct(*order)).alias("_last"),
+        F.min_by(F.struct(F.lit(True).alias("_x"), *[F.col(s).alias(n) for n, s in following.items()]), F.struct(*order)).alias("_first"),
     )
-    carry = edge.select(
-        *keys, SLICE, F.lead("_edge").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry")
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    carry = edges.select(
+        *keys,
+        SLICE,
+        F.lag("_last").over(by_slice).alias("_pc"),
+        F.lead("_first").over(by_slice).alias("_nc"),
     )
-    out = local.join(carry, [*keys, SLICE], "left").withColumns(
-        {n: F.when(F.col("_last"), F.col(f"_carry.{n}")).otherwise(F.col(n)) for n in values}
+    out = local.join(carry, [*keys, SLICE], "left")
+    first, last = ~F.col("_has_prev"), ~F.col("_has_next")
+    out = out.withColumns(
+        {
+            **{n: F.when(first, F.col(f"_pc.{n}")).otherwise(F.col(n)) for n in previous},
+            **{n: F.when(last, F.col(f"_nc.{n}")).otherwise(F.col(n)) for n in following},
+            "_has_prev": F.col("_has_prev") | F.col("_pc").isNotNull(),
+            "_has_next": F.col("_has_next") | F.col("_nc").isNotNull(),
+        }
     )
-    return _finish(out, cols, list(values))
+    return _finish(out, cols, extra)
+
+
+def with_next(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    values: dict[str, str],
+    slicing: Slicing | None = None,
+) -> DataFrame:
+    """Add, per key in ``order``, the next row's value of each source column
+    (``values`` maps output name to source column); null on a key's last row."""
+    return with_neighbors(df, keys, order, following=values, slicing=slicing).drop("_has_prev", "_has_next")
 
 
 def with_previous(
@@ -160,31 +192,8 @@ def with_previous(
 ) -> DataFrame:
     """Add, per key in ``order``, the previous row's value of each source
     column; null on a key's first row. Adds ``_is_first`` too."""
-    cols = df.columns
-    sliced, split = slice_keys(df, keys, order[0], slicing)
-    w = Window.partitionBy(*keys, SLICE).orderBy(*_orders(order))
-    local = sliced.withColumns({n: F.lag(src).over(w) for n, src in values.items()}).withColumn(
-        "_first_in_slice", F.lag(F.lit(True)).over(w).isNull()
-    )
-    if not split:
-        out = local.withColumnRenamed("_first_in_slice", "_is_first")
-        return _finish(out, cols, [*values, "_is_first"])
-    edge = (
-        sliced.where(F.col(HOT))
-        .groupBy(*keys, SLICE)
-        .agg(F.max_by(F.struct(*[F.col(s).alias(n) for n, s in values.items()]), F.struct(*order)).alias("_edge"))
-    )
-    carry = edge.select(
-        *keys,
-        SLICE,
-        F.lag("_edge").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry"),
-    )
-    out = local.join(carry, [*keys, SLICE], "left")
-    first = F.col("_first_in_slice")
-    out = out.withColumns(
-        {n: F.when(first, F.col(f"_carry.{n}")).otherwise(F.col(n)) for n in values}
-    ).withColumn("_is_first", first & F.col("_carry").isNull())
-    return _finish(out, cols, [*values, "_is_first"])
+    out = with_neighbors(df, keys, order, previous=values, slicing=slicing)
+    return out.withColumn("_is_first", ~F.col("_has_prev")).drop("_has_prev", "_has_next")
 
 
 def with_running_max_before(

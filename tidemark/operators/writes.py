@@ -28,6 +28,7 @@ class WriteResult:
     opened: DataFrame
     closed: DataFrame
     refused: DataFrame | None = None
+    replaced: DataFrame | None = None
 
 
 def _stamp(df: DataFrame, spec: Spec, valid_from: Column, valid_to: Column) -> DataFrame:
@@ -141,8 +142,9 @@ def apply_changes(
     earlier than the key's current start (system time only advances).
 
     Returns the touched keys' pre-change current rows with their new end in
-    ``closed`` (plus the intermediate versions the feed opened and closed),
-    and every version the feed opened in ``opened``.
+    ``replaced``, everything closed (those rows plus the intermediate versions
+    the feed opened and closed) in ``closed``, and every version the feed
+    opened in ``opened``.
     """
     spec = t.spec
     keys = list(spec.keys)
@@ -164,7 +166,7 @@ def apply_changes(
     new_current = untouched.unionByName(opened.where(is_open))
     closed = closed_current.unionByName(opened.where(~is_open))
     table = t.with_tables(current=new_current, history=t.history.unionByName(closed))
-    return WriteResult(table, opened, closed)
+    return WriteResult(table, opened, closed, replaced=closed_current)
 
 
 def check_constraints(

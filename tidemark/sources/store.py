@@ -57,18 +57,29 @@ def refuse_plain_overwrite(spark: SparkSession, path: str) -> None:
         raise PermissionError(f"{path} holds a versioned table; use a versioned operation")
 
 
-def save_versioned(t: Versioned, path: str, clean: bool | None = None) -> Versioned:
+def save_versioned(
+    t: Versioned,
+    path: str,
+    clean: bool | None = None,
+    history_sources: list[str] | tuple[str, ...] = (),
+) -> Versioned:
     """Persist the pair under a new ``path`` and return it reloaded.
 
-    History is partitioned by the month of ``valid_to`` so period reads prune
-    whole months. ``clean`` marks a history already deduplicated and period
-    checked (readers may then skip deduplication)."""
+    ``t.history`` is written partitioned by the month of ``valid_to`` so
+    period reads prune whole months. ``history_sources`` are earlier history
+    folders or files that stay where they are and are listed in the
+    description, so appending closed versions writes only the new rows.
+    ``clean`` marks a history already deduplicated and period checked
+    (readers may then skip deduplication). The description is written last:
+    until it exists the table is not readable."""
     spark = t.current.sparkSession
     refuse_plain_overwrite(spark, path)
     spec = t.spec
     write(t.current, f"{path}/current")
-    write(t.history.withColumn(MONTH, month_text(spec.valid_to)), f"{path}/history", [MONTH])
+    hist = t.history.drop(MONTH) if MONTH in t.history.columns else t.history
+    write(hist.withColumn(MONTH, month_text(spec.valid_to)), f"{path}/history", [MONTH])
     is_clean = t.clean if clean is None else clean
+    sources = [{"path": p, "partitioned": p.endswith("/history")} for p in history_sources]
     write_json_line(
         spark,
         f"{path}/_description",
@@ -78,8 +89,8 @@ def save_versioned(t: Versioned, path: str, clean: bool | None = None) -> Versio
             "valid_from": spec.valid_from,
             "valid_to": spec.valid_to,
             "schema": t.current.schema.json(),
-            "current": ["current"],
-            "history": ["history"],
+            "current": f"{path}/current",
+            "history": sources + [{"path": f"{path}/history", "partitioned": True}],
             "clean": is_clean,
         },
     )
@@ -87,18 +98,29 @@ def save_versioned(t: Versioned, path: str, clean: bool | None = None) -> Versio
 
 
 def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) -> Versioned:
-    """Read a stored pair with its declared schema; history keeps its month
-    column for pruning (``Versioned.versions`` drops it)."""
+    """Read a stored pair with its declared schema. History keeps a month
+    column for pruning (``Versioned.versions`` drops it); history files that
+    were not written partitioned derive it from ``valid_to``."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
     desc = read_json_line(spark, f"{path}/_description")
     if desc is None:
         raise FileNotFoundError(f"no versioned table description under {path}")
-    from pyspark.sql.types import StringType, StructField, StructType
-
     schema = StructType.fromJson(json.loads(desc["schema"]))
     spec = spec or Spec(keys=tuple(desc["keys"]), valid_from=desc["valid_from"], valid_to=desc["valid_to"])
-    current = spark.read.schema(schema).parquet(*[f"{path}/{d}" for d in desc["current"]])
+    current = spark.read.schema(schema).parquet(desc["current"])
     hist_schema = StructType(schema.fields + [StructField(MONTH, StringType())])
-    history = spark.read.schema(hist_schema).parquet(*[f"{path}/{d}" for d in desc["history"]])
+    parts = []
+    for src in desc["history"]:
+        if src["partitioned"]:
+            part = spark.read.schema(hist_schema).parquet(src["path"])
+        else:
+            part = spark.read.schema(schema).parquet(src["path"])
+            part = part.withColumn(MONTH, month_text(spec.valid_to))
+        parts.append(part)
+    history = parts[0]
+    for part in parts[1:]:
+        history = history.unionByName(part)
     return Versioned(current, history, spec, clean=bool(desc.get("clean")))
 
 
