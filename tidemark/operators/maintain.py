@@ -47,10 +47,13 @@ def check_consistency(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     flagged = with_running_max_before(
         versions, keys, [vf_name, vt_name, *payload], vt_name, "_max_before", slicing
     ).where(vf < F.col("_max_before"))
-    overlaps = rows.join(flagged.drop("_max_before"), [*keys, vf_name, vt_name, *payload], "left_semi").select(
+    match_cols = [*keys, vf_name, vt_name, *payload]
+    r, f = rows.alias("r"), flagged.alias("f")
+    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in match_cols]
+    overlaps = r.join(f, on, "left_semi").select(
         "source", *keys, vf_name, vt_name, F.lit("overlap").alias("rule")
     )
-    return per_row.unionByName(overlaps).dropDuplicates(["source", *keys, vf_name, "rule"])
+    return per_row.unionByName(overlaps).dropDuplicates()
 
 
 def alter_column(t: Versioned, column: str, dtype: str) -> Versioned:
