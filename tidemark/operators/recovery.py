@@ -61,6 +61,17 @@ def rows_of(rows: DataFrame, pieces: DataFrame, cols: list[str]) -> DataFrame:
     return rows.join(bounded_broadcast(pieces.select("piece_id", *cols)), "piece_id")
 
 
+def one_record_per_position(records: DataFrame) -> DataFrame:
+    """Log records distinct by ``(database_name, seq)``: where copies held in
+    several pieces differ, the record of a regular log wins over a
+    copy-only one, then the lowest piece id."""
+    cols = [c for c in records.columns if c not in ("database_name", "seq")]
+    best = records.groupBy("database_name", "seq").agg(
+        F.min_by(F.struct(*cols), F.struct("is_copy_only", "piece_id")).alias("r")
+    )
+    return best.select("database_name", "seq", "r.*")
+
+
 def state_from(contributions: DataFrame, keys: list[str], order: tuple[str, ...] = ("seq", "rank")) -> DataFrame:
     """Live state per key from contributions ``(keys..., op, payload, seq,
     order...)``: the contribution highest in ``order`` decides, and a

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from tidemark.model import Versioned, end_col
 from tidemark.operators import travel, writes
 
+# Columns that order two pre-incident versions with the same period.
+TIE_BREAK = ("last_edited_by", "full_name")
+
 
 @dataclass(frozen=True)
 class EraseResult:
@@ -37,8 +40,16 @@ class EraseResult:
 
 
 def snapshot_before(t: Versioned, x: Column) -> DataFrame:
-    """The table at the last instant before ``x`` (period kept)."""
-    return travel.just_before(t, x)
+    """The state to restore: per key, the version live at the last instant
+    before ``x`` (period kept). Where overlapping history gives a key
+    several such versions, the one that started last is taken, so a repair
+    never opens two versions of one key."""
+    spec = t.spec
+    vf, vt = spec.period
+    before = travel.just_before(t, x)
+    order = F.struct(vf, vt, *[c for c in TIE_BREAK if c in before.columns])
+    picked = before.groupBy(*spec.keys).agg(F.max_by(F.struct(*before.columns), order).alias("_v"))
+    return picked.select("_v.*")
 
 
 def revert_keep_history(t: Versioned, x: Column, at: Column) -> writes.WriteResult:

@@ -118,12 +118,15 @@ SNAPSHOT_DIFF_SQL = f"""
 WITH a AS ({_pick_sql(REGULAR_FULL, desc=False)}), b AS ({_pick_sql(REGULAR_FULL)}),
 p AS (SELECT a.database_name, a.piece_id AS pa, b.piece_id AS pb FROM a JOIN b USING (database_name)
       WHERE a.piece_id <> b.piece_id),
-ra AS (SELECT p.database_name, r.row_key, r.payload FROM p JOIN backup_rows r ON r.piece_id = p.pa WHERE r.op = 'row'),
-rb AS (SELECT p.database_name, r.row_key, r.payload FROM p JOIN backup_rows r ON r.piece_id = p.pb WHERE r.op = 'row')
-SELECT coalesce(rb.database_name, ra.database_name) AS database_name, coalesce(rb.row_key, ra.row_key) AS row_key,
-       CASE WHEN rb.row_key IS NULL THEN 'tombstone' ELSE 'row' END AS op, rb.payload
+ra AS (SELECT p.database_name, r.row_key, r.payload, true AS present FROM p JOIN backup_rows r
+       ON r.piece_id = p.pa WHERE r.op = 'row'),
+rb AS (SELECT p.database_name, r.row_key, r.payload, true AS present FROM p JOIN backup_rows r
+       ON r.piece_id = p.pb WHERE r.op = 'row')
+SELECT coalesce(rb.database_name, ra.database_name) AS database_name,
+       CASE WHEN rb.present THEN rb.row_key ELSE ra.row_key END AS row_key,
+       CASE WHEN rb.present THEN 'row' ELSE 'tombstone' END AS op, rb.payload
 FROM ra FULL OUTER JOIN rb ON ra.database_name = rb.database_name AND ra.row_key = rb.row_key
-WHERE rb.row_key IS NULL OR ra.row_key IS NULL OR ra.payload IS DISTINCT FROM rb.payload
+WHERE rb.present IS NULL OR ra.present IS NULL OR ra.payload IS DISTINCT FROM rb.payload
 """
 
 
@@ -242,8 +245,8 @@ def recover_committed(spark: SparkSession, root: str) -> DataFrame:
     """Every logged transaction classified as committed, aborted or in
     flight, with its number of change records."""
     m = _m(spark, root)
-    recs = rc.rows_of(_rows(spark, root), m.where(F.col("kind") == "log"), ["database_name"]).dropDuplicates(
-        ["database_name", "seq"]
+    recs = rc.one_record_per_position(
+        rc.rows_of(_rows(spark, root), m.where(F.col("kind") == "log"), ["database_name", "is_copy_only"])
     )
     per_txn = recs.where(F.col("txn_id").isNotNull()).groupBy("database_name", "txn_id").agg(
         F.bool_or(F.col("op") == "commit").alias("_c"),
@@ -257,7 +260,8 @@ def recover_committed(spark: SparkSession, root: str) -> DataFrame:
 RECOVER_COMMITTED_SQL = f"""
 WITH recs AS (
   SELECT DISTINCT ON (l.database_name, r.seq) l.database_name, r.seq, r.op, r.txn_id
-  FROM ({M_SQL}) l JOIN backup_rows r ON r.piece_id = l.piece_id WHERE l.kind = 'log'),
+  FROM ({M_SQL}) l JOIN backup_rows r ON r.piece_id = l.piece_id WHERE l.kind = 'log'
+  ORDER BY l.database_name, r.seq, l.is_copy_only, r.piece_id),
 t AS (SELECT database_name, txn_id, bool_or(op = 'commit') AS c, bool_or(op = 'abort') AS a,
              count(*) FILTER (WHERE op IN ('insert', 'update', 'delete')) AS changes
       FROM recs WHERE txn_id IS NOT NULL GROUP BY 1, 2)

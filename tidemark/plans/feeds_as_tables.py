@@ -75,8 +75,10 @@ def customer_order_versions(orders: DataFrame) -> Versioned:
 
 def orders_history_retention(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each customer's latest order, with a nine-month retention
-    applied to the closed ones: how many are current, kept and expired."""
-    t = customer_order_versions(read(spark, root, "orders"))
+    applied to the closed ones: how many are current, kept and expired.
+    Orders without a customer or a date open no version."""
+    orders = read(spark, root, "orders").where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    t = customer_order_versions(orders)
     cutoff = shift(ts_lit(ORDERS_NOW), "MONTH", -9)
     hist = t.history.select(F.when(F.col("valid_to") < cutoff, "expired").otherwise("kept").alias("kind"))
     kinds = t.current.select(F.lit("current").alias("kind")).unionByName(hist)
@@ -87,7 +89,7 @@ ORDERS_HISTORY_RETENTION_SQL = f"""
 WITH v AS (
   SELECT o_custkey,
          lead(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS nxt
-  FROM orders
+  FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 )
 SELECT CASE WHEN nxt IS NULL THEN 'current'
             WHEN nxt < TIMESTAMP '{ORDERS_NOW}' - INTERVAL 9 MONTH THEN 'expired'

@@ -41,6 +41,13 @@ SELECT DISTINCT * FROM (SELECT * FROM people_current UNION ALL SELECT * FROM peo
 WHERE valid_from < valid_to
 """
 BEFORE_SQL = f"SELECT * FROM ({VERSIONS_SQL}) v WHERE valid_from < {X_SQL} AND {X_SQL} <= valid_to"
+# One pre-incident version per person: the one that started last.
+ONE_BEFORE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_id
+                               ORDER BY valid_from DESC, valid_to DESC, last_edited_by DESC, full_name DESC) AS rn
+  FROM ({BEFORE_SQL}) b) WHERE rn = 1
+"""
 
 
 def _list(prefix: str, cols: list[str]) -> str:
@@ -135,7 +142,7 @@ def revert_keep_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 REVERT_KEEP_HISTORY_SQL = f"""
-WITH s AS ({BEFORE_SQL})
+WITH s AS ({ONE_BEFORE_SQL})
 SELECT 'closed' AS kind, {_list('c.', ['person_id', *PAYLOAD, 'valid_from'])},
        TIMESTAMP '{REPAIR_AT}' AS valid_to
 FROM people_current c WHERE c.person_id IN (SELECT person_id FROM s)
@@ -166,7 +173,7 @@ def repair_incident_keep_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPAIR_INCIDENT_KEEP_HISTORY_SQL = f"""
-WITH s AS ({BEFORE_SQL})
+WITH s AS ({ONE_BEFORE_SQL})
 SELECT * FROM people_current WHERE person_id NOT IN (SELECT person_id FROM s)
 UNION ALL
 SELECT {_list('s.', ['person_id', *PAYLOAD])}, TIMESTAMP '{REPAIR_AT}', {END_SQL}
@@ -175,7 +182,7 @@ FROM s JOIN people_current c ON s.person_id = c.person_id
 
 REFUSED_SQL = f"""
 SELECT DISTINCT h.person_id FROM people_history h
-JOIN (SELECT s.person_id, s.valid_from AS s_from FROM ({BEFORE_SQL}) s
+JOIN (SELECT s.person_id, s.valid_from AS s_from FROM ({ONE_BEFORE_SQL}) s
       WHERE s.person_id IN (SELECT person_id FROM people_current)) c ON h.person_id = c.person_id
 WHERE NOT coalesce(h.valid_from = {X_SQL} OR h.valid_to = {X_SQL}, false) AND h.valid_to > c.s_from
 """
@@ -200,7 +207,7 @@ def repair_incident_erase_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPAIR_INCIDENT_ERASE_HISTORY_SQL = f"""
-WITH s AS ({BEFORE_SQL}),
+WITH s AS ({ONE_BEFORE_SQL}),
 acc AS (SELECT s.* FROM s JOIN people_current c ON s.person_id = c.person_id
         WHERE s.person_id NOT IN ({REFUSED_SQL}))
 SELECT * FROM people_current WHERE person_id NOT IN (SELECT person_id FROM acc)
