@@ -76,8 +76,7 @@ def drop_column(t: Versioned, column: str) -> Versioned:
 
 def truncate_history(t: Versioned) -> Versioned:
     """Discard all history; the current table stays as it is."""
-    empty = t.current.sparkSession.createDataFrame([], t.history.schema)
-    return t.with_tables(history=empty)
+    return t.with_tables(history=t.history.limit(0))
 
 
 def archive_split(history: DataFrame, cutoff: Column, valid_to: str = "valid_to") -> tuple[DataFrame, DataFrame]:

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.sequence import Slicing, with_running_max_before, with_running_sum
+from tidemark.operators.sequence import CATALOG, Slicing, with_running_max_before, with_running_sum
 
 CHANGE_OPS = ("insert", "update", "delete")
 REMOVING_OPS = ("delete", "tombstone")
@@ -109,7 +109,7 @@ def diff_entries(full_rows: DataFrame, newer_rows: DataFrame, keys: list[str]) -
     )
 
 
-def validate_chain(steps: DataFrame, m: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+def validate_chain(steps: DataFrame, m: DataFrame, slicing: Slicing = CATALOG) -> DataFrame:
     """Check restore plans ``(plan_id, step_no, piece_id)`` against the
     manifest. Step 1 must be a full piece; a diff must be based on that full
     and end after the position reached; a log fits iff
@@ -150,7 +150,7 @@ def validate_chain(steps: DataFrame, m: DataFrame, slicing: Slicing | None = Non
     )
 
 
-def log_chain(m: DataFrame, start: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+def log_chain(m: DataFrame, start: DataFrame, slicing: Slicing = CATALOG) -> DataFrame:
     """Regular logs that roll each database forward from ``start``
     (``database_name, position``): the logs ending after the position, in
     order, as long as each starts at or before the end of the one before."""

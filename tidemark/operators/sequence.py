@@ -15,6 +15,9 @@ The result is exactly what one window per key would give. Keys that are not
 hot form a single slice, and when no key is hot no stitching is planned.
 
 The list of hot keys is collected to the driver, bounded by ``max_hot``.
+Catalog-sized frames whose groups are small by construction (the steps of one
+restore plan, the pieces of one database) pass ``CATALOG`` and skip the
+sampling pass.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ class Slicing:
     slice_rows: int = DEFAULT_SLICE_ROWS
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION
     max_hot: int = DEFAULT_MAX_HOT
+    enabled: bool = True
 
     @staticmethod
     def from_session(df: DataFrame) -> Slicing:
@@ -57,6 +61,10 @@ class Slicing:
         )
 
 
+# For catalogs: one group is bounded by the catalog's own size (a plan's steps).
+CATALOG = Slicing(enabled=False)
+
+
 def _position(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
     if isinstance(dtype, T.TimestampNTZType):
@@ -74,6 +82,8 @@ def slice_keys(
     """Add ``_slice`` (and ``_hot``) columns. Returns the frame and whether
     any key was split."""
     slicing = slicing or Slicing.from_session(df)
+    if not slicing.enabled:
+        return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
     pos = _position(df, order_first)
     frac = min(1.0, max(slicing.sample_fraction, 0.0))
     sample = df if frac >= 1.0 else df.sample(fraction=frac, seed=17)

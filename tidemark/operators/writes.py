@@ -109,8 +109,7 @@ def enable_versioning(df: DataFrame, spec: Spec, at: Column) -> Versioned:
     """Turn a plain table into a versioned one: every row opens at ``at`` and
     the history starts empty."""
     current = _stamp(df, spec, at, end_col())
-    empty = df.sparkSession.createDataFrame([], current.schema)
-    return Versioned(current, empty, spec, clean=True)
+    return Versioned(current, current.limit(0), spec, clean=True)
 
 
 def edit_unversioned(t: Versioned, fix) -> Versioned:
@@ -123,6 +122,31 @@ def edit_unversioned(t: Versioned, fix) -> Versioned:
     return t.with_tables(current=fixed.select(*t.current.columns))
 
 
+def open_versions(
+    t: Versioned,
+    changes: DataFrame,
+    ts: str,
+    seq: str,
+    op: str,
+    deletes: tuple[str, ...] = ("D",),
+    slicing: Slicing | None = None,
+) -> DataFrame:
+    """The versions a set of timed changes opens: per key in ``(ts, seq)``
+    order, each non-delete change opens its after-image until the key's next
+    change (or ``END``)."""
+    spec = t.spec
+    keys = list(spec.keys)
+    payload = spec.payload(t.current)
+    seqd = with_next(changes, keys, [ts, seq], {"_next_ts": ts}, slicing)
+    versions = seqd.where(~F.col(op).isin(*deletes)).select(
+        *keys,
+        *payload,
+        F.col(ts).alias(spec.valid_from),
+        F.coalesce(F.col("_next_ts"), end_col()).alias(spec.valid_to),
+    )
+    return versions.select(*t.current.columns)
+
+
 def apply_changes(
     t: Versioned,
     changes: DataFrame,
@@ -131,6 +155,7 @@ def apply_changes(
     op: str,
     deletes: tuple[str, ...] = ("D",),
     slicing: Slicing | None = None,
+    opened: DataFrame | None = None,
 ) -> WriteResult:
     """Apply many timed changes in one pass.
 
@@ -144,19 +169,13 @@ def apply_changes(
     Returns the touched keys' pre-change current rows with their new end in
     ``replaced``, everything closed (those rows plus the intermediate versions
     the feed opened and closed) in ``closed``, and every version the feed
-    opened in ``opened``.
+    opened in ``opened``. A caller that stored ``open_versions`` already
+    passes it as ``opened`` so the ordering work is not repeated.
     """
     spec = t.spec
     keys = list(spec.keys)
-    payload = spec.payload(t.current)
-    seqd = with_next(changes, keys, [ts, seq], {"_next_ts": ts}, slicing)
-    versions = seqd.where(~F.col(op).isin(*deletes)).select(
-        *keys,
-        *payload,
-        F.col(ts).alias(spec.valid_from),
-        F.coalesce(F.col("_next_ts"), end_col()).alias(spec.valid_to),
-    )
-    opened = versions.select(*t.current.columns)
+    if opened is None:
+        opened = open_versions(t, changes, ts, seq, op, deletes, slicing)
     first = changes.groupBy(*keys).agg(F.min(ts).alias("_first_ts"))
     cur = t.current
     closed_current = cur.join(first, keys, "inner").withColumn(spec.valid_to, F.col("_first_ts"))

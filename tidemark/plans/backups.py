@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from tidemark.functions.scalars import checksum
 from tidemark.operators import feed as feeds
 from tidemark.operators import recovery as rc
-from tidemark.operators.sequence import with_running_sum
+from tidemark.operators.sequence import CATALOG, with_running_sum
 from tidemark.plans.change_feed import SEGMENT_SIZE, capture_segments
 from tidemark.session import job_dir
 from tidemark.sources import store
@@ -373,7 +373,9 @@ FROM upto u JOIN ok ON u.plan_id = ok.plan_id
 """
 
 
-def restore_plans(steps: DataFrame, m: DataFrame, rows: DataFrame, to_stop: bool) -> tuple[DataFrame, DataFrame]:
+def restore_plans(
+    steps: DataFrame, m: DataFrame, rows: DataFrame, to_stop: bool, stage: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Restore every valid plan; returns ``(state, checked_steps)``.
 
     The base full's rows, each diff's entries and each log's records after
@@ -382,8 +384,13 @@ def restore_plans(steps: DataFrame, m: DataFrame, rows: DataFrame, to_stop: bool
     logs override it. Log records apply only when their transaction's
     commit marker is among the plan's contributed records. With
     ``to_stop``, records after the plan's ``stop_seq`` are ignored,
-    commit markers included, and plans whose base is past it give nothing."""
+    commit markers included, and plans whose base is past it give nothing.
+    With ``stage``, the checked plan steps are written there once and read
+    back, so the row-level joins and the reports share one validation."""
     checked = rc.validate_chain(steps, m)
+    if stage:
+        store.write(checked, stage)
+        checked = steps.sparkSession.read.parquet(stage)
     good = checked.where(F.col("plan_ok")).join(
         steps.dropDuplicates(["plan_id", "step_no"]).select("plan_id", "step_no", "stop_seq"), ["plan_id", "step_no"]
     )
@@ -395,7 +402,7 @@ def restore_plans(steps: DataFrame, m: DataFrame, rows: DataFrame, to_stop: bool
         diff_past_stop = good.where((F.col("kind") == "diff") & (F.col("last_seq") > F.col("stop_seq")))
         good = good.join(diff_past_stop.select("plan_id").distinct(), "plan_id", "left_anti")
     good = good.withColumn("_is_diff", (F.col("kind") == "diff").cast("int"))
-    good = with_running_sum(good, ["plan_id"], ["step_no"], "_is_diff", "epoch")
+    good = with_running_sum(good, ["plan_id"], ["step_no"], "_is_diff", "epoch", CATALOG)
     plan_steps = good.select("piece_id", "plan_id", "kind", "position", "last_seq", "stop_seq", "epoch")
     contrib = rows.join(rc.bounded_broadcast(plan_steps), "piece_id")
     in_log = (F.col("seq") > F.col("position")) & (F.col("seq") <= F.col("last_seq"))
@@ -412,10 +419,10 @@ def restore_plans(steps: DataFrame, m: DataFrame, rows: DataFrame, to_stop: bool
 
 
 def _restore_and_store(spark: SparkSession, root: str, job: str, to_stop: bool) -> DataFrame:
+    path = job_dir(spark, job)
     state, checked = restore_plans(
-        read(spark, root, "restore_steps"), _m(spark, root), _rows(spark, root), to_stop
+        read(spark, root, "restore_steps"), _m(spark, root), _rows(spark, root), to_stop, f"{path}/_checked_steps"
     )
-    path = job_dir(spark, job)
     store.write(checked.where(~F.col("plan_ok")), f"{path}/_faulty_plans")
     store.write(state, f"{path}/restored", ["plan_id"])
     restored = spark.read.schema("row_key STRING, payload STRING, seq BIGINT, plan_id BIGINT").parquet(

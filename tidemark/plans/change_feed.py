@@ -54,7 +54,11 @@ def apply_feed(
     store.write(cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)), f"{path}/quarantine")
     store.write(cls.where(reason == feeds.PENDING).drop("reason"), f"{path}/pending")
     applied = cls.where(reason.isNull()).drop("reason")
-    result = writes.apply_changes(t, applied, "changed_at", "change_seq", "op")
+    opened = writes.open_versions(t, applied, "changed_at", "change_seq", "op")
+    store.write(opened, f"{path}/opened")
+    result = writes.apply_changes(
+        t, applied, "changed_at", "change_seq", "op", opened=spark.read.schema(opened.schema).parquet(f"{path}/opened")
+    )
     stored = store.save_versioned(
         result.table.with_tables(history=result.closed), f"{path}/table", history_sources=history_sources
     )

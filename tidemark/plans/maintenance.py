@@ -236,7 +236,7 @@ def load_versioned_table(spark: SparkSession, root: str) -> DataFrame:
         F.min("valid_from").alias("first_from"),
         F.max("valid_to").alias("last_to"),
     )
-    targets = spark.createDataFrame([("current",), ("history",), ("quarantine",)], "target string")
+    targets = spark.range(1).select(F.explode(F.array(*[F.lit(x) for x in ("current", "history", "quarantine")])).alias("target"))
     return targets.join(summary, "target", "left").select(
         "target",
         F.coalesce("rows", F.lit(0)).alias("rows"),

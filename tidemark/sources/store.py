@@ -24,7 +24,14 @@ from tidemark.model import MONTH, Spec, Versioned
 
 
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None) -> str:
-    """Write ``df`` as Parquet to a new folder; refuses an existing one."""
+    """Write ``df`` as Parquet to a new folder; refuses an existing one.
+
+    A partitioned write is rebalanced on the partition columns first:
+    adaptive execution then packs small partitions together and splits large
+    ones, so each partition value gets few files and no task holds a whole
+    large partition."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if compression:
         w = w.option("compression", compression)
@@ -36,9 +43,8 @@ def write(df: DataFrame, path: str, partition_by: list[str] | None = None, compr
 
 def write_json_line(spark: SparkSession, path: str, record: dict) -> str:
     """A one-line JSON file in a new folder (descriptions, markers)."""
-    spark.createDataFrame([(json.dumps(record, sort_keys=True, default=str),)], "value string").coalesce(
-        1
-    ).write.mode("errorifexists").text(path)
+    line = json.dumps(record, sort_keys=True, default=str)
+    spark.range(1, numPartitions=1).select(F.lit(line).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
