@@ -56,6 +56,15 @@ def row_hash(cols: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+def fingerprint(cols: list[str]) -> Column:
+    """A 96-bit identity of a row's values (two independent hashes, null
+    aware), to compare or deduplicate wide rows without moving them."""
+    parts: list[Column] = []
+    for c in cols:
+        parts += [F.col(c), F.col(c).isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
+
+
 def checksum(cols: list[str]) -> Column:
     """Order-independent checksum aggregate of a bag of rows. Summed as
     ``DECIMAL(38,0)`` so it cannot overflow."""

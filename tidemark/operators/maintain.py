@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import shift
+from tidemark.functions.scalars import fingerprint, shift
 from tidemark.model import Versioned, end_col
 from tidemark.operators.sequence import Slicing, with_neighbors, with_running_max_before, with_running_sum
 
@@ -42,15 +42,16 @@ def check_consistency(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     per_row = rows.select(
         "source", *keys, vf_name, vt_name, F.explode(F.filter(row_rules, lambda r: r.isNotNull())).alias("rule")
     )
+    # Overlaps only need the key, the period and the identity of the values,
+    # so wide rows are reduced to a fingerprint before any shuffle.
     payload = spec.payload(t.current)
-    versions = t.versions()
+    slim = rows.select("source", *keys, vf_name, vt_name, fingerprint(payload).alias("_fp"))
+    versions = slim.where(vf < vt).drop("source").dropDuplicates()
     flagged = with_running_max_before(
-        versions, keys, [vf_name, vt_name, *payload], vt_name, "_max_before", slicing
+        versions, keys, [vf_name, vt_name, "_fp"], vt_name, "_max_before", slicing
     ).where(vf < F.col("_max_before"))
-    match_cols = [*keys, vf_name, vt_name, *payload]
-    r, f = rows.alias("r"), flagged.alias("f")
-    on = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in match_cols]
-    overlaps = r.join(f, on, "left_semi").select(
+    match_cols = [*keys, vf_name, vt_name, "_fp"]
+    overlaps = slim.join(flagged.select(*match_cols), match_cols, "inner").select(
         "source", *keys, vf_name, vt_name, F.lit("overlap").alias("rule")
     )
     return per_row.unionByName(overlaps).dropDuplicates()

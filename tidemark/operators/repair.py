@@ -52,12 +52,15 @@ def snapshot_before(t: Versioned, x: Column) -> DataFrame:
     return picked.select("_v.*")
 
 
-def revert_keep_history(t: Versioned, x: Column, at: Column) -> writes.WriteResult:
+def revert_keep_history(
+    t: Versioned, x: Column, at: Column, before: DataFrame | None = None
+) -> writes.WriteResult:
     """Every current row with a pre-incident version gets a new version at
     ``at`` carrying that version's values, even when they are equal; keys
-    deleted since are not brought back and keys added since are untouched."""
+    deleted since are not brought back and keys added since are untouched.
+    ``before`` is ``snapshot_before(t, x)`` when the caller stored it already."""
     spec = t.spec
-    before = snapshot_before(t, x)
+    before = snapshot_before(t, x) if before is None else before
     payload = spec.payload(t.current)
     return writes.update_from(t, before.select(*spec.keys, *payload), payload, at)
 
@@ -72,18 +75,19 @@ def purge_history(t: Versioned, where: Column) -> Versioned:
     return t.with_tables(history=t.history.where(~F.coalesce(where, F.lit(False))))
 
 
-def revert_erase_history(t: Versioned, x: Column) -> EraseResult:
+def revert_erase_history(t: Versioned, x: Column, before: DataFrame | None = None) -> EraseResult:
     """Reopen each current key's pre-incident version with its original
     start and remove the versions that start or end at ``x``.
 
     A key is refused when a history row that remains after the removal ends
     after the reopened version's start; it is left unchanged in both tables
-    and reported with the overlapping row."""
+    and reported with the overlapping row. ``before`` is
+    ``snapshot_before(t, x)`` when the caller stored it already."""
     spec = t.spec
     keys = list(spec.keys)
     vf, vt = spec.period
     payload = spec.payload(t.current)
-    before = snapshot_before(t, x)
+    before = snapshot_before(t, x) if before is None else before
     reopen = t.current.select(*keys).join(
         before.select(*keys, *payload, F.col(vf).alias("_s_from")), keys, "inner"
     )

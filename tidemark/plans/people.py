@@ -158,8 +158,9 @@ def repair_incident_keep_history(spark: SparkSession, root: str) -> DataFrame:
     the new current table is written, and the result is checked for
     overlaps the repair might have created."""
     t = people(spark, root)
-    result = repair.revert_keep_history(t, ts_lit(INCIDENT), ts_lit(REPAIR_AT))
     path = job_dir(spark, "repair_incident_keep_history")
+    before = _stored_snapshot(t, f"{path}/_before")
+    result = repair.revert_keep_history(t, ts_lit(INCIDENT), ts_lit(REPAIR_AT), before)
     stored = store.save_versioned(
         result.table.with_tables(history=result.closed),
         f"{path}/table",
@@ -188,10 +189,17 @@ WHERE NOT coalesce(h.valid_from = {X_SQL} OR h.valid_to = {X_SQL}, false) AND h.
 """
 
 
+def _stored_snapshot(t, path: str) -> DataFrame:
+    """The pre-incident state, written once so that every output of a repair
+    reads the same rows instead of recomputing them."""
+    store.write(repair.snapshot_before(t, ts_lit(INCIDENT)), path)
+    return t.current.sparkSession.read.schema(t.current.schema).parquet(path)
+
+
 def _erase(spark: SparkSession, root: str, job: str):
     t = people(spark, root)
-    result = repair.revert_erase_history(t, ts_lit(INCIDENT))
     path = job_dir(spark, job)
+    result = repair.revert_erase_history(t, ts_lit(INCIDENT), _stored_snapshot(t, f"{path}/_before"))
     store.write(result.refused, f"{path}/_refused")
     stored = store.save_versioned(result.table, f"{path}/table")
     store.write(check_consistency(stored), f"{path}/_consistency")
