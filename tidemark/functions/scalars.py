@@ -47,6 +47,19 @@ def micros_since_epoch(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", ts_lit("1970-01-01"), F.col(ts) if isinstance(ts, str) else ts)
 
 
+def to_period_time(text: Column | str, precision: int = 6) -> Column:
+    """Text to a zone-free timestamp kept at ``precision`` fractional digits
+    (0 to 6); extra digits are cut, not rounded."""
+    if not 0 <= precision <= 6:
+        raise ValueError("precision must be between 0 and 6")
+    ts = (F.col(text) if isinstance(text, str) else text).cast("timestamp_ntz")
+    if precision == 6:
+        return ts
+    step = 10 ** (6 - precision)
+    micros = micros_since_epoch(ts)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(step)), ts)
+
+
 def row_hash(cols: list[str]) -> Column:
     """A 64-bit hash of a row that also tells ``(null, 'a')`` from
     ``('a', null)``: each column contributes its value and a null flag."""

@@ -165,3 +165,30 @@ def log_chain(m: DataFrame, start: DataFrame, slicing: Slicing = CATALOG) -> Dat
 def step_numbers(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
     """Consecutive numbers from 1 per key in ``order`` (plans are short)."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+
+
+def compare_tables(expected: DataFrame, actual: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Prove that a restored table is right: a one-row summary (row counts,
+    duplicate keys in ``actual``, order-free checksums and whether all
+    agree) and the rows that differ, each side against the other, repeats
+    counted (``exceptAll`` both ways)."""
+    from tidemark.functions.scalars import checksum
+
+    cols = expected.columns
+    actual = actual.select(*cols)
+    exp = expected.agg(F.count(F.lit(1)).alias("expected_rows"), checksum(cols).alias("expected_checksum"))
+    act = actual.agg(
+        F.count(F.lit(1)).alias("actual_rows"),
+        F.count_distinct(*keys).alias("actual_keys"),
+        checksum(cols).alias("actual_checksum"),
+    )
+    # Two one-row aggregates side by side.
+    summary = exp.join(act, how="inner").withColumn(
+        "agree",
+        (F.col("expected_rows") == F.col("actual_rows"))
+        & (F.col("actual_rows") == F.col("actual_keys"))
+        & F.col("expected_checksum").eqNullSafe(F.col("actual_checksum")),
+    )
+    missing = expected.exceptAll(actual).withColumn("side", F.lit("missing"))
+    extra = actual.exceptAll(expected).withColumn("side", F.lit("extra"))
+    return summary, missing.unionByName(extra)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.model import Spec, Versioned, end_col
-from tidemark.operators.sequence import Slicing, with_next
+from tidemark.operators.sequence import Slicing, with_global_number, with_next
 
 
 @dataclass(frozen=True)
@@ -188,6 +188,14 @@ def apply_changes(
     return WriteResult(table, opened, closed, replaced=closed_current)
 
 
+def assign_identity(rows: DataFrame, order: list[str], high_water_mark: int, out: str) -> DataFrame:
+    """Generated keys: the n-th row in ``order`` (which must be total) gets
+    ``high_water_mark + n``, consecutive with no gaps or repeats, numbered
+    without gathering the rows in one task."""
+    numbered = with_global_number(rows, order, "_n")
+    return numbered.withColumn(out, F.lit(high_water_mark) + F.col("_n")).drop("_n")
+
+
 def check_constraints(
     df: DataFrame,
     keys: list[str],

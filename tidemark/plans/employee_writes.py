@@ -16,7 +16,6 @@ from tidemark.model import ts_lit
 from tidemark.operators import feed as feeds
 from tidemark.operators import writes
 from tidemark.operators.maintain import check_consistency
-from tidemark.operators.sequence import with_global_number
 from tidemark.session import job_dir
 from tidemark.sources import store
 from tidemark.sources.tables import employees, read, table_path
@@ -156,8 +155,7 @@ def assign_identity(spark: SparkSession, root: str) -> DataFrame:
         F.max("employee_id")
     ).first()[0] or 0
     ins = _valid_feed(spark, root).where(F.col("op") == "I").select("change_seq", "changed_at")
-    numbered = with_global_number(ins, ["changed_at", "change_seq"], "_n")
-    ids = numbered.select("change_seq", (F.lit(mark) + F.col("_n")).alias("new_id"))
+    ids = writes.assign_identity(ins, ["changed_at", "change_seq"], mark, "new_id").select("change_seq", "new_id")
     path = job_dir(spark, "assign_identity")
     store.write(ids, f"{path}/ids")
     stored = spark.read.parquet(f"{path}/ids")
@@ -273,9 +271,7 @@ def new_id_per_employee(spark: SparkSession, root: str) -> DataFrame:
     """A fresh random identifier for every current employee, stored once so
     that rereads see the same values."""
     ids = read(spark, root, "employee_current").select("employee_id", new_id().alias("row_key"))
-    path = job_dir(spark, "new_id")
-    store.write(ids, path)
-    return spark.read.parquet(path)
+    return store.materialize(ids, job_dir(spark, "new_id"))
 
 
 def utc_now_write(spark: SparkSession, root: str) -> DataFrame:

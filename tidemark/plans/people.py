@@ -65,9 +65,7 @@ JUST_BEFORE_SQL = BEFORE_SQL
 def materialize_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The pre-incident people table stored once and read back, so later
     steps see the same values even if the sources change."""
-    path = job_dir(spark, "materialize_snapshot")
-    store.write(just_before(spark, root), path)
-    return spark.read.schema(read(spark, root, "people_current").schema).parquet(path)
+    return store.materialize(just_before(spark, root), job_dir(spark, "materialize_snapshot"))
 
 
 MATERIALIZE_SNAPSHOT_SQL = BEFORE_SQL

@@ -41,6 +41,13 @@ def write(df: DataFrame, path: str, partition_by: list[str] | None = None, compr
     return path
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Store a result once under a new ``path`` and read it back, so later
+    steps see the same rows even if the sources change, and lineage is cut."""
+    write(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_line(spark: SparkSession, path: str, record: dict) -> str:
     """A one-line JSON file in a new folder (descriptions, markers)."""
     line = json.dumps(record, sort_keys=True, default=str)
