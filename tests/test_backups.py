@@ -63,3 +63,7 @@ def test_restore_to_point_in_time(spark, root, duck):
 def test_verify_restored_table(spark, root):
     rows = bk.verify_restored_table(spark, root).collect()
     assert rows and all(r.agree for r in rows)
+
+
+def test_log_chain_breaks(spark, root, duck):
+    assert_same_rows(bk.log_chain_breaks(spark, root), duck, bk.LOG_CHAIN_BREAKS_SQL)

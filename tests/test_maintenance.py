@@ -73,3 +73,7 @@ def test_approx_versions_per_key(spark, root, duck):
         hi = counts[min(n - 1, math.ceil((r.q + 0.01) * n))]
         assert lo <= r.versions <= hi
         assert (r.max_versions, r.hot_key) == (top[1], top[0])
+
+
+def test_history_growth(spark, root, duck):
+    assert_same_rows(mt.history_growth(spark, root), duck, mt.HISTORY_GROWTH_SQL)

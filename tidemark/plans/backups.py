@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from tidemark.functions.scalars import checksum
 from tidemark.operators import feed as feeds
 from tidemark.operators import recovery as rc
-from tidemark.operators.sequence import CATALOG, with_running_sum
+from tidemark.operators.sequence import CATALOG, with_neighbors, with_running_sum
 from tidemark.plans.change_feed import SEGMENT_SIZE, capture_segments
 from tidemark.session import job_dir
 from tidemark.sources import store
@@ -508,3 +508,32 @@ def verify_restored_table(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("plans"),
         F.count_distinct("rows", "checksum").alias("distinct_results"),
     ).withColumn("agree", F.col("distinct_results") == 1)
+
+
+def log_chain_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Breaks in each database's chain of regular logs, in ``last_seq``
+    order: a log that starts after the previous one ended (``gap``: changes
+    in between are in no log) or before it (``overlap``). A database with a
+    gap cannot be rolled forward across it."""
+    m = _m(spark, root)
+    logs = m.where(rc.regular("log"))
+    nb = with_neighbors(
+        logs, ["database_name"], ["last_seq", "piece_id"], previous={"prev_last_seq": "last_seq"}, slicing=CATALOG
+    )
+    kind = F.when(F.col("first_seq") > F.col("prev_last_seq"), "gap").when(
+        F.col("first_seq") < F.col("prev_last_seq"), "overlap"
+    )
+    return nb.where(F.col("_has_prev")).select(
+        "database_name", "piece_id", "prev_last_seq", "first_seq", "last_seq", kind.alias("break")
+    ).where(F.col("break").isNotNull())
+
+
+LOG_CHAIN_BREAKS_SQL = f"""
+WITH l AS (
+  SELECT database_name, piece_id, first_seq, last_seq,
+         lag(last_seq) OVER (PARTITION BY database_name ORDER BY last_seq, piece_id) AS prev_last_seq
+  FROM ({M_SQL}) WHERE {REGULAR_LOG})
+SELECT database_name, piece_id, prev_last_seq, first_seq, last_seq,
+       CASE WHEN first_seq > prev_last_seq THEN 'gap' ELSE 'overlap' END AS break
+FROM l WHERE prev_last_seq IS NOT NULL AND first_seq <> prev_last_seq
+"""

@@ -407,3 +407,18 @@ def approx_versions_per_key(spark: SparkSession, root: str) -> DataFrame:
         F.col("max_versions").cast("long"),
         F.col("hot_key").cast("long"),
     )
+
+
+def history_growth(spark: SparkSession, root: str) -> DataFrame:
+    """History closed per month: rows and distinct employees by month of
+    ``valid_to``, to size archival windows and retention before running them."""
+    hist = read(spark, root, "employee_history")
+    return hist.groupBy(month_text("valid_to").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("employee_id").alias("keys")
+    )
+
+
+HISTORY_GROWTH_SQL = """
+SELECT strftime(valid_to, '%Y-%m') AS month, count(*) AS rows, count(DISTINCT employee_id) AS keys
+FROM employee_history GROUP BY 1
+"""
