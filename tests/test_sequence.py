@@ -74,3 +74,14 @@ def test_global_number_is_consecutive_in_order(spark):
     got = [(r.seq, r.n) for r in with_global_number(df, ["ts", "seq"], "n", partitions=4).collect()]
     want = sorted(((r.seq, r.ts) for r in df.collect()), key=lambda x: (x[1], x[0]))
     assert sorted(got, key=lambda x: x[1]) == [(seq, i + 1) for i, (seq, _) in enumerate(want)]
+
+
+def test_global_number_survives_coalesced_partitions(spark):
+    df = spark.range(0, 200_000, numPartitions=6).select(
+        F.col("id"), (F.xxhash64("id") % 1000).alias("grp")
+    )
+    numbered = with_global_number(df, ["grp", "id"], "n")
+    bad = numbered.withColumn(
+        "expected", F.row_number().over(Window.orderBy("grp", "id"))
+    ).where(F.col("n") != F.col("expected"))
+    assert bad.count() == 0

@@ -274,17 +274,21 @@ def with_running_sum(
 
 def with_global_number(df: DataFrame, order: list[str], out_name: str, partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3, ... in a total ``order`` without gathering them in
-    one task: range-partition and sort, number rows inside each partition, and
-    add the row counts of the earlier partitions (one small row per
-    partition). ``order`` must be total so that a recomputed partition gets
-    the same numbers."""
+    one task: range-partition and sort, tag each row with its partition and
+    its index inside the partition in one pass, checkpoint that (so counts and
+    rows see the same partitioning, whatever adaptive execution coalesced),
+    and add the row counts of the earlier partitions (one small row per
+    partition, broadcast)."""
+    from tidemark.session import shared_root
+
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    part = F.spark_partition_id()
     tagged = ranged.withColumns(
-        {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
-    )
-    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+        {"_part": part, "_local": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)}
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_part",
@@ -297,4 +301,4 @@ def with_global_number(df: DataFrame, order: list[str], out_name: str, partition
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         out_name, F.col("_offset") + F.col("_local") + 1
     )
-    return out.drop("_part", "_mono", "_local", "_offset")
+    return out.drop("_part", "_local", "_offset")
