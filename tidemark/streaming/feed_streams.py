@@ -56,12 +56,12 @@ def apply_feed_stream(
 ) -> DataFrame:
     """Apply an arriving change feed to a versioned table, batch by batch.
 
+    Redelivered copies are dropped by the stream's deduplication state.
     State kept under ``out`` per committed batch: the current table (with
-    the sequence number of the change that produced each row), rows of
-    undecided transactions, and every change sequence number already
-    decided. A batch adds the pending rows, drops copies and decided rows,
-    classifies the rest against the *starting* table and the transaction
-    outcomes, and applies the committed changes that are newer, in
+    the sequence number of the change that produced each row), the latest
+    applied change per key, and rows of undecided transactions. A batch adds
+    the pending rows, classifies them with its new rows against the
+    *starting* table and the transaction outcomes, and applies the committed changes that are newer, in
     ``(changed_at, change_seq)`` order, than the key's current version;
     older ones (arrived out of order, and never the final state of their
     key) are recorded as superseded. Closed versions, quarantined rows and
@@ -77,9 +77,7 @@ def apply_feed_stream(
         if current is None:
             current = base.current.withColumn("_seq", F.lit(None).cast("long"))
         pending = log.read_latest(spark, "pending", FEED)
-        decided = log.read_all(spark, "decided", "change_seq BIGINT").select("change_seq")
         incoming = batch.unionByName(pending) if pending is not None else batch
-        incoming = incoming.dropDuplicates(["change_seq"]).join(decided, "change_seq", "left_anti")
         cls = feeds.classify(incoming, base.current, commits)
         reason = F.col("reason")
         ready = cls.where(reason.isNull()).drop("reason")
@@ -115,11 +113,12 @@ def apply_feed_stream(
                 "quarantine": cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)),
                 "superseded": superseded,
                 "pending": cls.where(reason == feeds.PENDING).drop("reason"),
-                "decided": cls.where(reason.isNull() | (reason != feeds.PENDING)).select("change_seq"),
             },
         )
 
-    stream = _source(spark, source, FEED, max_files)
+    # Redelivered copies are dropped by the stream's own deduplication state,
+    # checkpointed with each batch, so a batch only sees changes not seen before.
+    stream = _source(spark, source, FEED, max_files).dropDuplicates(["change_seq"])
     _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoint")
     final = log.read_latest(spark, "current", STATE)
     return (final if final is not None else base.current.withColumn("_seq", F.lit(None))).select(*cols)
