@@ -266,8 +266,10 @@ def with_running_sum(
         .over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
+    here, before = F.col(out_name), F.col("_carry")
+    # Null-aware: a slice of nulls still carries the earlier slices' total.
     out = local.join(carry, [*keys, SLICE], "left").withColumn(
-        out_name, F.col(out_name) + F.coalesce(F.col("_carry"), F.lit(0))
+        out_name, F.when(here.isNull(), before).when(before.isNull(), here).otherwise(here + before)
     )
     return _finish(out, cols, [out_name])
 
