@@ -5,6 +5,7 @@ stream is stopped and restarted."""
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import assert_same_rows
 
 from tidemark.plans import change_feed as cf
@@ -28,16 +29,17 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_apply_change_feed_stream_matches_batch_with_restart(spark, root):
+@pytest.mark.parametrize("buckets", [3, 64])
+def test_apply_change_feed_stream_matches_batch_with_restart(spark, root, buckets):
     _, folder = _arrivals(root, "employee_changes", "received_at", 6, stop=3)
     out = tempfile.mkdtemp(prefix="stream-")
     base = employees(spark, root)
     commits = read(spark, root, "change_commits")
     # The first run consumes the files that have arrived and stops; more
     # files land; the restart resumes from the checkpoint.
-    fs.apply_feed_stream(spark, folder, base, commits, out, max_files=1)
+    fs.apply_feed_stream(spark, folder, base, commits, out, max_files=1, buckets=buckets)
     _arrivals(root, "employee_changes", "received_at", 6, folder=folder, start=3)
-    result = fs.apply_feed_stream(spark, folder, base, commits, out, max_files=2)
+    result = fs.apply_feed_stream(spark, folder, base, commits, out, max_files=2, buckets=buckets)
     assert _rows(result) == _rows(cf.apply_change_feed(spark, root))
 
 

@@ -29,12 +29,33 @@ class BatchLog:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return store.read_json_line(spark, self._marker(batch_id)) is not None
 
-    def commit(self, spark: SparkSession, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        """Write every output of one batch, then its marker."""
-        attempt = f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    def new_attempt(self, batch_id: int) -> str:
+        """A new folder for one attempt at a batch."""
+        return f"{self.root}/batches/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(
+        self,
+        spark: SparkSession,
+        batch_id: int,
+        outputs: dict[str, DataFrame],
+        attempt: str | None = None,
+        meta: dict | None = None,
+    ) -> None:
+        """Write every output of one batch (into ``attempt``, which may already
+        hold outputs the caller wrote itself), then its marker with ``meta``."""
+        attempt = attempt or self.new_attempt(batch_id)
         for name, df in outputs.items():
             store.write(df, f"{attempt}/{name}")
-        store.write_json_line(spark, self._marker(batch_id), {"batch": batch_id, "path": attempt})
+        record = {"batch": batch_id, "path": attempt, "meta": meta or {}}
+        store.write_json_line(spark, self._marker(batch_id), record)
+
+    def latest_meta(self, spark: SparkSession) -> dict:
+        """The ``meta`` of the last committed batch (empty before the first)."""
+        done = self.batches(spark)
+        if not done:
+            return {}
+        rec = store.read_json_line(spark, self._marker(done[-1][0]))
+        return (rec or {}).get("meta", {})
 
     def batches(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Committed ``(batch id, folder)`` pairs in batch order (one small

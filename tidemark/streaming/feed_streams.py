@@ -9,7 +9,7 @@ equals its batch counterpart however the input was cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.model import Versioned
@@ -17,11 +17,11 @@ from tidemark.operators import feed as feeds
 from tidemark.operators import writes
 from tidemark.plans.change_feed import SEGMENT_SIZE, segment_of
 from tidemark.sources.tables import EMPLOYEE, SCHEMAS, employees, people, read, table_path
+from tidemark.sources import store
 from tidemark.streaming.batch_log import BatchLog
 
 FEED = SCHEMAS["employee_changes"]
-STATE = f"{EMPLOYEE}, _seq BIGINT"
-LAST = "employee_id BIGINT, _lt TIMESTAMP_NTZ, _ls BIGINT"
+BUCKET_STATE = f"{EMPLOYEE}, _seq BIGINT, _lt TIMESTAMP_NTZ, _ls BIGINT, _live BOOLEAN"
 
 
 def _source(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
@@ -46,6 +46,10 @@ def table_glob(root: str, name: str) -> str:
 # ------------------------------------------------------------ feed application
 
 
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def apply_feed_stream(
     spark: SparkSession,
     source: str,
@@ -53,42 +57,66 @@ def apply_feed_stream(
     commits: DataFrame,
     out: str,
     max_files: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Apply an arriving change feed to a versioned table, batch by batch.
 
-    Redelivered copies are dropped by the stream's deduplication state.
-    State kept under ``out`` per committed batch: the current table (with
-    the sequence number of the change that produced each row), the latest
-    applied change per key, and rows of undecided transactions. A batch adds
-    the pending rows, classifies them with its new rows against the
-    *starting* table and the transaction outcomes, and applies the committed changes that are newer, in
-    ``(changed_at, change_seq)`` order, than the key's current version;
-    older ones (arrived out of order, and never the final state of their
-    key) are recorded as superseded. Closed versions, quarantined rows and
-    superseded rows are appended per batch. Returns the final current table.
+    Redelivered copies are dropped by the stream's deduplication state. The
+    table's state is kept under ``out`` in hash buckets of the key: per key,
+    its current row (with the sequence number of the change that made it),
+    the latest applied change, and whether it is live. A micro-batch reads
+    and rewrites only the buckets of the keys it touches; the marker of each
+    committed batch maps every bucket to the folder holding its latest state.
+
+    A batch adds the rows still pending from earlier batches, classifies them
+    with its new rows against the *starting* table and the transaction
+    outcomes, and applies the committed changes that are newer, in
+    ``(changed_at, change_seq)`` order, than the key's latest applied change;
+    older ones (arrived out of order, and never the final state of their key)
+    are recorded as superseded. Closed versions, quarantined, superseded and
+    pending rows are written per batch. Returns the final current table.
     """
     log = BatchLog(out)
+    key = "employee_id"
     cols = base.current.columns
+    n = buckets or int(spark.conf.get("spark.tidemark.streamBuckets", "64"))
+    base_state = base.current.select(
+        *cols,
+        F.lit(None).cast("long").alias("_seq"),
+        F.col("valid_from").alias("_lt"),
+        F.lit(None).cast("long").alias("_ls"),
+        F.lit(True).alias("_live"),
+    )
+
+    def bucket_state(bucket_paths: dict[int, str], wanted: list[int]) -> DataFrame:
+        stored = [f"{bucket_paths[b]}/state/bucket={b}" for b in wanted if b in bucket_paths]
+        fresh = [b for b in wanted if b not in bucket_paths]
+        parts = []
+        if stored:
+            parts.append(spark.read.schema(BUCKET_STATE).parquet(*stored))
+        if fresh:
+            parts.append(base_state.where(_bucket_of(key, n).isin(fresh)))
+        if not parts:
+            return base_state.limit(0)
+        state = parts[0]
+        for p in parts[1:]:
+            state = state.unionByName(p)
+        return state
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if log.is_committed(spark, batch_id):
             return
-        current = log.read_latest(spark, "current", STATE)
-        if current is None:
-            current = base.current.withColumn("_seq", F.lit(None).cast("long"))
+        bucket_paths = {int(b): p for b, p in log.latest_meta(spark).get("buckets", {}).items()}
         pending = log.read_latest(spark, "pending", FEED)
         incoming = batch.unionByName(pending) if pending is not None else batch
         cls = feeds.classify(incoming, base.current, commits)
         reason = F.col("reason")
         ready = cls.where(reason.isNull()).drop("reason")
-        # The latest applied change per key (deletes included), else the
-        # start of the key's row in the starting table.
-        last = log.read_latest(spark, "last", LAST)
-        base_starts = base.current.select(
-            "employee_id", F.col("valid_from").alias("_lt"), F.lit(None).cast("long").alias("_ls")
-        )
-        starts = base_starts if last is None else last.unionByName(base_starts.join(last, "employee_id", "left_anti"))
-        marked = ready.join(starts, "employee_id", "left")
+        # At most ``n`` bucket numbers reach the driver.
+        touched = sorted(r[0] for r in ready.select(_bucket_of(key, n)).distinct().collect())
+        state = bucket_state(bucket_paths, touched)
+        starts = state.select(key, "_lt", "_ls")
+        marked = ready.join(starts, key, "left")
         newer = (
             F.col("_lt").isNull()
             | (F.col("changed_at") > F.col("_lt"))
@@ -96,32 +124,42 @@ def apply_feed_stream(
         )
         in_order = marked.where(newer).drop("_lt", "_ls").withColumn("_seq", F.col("change_seq"))
         superseded = marked.where(~newer).drop("_lt", "_ls")
-        batch_last = in_order.groupBy("employee_id").agg(
+        current = state.where(F.col("_live")).select(*cols, "_seq")
+        t_now = Versioned(current, current.limit(0), base.spec)
+        result = writes.apply_changes(t_now, in_order, "changed_at", "change_seq", "op")
+        batch_last = in_order.groupBy(key).agg(
             F.max_by(F.struct(F.col("changed_at").alias("_lt"), F.col("change_seq").alias("_ls")),
                      F.struct("changed_at", "change_seq")).alias("l")
-        ).select("employee_id", "l._lt", "l._ls")
-        new_last = batch_last if last is None else last.join(batch_last, "employee_id", "left_anti").unionByName(batch_last)
-        t_now = Versioned(current, base.history.limit(0).withColumn("_seq", F.lit(None).cast("long")), base.spec)
-        result = writes.apply_changes(t_now, in_order, "changed_at", "change_seq", "op")
+        ).select(key, "l._lt", "l._ls")
+        last = starts.join(batch_last, key, "left_anti").unionByName(batch_last)
+        new_state = last.join(result.table.current, key, "left").select(
+            *cols, "_seq", "_lt", "_ls", F.col("valid_from").isNotNull().alias("_live")
+        )
+        attempt = log.new_attempt(batch_id)
+        if touched:
+            store.write(new_state.withColumn("bucket", _bucket_of(key, n)), f"{attempt}/state", ["bucket"])
+        updated = {**bucket_paths, **{b: attempt for b in touched}}
         log.commit(
             spark,
             batch_id,
             {
-                "current": result.table.current,
-                "last": new_last,
                 "history": result.closed.drop("_seq"),
                 "quarantine": cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)),
                 "superseded": superseded,
                 "pending": cls.where(reason == feeds.PENDING).drop("reason"),
             },
+            attempt=attempt,
+            meta={"buckets": {str(b): p for b, p in updated.items()}},
         )
 
     # Redelivered copies are dropped by the stream's own deduplication state,
     # checkpointed with each batch, so a batch only sees changes not seen before.
     stream = _source(spark, source, FEED, max_files).dropDuplicates(["change_seq"])
     _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoint")
-    final = log.read_latest(spark, "current", STATE)
-    return (final if final is not None else base.current.withColumn("_seq", F.lit(None))).select(*cols)
+    bucket_paths = {int(b): p for b, p in log.latest_meta(spark).get("buckets", {}).items()}
+    stored = bucket_state(bucket_paths, sorted(bucket_paths)).where(F.col("_live")).select(*cols)
+    untouched = base.current.where(~_bucket_of(key, n).isin(sorted(bucket_paths)))
+    return stored.unionByName(untouched)
 
 
 def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
