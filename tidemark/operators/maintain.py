@@ -47,6 +47,7 @@ def check_consistency(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     payload = spec.payload(t.current)
     slim = rows.select("source", *keys, vf_name, vt_name, fingerprint(payload).alias("_fp"))
     versions = slim.where(vf < vt).drop("source").dropDuplicates()
+    slicing = (slicing or Slicing.from_session(versions)).sampling(rows)
     flagged = with_running_max_before(
         versions, keys, [vf_name, vt_name, "_fp"], vt_name, "_max_before", slicing
     ).where(vf < F.col("_max_before"))
@@ -124,6 +125,7 @@ def coalesce_versions(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     payload = spec.payload(t.current)
     v = t.versions()
     order = [vf, vt, *payload]
+    slicing = (slicing or Slicing.from_session(v)).sampling(t.stacked())
     prev = with_neighbors(
         v, keys, order, previous={"_p_vt": vt, **{f"_p_{c}": c for c in payload}}, slicing=slicing
     )
@@ -154,6 +156,7 @@ def audit_changes(t: Versioned, start: Column, end: Column, slicing: Slicing | N
     vf, vt = spec.period
     payload = spec.payload(t.current)
     v = t.versions()
+    slicing = (slicing or Slicing.from_session(v)).sampling(t.stacked())
     nb = with_neighbors(
         v, keys, [vf, vt, *payload], previous={"_p_vt": vt, **{f"_p_{c}": c for c in payload}}, slicing=slicing
     )

@@ -23,7 +23,7 @@ sampling pass.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ class Slicing:
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION
     max_hot: int = DEFAULT_MAX_HOT
     enabled: bool = True
+    # A cheaper frame with the same key and order columns to sample instead
+    # of the input (for example the rows before deduplication): counting a
+    # superset of rows finds a superset of the hot keys, which stays exact.
+    sample_from: DataFrame | None = None
+
+    def sampling(self, source: DataFrame) -> Slicing:
+        return replace(self, sample_from=source)
 
     @staticmethod
     def from_session(df: DataFrame) -> Slicing:
@@ -85,13 +92,15 @@ def slice_keys(
     if not slicing.enabled:
         return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
     pos = _position(df, order_first)
+    src = df if slicing.sample_from is None else slicing.sample_from.select(*keys, order_first)
+    src_pos = _position(src, order_first)
     frac = min(1.0, max(slicing.sample_fraction, 0.0))
-    sample = df if frac >= 1.0 else df.sample(fraction=frac, seed=17)
+    sample = src if frac >= 1.0 else src.sample(fraction=frac, seed=17)
     scale = 1.0 / frac if frac > 0 else 1.0
     hot_rows = (
-        sample.where(pos.isNotNull())
+        sample.where(src_pos.isNotNull())
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(src_pos).alias("_lo"), F.max(src_pos).alias("_hi"))
         .where(F.col("_n") * F.lit(scale) > F.lit(slicing.slice_rows))
         .orderBy(F.desc("_n"))
         .limit(slicing.max_hot)

@@ -16,6 +16,7 @@ from tidemark.model import ts_lit
 from tidemark.operators import feed as feeds
 from tidemark.operators import writes
 from tidemark.operators.maintain import check_consistency
+from tidemark.operators.sequence import Slicing
 from tidemark.session import job_dir
 from tidemark.sources import store
 from tidemark.sources.tables import employees, read, table_path
@@ -216,7 +217,10 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     touched keys' pre-feed current rows with their new end, and every version
     the feed opened."""
     t = employees(spark, root)
-    result = writes.apply_changes(t, _applicable_feed(spark, root), "changed_at", "change_seq", "op")
+    changes = _applicable_feed(spark, root)
+    # Hot keys are looked for in the raw feed, not after deduplication and joins.
+    slicing = Slicing.from_session(changes).sampling(read(spark, root, "employee_changes"))
+    result = writes.apply_changes(t, changes, "changed_at", "change_seq", "op", slicing=slicing)
     return result.replaced.unionByName(result.opened)
 
 
