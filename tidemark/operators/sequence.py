@@ -166,7 +166,11 @@ def with_neighbors(
     extra = [*previous, *following, "_has_prev", "_has_next"]
     if not split:
         return _finish(local, cols, extra)
-    edges = sliced.where(F.col(HOT)).groupBy(*keys, SLICE).agg(
+    # Slice boundaries come from the windowed rows (first and last of each hot
+    # slice), so this branch shares the window's shuffle instead of reading
+    # the input again.
+    bounds = local.where(F.col(HOT) & ~(F.col("_has_prev") & F.col("_has_next")))
+    edges = bounds.groupBy(*keys, SLICE).agg(
         F.max_by(F.struct(F.lit(True).alias("_x"), *[F.col(s).alias(n) for n, s in previous.items()]), F.struct(*order)).alias("_last"),
         F.min_by(F.struct(F.lit(True).alias("_x"), *[F.col(s).alias(n) for n, s in following.items()]), F.struct(*order)).alias("_first"),
     )
@@ -231,10 +235,15 @@ def with_running_max_before(
         .orderBy(*_orders(order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    plain = Window.partitionBy(*keys, SLICE).orderBy(*_orders(order))
     local = sliced.withColumn(out_name, F.max(value).over(w))
     if not split:
         return _finish(local, cols, [out_name])
-    edge = sliced.where(F.col(HOT)).groupBy(*keys, SLICE).agg(F.max(value).alias("_smax"))
+    local = local.withColumn("_last", F.lead(F.lit(True)).over(plain).isNull())
+    # The slice's greatest value, read off its last windowed row.
+    edge = local.where(F.col(HOT) & F.col("_last")).select(
+        *keys, SLICE, F.greatest(F.col(out_name), F.col(value)).alias("_smax")
+    )
     carry = edge.select(
         *keys,
         SLICE,
@@ -264,10 +273,13 @@ def with_running_sum(
         .orderBy(*_orders(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    plain = Window.partitionBy(*keys, SLICE).orderBy(*_orders(order))
     local = sliced.withColumn(out_name, F.sum(value).over(w))
     if not split:
         return _finish(local, cols, [out_name])
-    edge = sliced.where(F.col(HOT)).groupBy(*keys, SLICE).agg(F.sum(value).alias("_ssum"))
+    local = local.withColumn("_last", F.lead(F.lit(True)).over(plain).isNull())
+    # The slice's total is the running total on its last windowed row.
+    edge = local.where(F.col(HOT) & F.col("_last")).select(*keys, SLICE, F.col(out_name).alias("_ssum"))
     carry = edge.select(
         *keys,
         SLICE,
