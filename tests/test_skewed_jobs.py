@@ -27,6 +27,7 @@ def forced_slicing(spark):
         (mt.audit_changes, mt.AUDIT_CHANGES_SQL),
         (ew.apply_changes, ew.APPLY_CHANGES_SQL),
         (ft.orders_history_retention, ft.ORDERS_HISTORY_RETENTION_SQL),
+        (mt.monthly_headcount, mt.MONTHLY_HEADCOUNT_SQL),
     ],
 )
 def test_job_with_split_hot_keys(spark, root, duck, forced_slicing, job, sql):

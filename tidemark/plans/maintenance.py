@@ -4,12 +4,13 @@ change, truncation, archival, retention, storage and reporting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import fold, month_text
 from tidemark.model import MONTH, Versioned, end_col, ts_lit
 from tidemark.operators import maintain
+from tidemark.operators.sequence import with_running_max_before, with_running_sum
 from tidemark.session import job_dir
 from tidemark.sources import store
 from tidemark.sources.tables import EMPLOYEE, EMPLOYEE_SPEC, employees, read
@@ -324,31 +325,88 @@ def _month_start(ts: F.Column) -> F.Column:
 def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
     """Headcount and payroll per department at the end of every month.
 
-    Each version is expanded to the month ends it covers (at most the length
-    of the reporting range, so the expansion is bounded by the parameters),
-    then one aggregation counts distinct employees per month and department.
+    Each version covers a range of month ends. Payroll adds each live
+    version's salary, so every version contributes a +salary at its first
+    month and a -salary after its last. Headcount counts distinct employees,
+    so each employee's overlapping coverage within a department is merged
+    first (per-key ordering, hot keys split), and each merged range
+    contributes +1 and -1. Running sums over the months of each department
+    then give the figures, and the data stays proportional to the number of
+    versions instead of versions times months.
     """
-    v = employees(spark, root).versions()
+    t = employees(spark, root)
+    v = t.versions()
     first = HEADCOUNT_FIRST_MONTH[0] * 12 + HEADCOUNT_FIRST_MONTH[1] - 1
     last = HEADCOUNT_LAST_MONTH[0] * 12 + HEADCOUNT_LAST_MONTH[1] - 1
     vf, vt = F.col("valid_from"), F.col("valid_to")
-    # Month m is measured at the first instant of month m + 1.
-    starts_on_month = _month_start(vf) == vf
-    lo = _month_index(vf) - F.when(starts_on_month, 1).otherwise(0)
-    ends_on_month = _month_start(vt) == vt
-    hi = _month_index(vt) - 1 - F.when(ends_on_month, 1).otherwise(0)
-    lo = F.greatest(lo, F.lit(first))
-    hi = F.least(hi, F.lit(last))
-    covered = v.where(lo <= hi).select(
+    # Month m is measured at the first instant of month m + 1: a version
+    # covers m iff valid_from <= that instant < valid_to.
+    lo = _month_index(vf) - F.when(_month_start(vf) == vf, 1).otherwise(0)
+    hi = _month_index(vt) - 1 - F.when(_month_start(vt) == vt, 1).otherwise(0)
+    covered = v.select(
         "employee_id",
         fold("department").alias("department"),
         "annual_salary",
-        F.explode(F.sequence(lo, hi)).alias("m"),
+        F.greatest(lo, F.lit(first)).alias("lo"),
+        F.least(hi, F.lit(last)).alias("hi"),
+        "valid_from",
+    ).where(F.col("lo") <= F.col("hi"))
+
+    # Distinct employees: merge each employee's overlapping ranges per department.
+    keys = ["employee_id", "department"]
+    ordered = with_running_max_before(covered, keys, ["lo", "hi", "valid_from"], "hi", "_reach")
+    starts = ordered.withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach")), 1).otherwise(0)
+    )
+    runs = with_running_sum(starts, keys, ["lo", "hi", "valid_from"], "_new", "_run")
+    merged = runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+    zero = F.lit(0).cast("decimal(20,2)")
+    head = merged.select(
+        "department",
+        F.explode(F.array(
+            F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
+            F.struct((F.col("hi") + 1).alias("m"), F.lit(-1).alias("d")),
+        )).alias("e"),
+    ).select("department", "e.m", F.col("e.d").alias("dh"), zero.alias("dp"), F.lit(0).alias("dn"))
+    salary = F.coalesce(F.col("annual_salary").cast("decimal(20,2)"), zero)
+    has_salary = F.col("annual_salary").isNotNull().cast("int")
+    pay = covered.select(
+        "department",
+        F.explode(F.array(
+            F.struct(F.col("lo").alias("m"), salary.alias("p"), has_salary.alias("n")),
+            F.struct((F.col("hi") + 1).alias("m"), (-salary).alias("p"), (-has_salary).alias("n")),
+        )).alias("e"),
+    ).select("department", "e.m", F.lit(0).alias("dh"), F.col("e.p").alias("dp"), F.col("e.n").alias("dn"))
+    deltas = head.unionByName(pay).groupBy("department", "m").agg(
+        F.sum("dh").alias("dh"), F.sum("dp").alias("dp"), F.sum("dn").alias("dn")
     )
+    # At most one row per department and month: a short window per department.
+    w = Window.partitionBy("department").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    levels = deltas.select(
+        "department",
+        "m",
+        F.sum("dh").over(w).alias("headcount"),
+        F.sum("dp").over(w).alias("payroll"),
+        F.sum("dn").over(w).alias("paid"),
+    ).where((F.col("m") <= last) & (F.col("headcount") > 0))
     month = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
-    return covered.groupBy(month.alias("month"), "department").agg(
-        F.count_distinct("employee_id").alias("headcount"),
-        F.sum("annual_salary").cast("decimal(20,2)").alias("payroll"),
+    # A level holds from its change point until the department's next one.
+    spans = levels.join(
+        deltas.select("department", "m").withColumn(
+            "_until", F.coalesce(F.lead("m").over(Window.partitionBy("department").orderBy("m")) - 1, F.lit(last))
+        ),
+        ["department", "m"],
+    )
+    filled = spans.select(
+        "department", "headcount", "payroll", "paid",
+        F.explode(F.sequence(F.col("m"), F.least(F.col("_until"), F.lit(last)))).alias("m"),
+    )
+    return filled.select(
+        month.alias("month"),
+        "department",
+        F.col("headcount").cast("long").alias("headcount"),
+        F.when(F.col("paid") > 0, F.col("payroll")).cast("decimal(20,2)").alias("payroll"),
     )
 
 
