@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import fold, month_text
 from tidemark.model import MONTH, Versioned, end_col, ts_lit
 from tidemark.operators import maintain
-from tidemark.operators.sequence import with_running_max_before, with_running_sum
+from tidemark.operators.sequence import Slicing, with_running_max_before, with_running_sum
 from tidemark.session import job_dir
 from tidemark.sources import store
 from tidemark.sources.tables import EMPLOYEE, EMPLOYEE_SPEC, employees, read
@@ -343,22 +343,27 @@ def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
     # covers m iff valid_from <= that instant < valid_to.
     lo = _month_index(vf) - F.when(_month_start(vf) == vf, 1).otherwise(0)
     hi = _month_index(vt) - 1 - F.when(_month_start(vt) == vt, 1).otherwise(0)
-    covered = v.select(
-        "employee_id",
-        fold("department").alias("department"),
-        "annual_salary",
-        F.greatest(lo, F.lit(first)).alias("lo"),
-        F.least(hi, F.lit(last)).alias("hi"),
-        "valid_from",
-    ).where(F.col("lo") <= F.col("hi"))
+    def coverage(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "employee_id",
+            fold("department").alias("department"),
+            "annual_salary",
+            F.greatest(lo, F.lit(first)).alias("lo"),
+            F.least(hi, F.lit(last)).alias("hi"),
+            "valid_from",
+        ).where(F.col("lo") <= F.col("hi"))
+
+    covered = coverage(v)
+    # Hot keys are looked for in the raw rows, before deduplication.
+    slicing = Slicing.from_session(covered).sampling(coverage(t.stacked()))
 
     # Distinct employees: merge each employee's overlapping ranges per department.
     keys = ["employee_id", "department"]
-    ordered = with_running_max_before(covered, keys, ["lo", "hi", "valid_from"], "hi", "_reach")
+    ordered = with_running_max_before(covered, keys, ["lo", "hi", "valid_from"], "hi", "_reach", slicing)
     starts = ordered.withColumn(
         "_new", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach")), 1).otherwise(0)
     )
-    runs = with_running_sum(starts, keys, ["lo", "hi", "valid_from"], "_new", "_run")
+    runs = with_running_sum(starts, keys, ["lo", "hi", "valid_from"], "_new", "_run", slicing)
     merged = runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     zero = F.lit(0).cast("decimal(20,2)")
