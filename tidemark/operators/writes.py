@@ -69,7 +69,7 @@ def update(t: Versioned, assignments: dict[str, Column], where: Column | None, a
     closed = matched.withColumn(spec.valid_to, at)
     opened = _recompute(_stamp(matched.withColumns(assignments), spec, at, end_col()), spec)
     opened = opened.select(*t.current.columns)
-    table = t.with_tables(current=kept.unionByName(opened), history=t.history.unionByName(closed))
+    table = t.with_tables(current=kept.unionByName(opened), history=t.history_rows().unionByName(closed))
     return WriteResult(table, opened, closed)
 
 
@@ -90,7 +90,7 @@ def update_from(t: Versioned, source: DataFrame, columns: list[str], at: Column)
     closed = matched.withColumn(spec.valid_to, at).select(*t.current.columns)
     opened = matched.withColumns({c: F.col(f"_src_{c}") for c in columns})
     opened = _recompute(_stamp(opened, spec, at, end_col()), spec).select(*t.current.columns)
-    table = t.with_tables(current=kept.unionByName(opened), history=t.history.unionByName(closed))
+    table = t.with_tables(current=kept.unionByName(opened), history=t.history_rows().unionByName(closed))
     return WriteResult(table, opened, closed)
 
 
@@ -101,7 +101,7 @@ def delete(t: Versioned, where: Column | None, at: Column) -> WriteResult:
     hit = _matches(where)
     closed = t.current.where(hit).withColumn(spec.valid_to, at)
     kept = t.current.where(~hit)
-    table = t.with_tables(current=kept, history=t.history.unionByName(closed))
+    table = t.with_tables(current=kept, history=t.history_rows().unionByName(closed))
     return WriteResult(table, closed.limit(0), closed)
 
 
@@ -184,7 +184,7 @@ def apply_changes(
     is_open = F.col(spec.valid_to) == end_col()
     new_current = untouched.unionByName(opened.where(is_open))
     closed = closed_current.unionByName(opened.where(~is_open))
-    table = t.with_tables(current=new_current, history=t.history.unionByName(closed))
+    table = t.with_tables(current=new_current, history=t.history_rows().unionByName(closed))
     return WriteResult(table, opened, closed, replaced=closed_current)
 
 
