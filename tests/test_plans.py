@@ -55,3 +55,4 @@ def test_feed_rerun_applies_nothing_twice(spark, root):
         first, feed, commits, job_dir(spark, "feed_second"), [], already_applied=applied
     )
     assert sorted(tuple(r) for r in second.current.collect()) == sorted(tuple(r) for r in first.current.collect())
+    assert second.history_rows().count() == first.history_rows().count()

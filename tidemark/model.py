@@ -76,6 +76,8 @@ class Versioned:
     history: DataFrame
     spec: Spec
     clean: bool = False
+    # Folders holding the stored history, when the pair was loaded from storage.
+    history_paths: tuple[str, ...] = ()
 
     def with_tables(self, current: DataFrame | None = None, history: DataFrame | None = None) -> Versioned:
         return replace(

@@ -59,8 +59,10 @@ def apply_feed(
     result = writes.apply_changes(
         t, applied, "changed_at", "change_seq", "op", opened=spark.read.schema(opened.schema).parquet(f"{path}/opened")
     )
+    # A stored input keeps its history folders; closed versions are appended.
+    sources = [*t.history_paths, *[h for h in history_sources if h not in t.history_paths]]
     stored = store.save_versioned(
-        result.table.with_tables(history=result.closed), f"{path}/table", history_sources=history_sources
+        result.table.with_tables(history=result.closed), f"{path}/table", history_sources=sources
     )
     store.write(applied.select("change_seq"), f"{path}/applied")
     return stored

@@ -134,7 +134,8 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     history = parts[0]
     for part in parts[1:]:
         history = history.unionByName(part)
-    return Versioned(current, history, spec, clean=bool(desc.get("clean")))
+    paths = tuple(src["path"] for src in desc["history"])
+    return Versioned(current, history, spec, clean=bool(desc.get("clean")), history_paths=paths)
 
 
 def month_bounds(lo=None, hi=None):
