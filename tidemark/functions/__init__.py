@@ -1,0 +1 @@
+"""Scalar column helpers: time shifts, the write clock, ids, hashes."""

@@ -1,0 +1 @@
+"""Operators: functions from versioned tables and DataFrames to DataFrames."""

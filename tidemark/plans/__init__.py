@@ -1,0 +1 @@
+"""Runnable jobs: each takes (spark, root) and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Declared table schemas, stored versioned tables and generated rows."""
