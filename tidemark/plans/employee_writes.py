@@ -58,7 +58,7 @@ def insert_versions(spark: SparkSession, root: str) -> DataFrame:
     path = _store_write(spark, root, "insert_versions", result)
     store.write(result.refused, f"{path}/_refused")
     return store.load_versioned(spark, path).current.join(
-        rows.select("employee_id"), "employee_id", "left_semi"
+        result.opened.select("employee_id"), "employee_id", "left_semi"
     ).where(F.col("valid_from") == ts_lit(WRITE_AT))
 
 
