@@ -67,3 +67,23 @@ def test_verify_restored_table(spark, root):
 
 def test_log_chain_breaks(spark, root, duck):
     assert_same_rows(bk.log_chain_breaks(spark, root), duck, bk.LOG_CHAIN_BREAKS_SQL)
+
+
+def test_verify_restored_table_against_brute_force(spark, root, duck):
+    got = {(r.database_name, r.end_seq): (r.plans, r.distinct_results, r.agree)
+           for r in bk.verify_restored_table(spark, root).collect()}
+    restored = duck.sql(bk.RESTORE_DATABASE_SQL).fetchall()
+    per_plan = {}
+    for plan_id, row_key, payload, seq in restored:
+        per_plan.setdefault(plan_id, set()).add((row_key, payload, seq))
+    checked = duck.sql(bk.VALIDATE_CHAIN_SQL).fetchall()
+    ends = {}
+    for plan_id, _step, _piece, db, _kind, _first, last, _pos, _status, ok in checked:
+        if ok:
+            d, e = ends.get(plan_id, (db, last))
+            ends[plan_id] = (d or db, max(e, last))
+    groups = {}
+    for plan_id, key in ends.items():
+        groups.setdefault(key, []).append(frozenset(per_plan.get(plan_id, set())))
+    want = {k: (len(v), len(set(v)), len(set(v)) == 1) for k, v in groups.items()}
+    assert got == want
