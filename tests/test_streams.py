@@ -67,3 +67,12 @@ def test_incident_watch_stream(spark, root, duck):
         "UNION ALL SELECT person_id FROM people_history)"
     ).fetchall()[0][0]
     assert_same_rows(fs.incident_watch(spark, full, n, out, max_files=1), duck, pp.FIND_INCIDENTS_SQL)
+
+
+@pytest.mark.parametrize("job, sql", [(fs.change_volume, fs.CHANGE_VOLUME_STREAM_SQL), (fs.capture_stream, cf.CAPTURE_CHANGES_SQL)])
+def test_restart_counts_each_change_once(spark, root, duck, job, sql):
+    _, folder = _arrivals(root, "employee_changes", "received_at", 6, stop=2)
+    out = tempfile.mkdtemp(prefix="stream-")
+    job(spark, folder, out, max_files=1)
+    _arrivals(root, "employee_changes", "received_at", 6, folder=folder, start=2)
+    assert_same_rows(job(spark, folder, out, max_files=3), duck, sql)
