@@ -4,6 +4,7 @@ then the two repairs."""
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.model import END, Spec, Versioned, ts_lit
@@ -60,3 +61,22 @@ def test_erase_refuses_a_key_changed_twice_more(spark):
     # The refused key keeps its rows in both tables; the other is reopened.
     assert _rows(result.table.current) == [(9, True, T0, END), (3017, True, datetime(2021, 10, 30), END)]
     assert sorted(r.person_id for r in result.table.history.collect()) == [3017, 3017, 3017]
+
+
+def test_computed_columns_are_recomputed_and_never_assigned(spark):
+    from tidemark.plans.people import computed_columns
+
+    schema = (
+        "person_id long, full_name string, preferred_name string, search_name string, "
+        "custom_fields string, other_languages string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    )
+    rows = [(1, " Ada Example ", "Ada", "Ada Ada Example", '{"OtherLanguages":["welsh"]}', '["welsh"]', T0, END)]
+    cur = spark.createDataFrame(rows, schema)
+    spec = Spec(keys=("person_id",), computed=computed_columns())
+    t = Versioned(cur, cur.limit(0), spec)
+    with pytest.raises(ValueError):
+        writes.update(t, {"search_name": F.lit("x")}, None, _t(X))
+    new = writes.update(
+        t, {"preferred_name": F.lit("Addy"), "custom_fields": F.lit('{"OtherLanguages":["tamil","basque"]}')}, None, _t(X)
+    ).table.current.first()
+    assert new.search_name == "Addy Ada Example" and new.other_languages == '["tamil","basque"]'
