@@ -38,7 +38,8 @@ def _store_write(spark: SparkSession, root: str, job: str, result: writes.WriteR
     path = job_dir(spark, job)
     t = result.table
     appended = t.with_tables(history=result.closed)
-    store.save_versioned(appended, path, history_sources=[table_path(root, "employee_history")])
+    sources = list(t.history_paths) or [table_path(root, "employee_history")]
+    store.save_versioned(appended, path, history_sources=sources)
     return path
 
 
@@ -257,9 +258,9 @@ def edit_unversioned(spark: SparkSession, root: str) -> DataFrame:
     path = job_dir(spark, "edit_unversioned")
     store.write(check_consistency(fixed), f"{path}/_consistency")
     stored = store.save_versioned(
-        fixed.with_tables(history=t.history.limit(0)),
+        fixed.with_tables(history=t.history_rows().limit(0)),
         f"{path}/table",
-        history_sources=[table_path(root, "employee_history")],
+        history_sources=list(t.history_paths) or [table_path(root, "employee_history")],
     )
     return stored.current
 

@@ -162,7 +162,7 @@ def repair_incident_keep_history(spark: SparkSession, root: str) -> DataFrame:
     stored = store.save_versioned(
         result.table.with_tables(history=result.closed),
         f"{path}/table",
-        history_sources=[table_path(root, "people_history")],
+        history_sources=list(t.history_paths) or [table_path(root, "people_history")],
     )
     overlaps = check_consistency(stored).where(
         (F.col("rule") == "overlap") & (F.col("valid_from") == ts_lit(REPAIR_AT))
