@@ -56,3 +56,22 @@ def test_feed_rerun_applies_nothing_twice(spark, root):
     )
     assert sorted(tuple(r) for r in second.current.collect()) == sorted(tuple(r) for r in first.current.collect())
     assert second.history_rows().count() == first.history_rows().count()
+
+
+def test_versioned_write_on_a_stored_table_chains_history(spark, root):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.scalars import fold
+    from tidemark.operators import writes
+
+    stored = store.save_versioned(employees(spark, root), job_dir(spark, "chain_first"))
+    before_cur, before_hist = stored.current.count(), stored.history_rows().count()
+    matched = stored.current.where(fold("department") == "legal").count()
+    result = writes.delete(stored, fold("department") == "legal", ts_lit("2025-01-01 00:00:00"))
+    again = store.save_versioned(
+        result.table.with_tables(history=result.closed), job_dir(spark, "chain_second"),
+        history_sources=list(stored.history_paths),
+    )
+    assert again.current.count() == before_cur - matched
+    assert again.history_rows().count() == before_hist + matched
+    assert again.history_rows().where(F.col("valid_to") == ts_lit("2025-01-01 00:00:00")).count() >= matched
