@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import fingerprint, shift
 from tidemark.model import Versioned, end_col
-from tidemark.operators.sequence import Slicing, with_neighbors, with_running_max_before, with_running_sum
+from tidemark.operators.sequence import (
+    Slicing,
+    find_hot_keys,
+    with_neighbors,
+    with_running_max_before,
+    with_running_sum,
+)
 
 RETENTION_UNITS = ("DAY", "WEEK", "MONTH", "YEAR")
 
@@ -125,7 +131,7 @@ def coalesce_versions(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     payload = spec.payload(t.current)
     v = t.versions()
     order = [vf, vt, *payload]
-    slicing = (slicing or Slicing.from_session(v)).sampling(t.stacked())
+    slicing = find_hot_keys(v, keys, vf, (slicing or Slicing.from_session(v)).sampling(t.stacked()))
     prev = with_neighbors(
         v, keys, order, previous={"_p_vt": vt, **{f"_p_{c}": c for c in payload}}, slicing=slicing
     )

@@ -52,6 +52,9 @@ class Slicing:
     # of the input (for example the rows before deduplication): counting a
     # superset of rows finds a superset of the hot keys, which stays exact.
     sample_from: DataFrame | None = None
+    # Hot keys found already, as (key values..., low position, slice width)
+    # tuples, so several passes over the same keys sample once.
+    hot: tuple | None = None
 
     def sampling(self, source: DataFrame) -> Slicing:
         return replace(self, sample_from=source)
@@ -83,15 +86,12 @@ def _position(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
-def slice_keys(
-    df: DataFrame, keys: list[str], order_first: str, slicing: Slicing | None = None
-) -> tuple[DataFrame, bool]:
-    """Add ``_slice`` (and ``_hot``) columns. Returns the frame and whether
-    any key was split."""
+def find_hot_keys(df: DataFrame, keys: list[str], order_first: str, slicing: Slicing | None = None) -> Slicing:
+    """Sample for hot keys once and return a ``Slicing`` that carries them,
+    for several ordered passes over the same keys and order column."""
     slicing = slicing or Slicing.from_session(df)
-    if not slicing.enabled:
-        return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
-    pos = _position(df, order_first)
+    if not slicing.enabled or slicing.hot is not None:
+        return slicing
     src = df if slicing.sample_from is None else slicing.sample_from.select(*keys, order_first)
     src_pos = _position(src, order_first)
     frac = min(1.0, max(slicing.sample_fraction, 0.0))
@@ -106,20 +106,29 @@ def slice_keys(
         .limit(slicing.max_hot)
         .collect()
     )
-    if not hot_rows:
-        return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
-
     records = []
     for r in hot_rows:
         pieces = min(MAX_SLICES_PER_KEY, max(1, math.ceil(r["_n"] * scale / slicing.slice_rows)))
         width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / pieces))
         records.append(tuple(r[k] for k in keys) + (int(r["_lo"]), int(width)))
+    return replace(slicing, hot=tuple(records))
+
+
+def slice_keys(
+    df: DataFrame, keys: list[str], order_first: str, slicing: Slicing | None = None
+) -> tuple[DataFrame, bool]:
+    """Add ``_slice`` (and ``_hot``) columns. Returns the frame and whether
+    any key was split."""
+    slicing = find_hot_keys(df, keys, order_first, slicing)
+    if not slicing.enabled or not slicing.hot:
+        return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
+    pos = _position(df, order_first)
     key_fields = [df.schema[k] for k in keys]
     schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
         + [T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())]
     )
-    hot = df.sparkSession.createDataFrame(records, schema)
+    hot = df.sparkSession.createDataFrame(list(slicing.hot), schema)
     joined = df.join(F.broadcast(hot), keys, "left")
     sliced = joined.withColumns(
         {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import fold, month_text
 from tidemark.model import MONTH, Versioned, end_col, ts_lit
 from tidemark.operators import maintain
-from tidemark.operators.sequence import Slicing, with_running_max_before, with_running_sum
+from tidemark.operators.sequence import Slicing, find_hot_keys, with_running_max_before, with_running_sum
 from tidemark.session import job_dir
 from tidemark.sources import store
 from tidemark.sources.tables import EMPLOYEE, EMPLOYEE_SPEC, employees, read
@@ -355,7 +355,9 @@ def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
 
     covered = coverage(v)
     # Hot keys are looked for in the raw rows, before deduplication.
-    slicing = Slicing.from_session(covered).sampling(coverage(t.stacked()))
+    slicing = find_hot_keys(
+        covered, ["employee_id", "department"], "lo", Slicing.from_session(covered).sampling(coverage(t.stacked()))
+    )
 
     # Distinct employees: merge each employee's overlapping ranges per department.
     keys = ["employee_id", "department"]
