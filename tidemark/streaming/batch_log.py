@@ -68,17 +68,15 @@ class BatchLog:
         return sorted((r["batch"], r["path"]) for r in recs)
 
     def read_all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        """One output of every committed batch, with its ``batch_id``."""
-        parts = [
-            spark.read.schema(schema).parquet(f"{path}/{name}").withColumn("batch_id", F.lit(b).cast("long"))
-            for b, path in self.batches(spark)
-        ]
-        if not parts:
+        """One output of every committed batch, with its ``batch_id``, read in
+        a single scan whatever the number of batches (the id comes from each
+        file's folder)."""
+        done = self.batches(spark)
+        if not done:
             return spark.createDataFrame([], f"{schema}, batch_id long")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        rows = spark.read.schema(schema).parquet(*[f"{path}/{name}" for _, path in done])
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batches/(\d+)-[0-9a-f]+/", 1)
+        return rows.select("*", batch.cast("long").alias("batch_id"))
 
     def read_latest(self, spark: SparkSession, name: str, schema: str) -> DataFrame | None:
         """One output of the last committed batch, or None before the first."""
