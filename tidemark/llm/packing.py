@@ -31,6 +31,7 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+MARKS = ".,;:!?$%&*#|"
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -48,25 +49,33 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         ids = self._ids
         self.by_word = ids("a b") == ids("a") + ids("b") == ids(" a\n b ") and not ids(" ")
+        self.by_mark = ids("été.,") == ids("été") + ids(".,") and ids("a!!") == ids("a") + ids("!!")
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _learn(self, new: list[str]) -> None:
+        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return np.array(self._ids(text), dtype="<u4").tobytes()
-        parts = text.split(" ")
+        parts = text.replace("\n", " ").split(" ")
         known = self.known
         try:
             return b"".join([known[w] for w in parts])
         except KeyError:
             if len(known) > REMEMBERED:
                 known.clear()
-            new = [w for w in set(parts) if w not in known]
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, dtype="<u4").tobytes()
-            return b"".join([known[w] for w in parts])
+        new = {w for w in parts if w not in known}
+        # Letters with marks after them: the same letters come with other marks too.
+        ends = {w: (stem, w[len(stem) :]) for w in new if self.by_mark and (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
+        pieces = {p for pair in ends.values() for p in pair} | (new - ends.keys())
+        self._learn([p for p in pieces if p not in known])
+        known.update({w: known[stem] + known[marks] for w, (stem, marks) in ends.items()})
+        return b"".join([known[w] for w in parts])
 
 
 def encoder(path: str) -> Encoder:
