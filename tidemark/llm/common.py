@@ -28,6 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds what a worker unpacks at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def annotate(
     df: DataFrame,
     inputs: list[str],
@@ -36,13 +43,13 @@ def annotate(
     function: Callable[..., pa.Array],
 ) -> DataFrame:
     """Add ``column``, computed by ``function`` from lists of the values of
-    ``inputs``, one Arrow batch at a time. All other columns pass through
+    ``inputs``, some hundred rows at a time. All other columns pass through
     untouched; one that already has the name ``column`` is replaced."""
     others = [f.name for f in df.schema if f.name != column]
     schema = StructType([df.schema[n] for n in others] + [StructField(column, kind)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             made = function(*(batch.column(n).to_pylist() for n in inputs))
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in others] + [made], names=[*others, column])
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tidemark.llm.common import hashes, stored, table, words
+from tidemark.llm.common import hashes, sliced, stored, table, words
 
 TOP = 1024
 GROUPS = 128
@@ -60,12 +60,11 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
     """How often each word occurs: ``word`` (its hash), ``place`` (its group), ``n``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                some = [w for t in batch.column(0).slice(at, 2000).to_pylist() for w in tokens(t)]
-                word, first, n = np.unique(hashes(some), return_index=True, return_counts=True)
-                group = _groups([some[i] for i in first])
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(group), pa.array(n)], names=["word", "place", "n"])
+        for batch in sliced(batches, 2000):
+            some = [w for t in batch.column(0).to_pylist() for w in tokens(t)]
+            word, first, n = np.unique(hashes(some), return_index=True, return_counts=True)
+            group = _groups([some[i] for i in first])
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(group), pa.array(n)], names=["word", "place", "n"])
 
     counted = texts.select(text).mapInArrow(count, "word bigint, place bigint, n bigint")
     return counted.groupBy("word").agg(F.min("place").alias("place"), F.sum("n").alias("n"))
@@ -251,31 +250,29 @@ def scored(docs: DataFrame, model: Model, counts: DataFrame, id: str = "doc_id",
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, row, known = shared.value, TaskContext.get().partitionId(), 0, {}
         logs = np.log10(model.counts + 1.0)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                some = batch.slice(start, 500)
-                outputs, columns, words_, times, lengths = [], [], [], [], [0]
-                for value in some.column(1):
-                    own = tokens(value.as_py())
-                    at, out = model.places(own, known)
-                    held, common = at >= 0, out < TOP
-                    other = [own[i] for i in np.flatnonzero(~held)]
-                    word, n = np.unique(hashes(other).view(np.int64), return_counts=True)
-                    # Outputs of frequent words stand for the word; those of groups are shared out by count.
-                    columns.append((part, row, len(own), held.sum(), logs[at[held]].sum(), -logs[at[common]].sum() - model.spread[out[~common]].sum()))
-                    outputs.append(out)
-                    words_.append(word)
-                    times.append(n)
-                    lengths.append(lengths[-1] + len(word))
-                    row += 1
-                made = [np.array(c) for c in zip(*columns)]
-                made[5] = made[5] + model.log10(outputs)
-                rest = pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(words_)), pa.array(np.concatenate(times).astype(np.int32))], names=REST.names
-                )
-                arrays = [pa.array(c.astype(np.int64 if i < 4 else np.float64)) for i, c in enumerate(made)]
-                rest = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), rest)
-                yield pa.RecordBatch.from_arrays([some.column(0), *arrays, rest], names=schema.names)
+        for some in sliced(batches):
+            outputs, columns, words_, times, lengths = [], [], [], [], [0]
+            for value in some.column(1):
+                own = tokens(value.as_py())
+                at, out = model.places(own, known)
+                held, common = at >= 0, out < TOP
+                other = [own[i] for i in np.flatnonzero(~held)]
+                word, n = np.unique(hashes(other).view(np.int64), return_counts=True)
+                # Outputs of frequent words stand for the word; those of groups are shared out by count.
+                columns.append((part, row, len(own), held.sum(), logs[at[held]].sum(), -logs[at[common]].sum() - model.spread[out[~common]].sum()))
+                outputs.append(out)
+                words_.append(word)
+                times.append(n)
+                lengths.append(lengths[-1] + len(word))
+                row += 1
+            made = [np.array(c) for c in zip(*columns)]
+            made[5] = made[5] + model.log10(outputs)
+            rest = pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(words_)), pa.array(np.concatenate(times).astype(np.int32))], names=REST.names
+            )
+            arrays = [pa.array(c.astype(np.int64 if i < 4 else np.float64)) for i, c in enumerate(made)]
+            rest = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), rest)
+            yield pa.RecordBatch.from_arrays([some.column(0), *arrays, rest], names=schema.names)
 
     done = stored(docs.select(id, text).mapInArrow(score, schema), "language_model")
     looked_up = done.select("part", "row", F.explode("rest").alias("r")).select("part", "row", "r.word", F.col("r.n").alias("times"))

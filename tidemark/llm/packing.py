@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tidemark.llm.common import stored, table
+from tidemark.llm.common import sliced, stored, table
 
 WINDOW = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 MARKS = ".,;:!?$%&*#|"
 
 _encoders: dict[str, "Encoder"] = {}
@@ -97,7 +97,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id: str = "
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, encode = TaskContext.get().partitionId(), 0, encoder(tokenizer).encode
-        for batch in batches:
+        for batch in sliced(batches):
             ids = [encode(t or "") + end for t in batch.column(1).to_pylist()]
             sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
             starts = before + np.cumsum(sizes) - sizes
