@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(links, "components")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen or state[0] == 0:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            found = links.union(links.select("b", "b").distinct())
+            return found.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
         both = links.union(links.select("b", "a"))
         large = both.join(_to_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

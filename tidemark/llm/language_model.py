@@ -22,6 +22,7 @@ from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -205,9 +206,24 @@ def _trained(texts: DataFrame, model: Model, text: str) -> Model:
     return replace(model, inputs=rows[:, :WIDTH].copy(), outputs=rows[:, WIDTH:].copy())
 
 
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """Up to ``HELD`` frequent words, the most frequent first. A histogram of the
+    counts tells from which count on they are few enough to be collected."""
+    level = F.floor(F.log2("n") * 16)
+    steps = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    total, least = 0, None
+    for step in steps:
+        total += step["count"]
+        if total > HELD:
+            break
+        least = step["level"]
+    frequent = counts.where(level >= least) if least is not None else counts.limit(0)
+    return frequent.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def fit(texts: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     """Train a model on ``texts``, whose words have the given ``counts``."""
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD).toPandas()
+    held = _most_frequent(counts)
     rank = np.arange(len(held))
     top = counts.sparkSession.createDataFrame(held[:TOP][["word"]], "word bigint")
     other = counts.join(F.broadcast(top), "word", "left_anti").groupBy("place").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
