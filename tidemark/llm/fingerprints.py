@@ -19,7 +19,7 @@ from tidemark.llm.common import table
 
 BITS = 128
 #: Text per ordered bucket when documents are matched with the next one.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 #: Terms counted together.
 BLOCK = 32768
 _LANES = sum(1 << 16 * part for part in range(4))
