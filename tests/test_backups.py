@@ -1,5 +1,6 @@
 from conftest import assert_same_rows
 
+from tidemark.operators.recovery import validate_chain
 from tidemark.plans import backups as bk
 
 
@@ -48,7 +49,7 @@ def test_plan_restore(spark, root, duck):
 
 def test_validate_chain(spark, root, duck):
     rows = assert_same_rows(bk.validate_chain(spark, root), duck, bk.VALIDATE_CHAIN_SQL)
-    assert "gap" in {r[8] for r in rows} and "ok" in {r[8] for r in rows}
+    assert "gap" in {r[4] for r in rows} and "ok" in {r[4] for r in rows}
 
 
 def test_restore_database(spark, root, duck):
@@ -60,30 +61,41 @@ def test_restore_to_point_in_time(spark, root, duck):
     assert rows
 
 
-def test_verify_restored_table(spark, root):
-    rows = bk.verify_restored_table(spark, root).collect()
-    assert rows and all(r.agree for r in rows)
+def test_verify_restored_table(spark, root, duck):
+    assert assert_same_rows(bk.verify_restored_table(spark, root), duck, bk.VERIFY_RESTORED_TABLE_SQL)
+
+
+def test_restores_that_disagree(spark):
+    checked = [(p, 1, "db", p // 3, True) for p in (1, 2, 3)] + [(4, 1, "db", 1, False)]
+    checked = spark.createDataFrame(checked, "plan_id long, step_no int, database_name string, last_seq long, plan_ok boolean")
+    state = spark.createDataFrame(
+        [(1, "a", None), (1, "b", "x"), (2, "a", None), (2, "b", "y"), (3, "a", None)], "plan_id long, row_key string, payload string"
+    )
+    got = bk.restore_agreement(state, checked)
+    assert sorted(map(tuple, got.collect())) == [(1, "db", 0, 2, False), (2, "db", 0, 2, False), (3, "db", 1, 1, True)]
+    rows = sorted((r.row_key, r.payload, r.have, r.lack) for r in bk.restore_differences(state, got).collect())
+    assert rows == [("b", "x", 1, 1), ("b", "y", 1, 1)]
+
+
+def test_each_fault_of_a_restore_plan_is_named(spark):
+    pieces = [(1, "full", 5, 5, None), (2, "diff", 5, 8, 1), (3, "diff", 5, 8, 9), (4, "log", 8, 12, None), (5, "log", 2, 5, None)]
+    pieces = spark.createDataFrame(
+        [(*p, "db") for p in pieces], "piece_id long, kind string, first_seq long, last_seq long, base_piece_id long, database_name string"
+    )
+    plans = {1: [1, 2, 4], 2: [2, 4], 3: [1, 3, 4], 4: [1, 4, 2], 5: [1, 5], 6: [1, 77, 2]}
+    steps = spark.createDataFrame([(p, i, x) for p, xs in plans.items() for i, x in enumerate(xs, 1)], "plan_id long, step_no int, piece_id long")
+    got = {}
+    for r in sorted(validate_chain(steps, pieces).collect(), key=lambda r: (r.plan_id, r.step_no)):
+        got.setdefault(r.plan_id, []).append((r.position, r.status))
+    assert got == {
+        1: [(None, "ok"), (5, "ok"), (8, "ok")],
+        2: [(None, "not_full")],
+        3: [(None, "ok"), (5, "bad_base")],
+        4: [(None, "ok"), (5, "gap")],
+        5: [(None, "ok"), (5, "stale")],
+        6: [(None, "ok"), (5, "missing")],
+    }
 
 
 def test_log_chain_breaks(spark, root, duck):
     assert_same_rows(bk.log_chain_breaks(spark, root), duck, bk.LOG_CHAIN_BREAKS_SQL)
-
-
-def test_verify_restored_table_against_brute_force(spark, root, duck):
-    got = {(r.database_name, r.end_seq): (r.plans, r.distinct_results, r.agree)
-           for r in bk.verify_restored_table(spark, root).collect()}
-    restored = duck.sql(bk.RESTORE_DATABASE_SQL).fetchall()
-    per_plan = {}
-    for plan_id, row_key, payload, seq in restored:
-        per_plan.setdefault(plan_id, set()).add((row_key, payload, seq))
-    checked = duck.sql(bk.VALIDATE_CHAIN_SQL).fetchall()
-    ends = {}
-    for plan_id, _step, _piece, db, _kind, _first, last, _pos, _status, ok in checked:
-        if ok:
-            d, e = ends.get(plan_id, (db, last))
-            ends[plan_id] = (d or db, max(e, last))
-    groups = {}
-    for plan_id, key in ends.items():
-        groups.setdefault(key, []).append(frozenset(per_plan.get(plan_id, set())))
-    want = {k: (len(v), len(set(v)), len(set(v)) == 1) for k, v in groups.items()}
-    assert got == want

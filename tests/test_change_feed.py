@@ -9,8 +9,8 @@ def test_apply_change_feed(spark, root, duck):
 
 def test_validate_change_feed(spark, root, duck):
     rows = assert_same_rows(cf.validate_change_feed(spark, root), duck, cf.VALIDATE_CHANGE_FEED_SQL)
-    reasons = {r[-1] for r in rows}
-    assert {"invalid_key", "invalid_op", "late", "rolled_back", "pending", "redelivered"} <= reasons
+    assert {r[1] for r in rows} == {"null_key", "bad_op", "late", "rolled_back", "pending"}
+    assert max(r[2] for r in rows) > 1
 
 
 def test_dedupe_change_feed(spark, root, duck):

@@ -12,7 +12,7 @@ from tidemark.operators import repair, writes
 from tidemark.operators.maintain import check_consistency
 
 T0 = datetime(2021, 1, 1)
-X = datetime(2021, 10, 26, 18, 53, 8, 816458)
+X = datetime(2021, 6, 15, 12, 30, 0, 250)
 Y = datetime(2021, 11, 1)
 SCHEMA = "person_id long, full_name string, is_employee boolean, valid_from timestamp_ntz, valid_to timestamp_ntz"
 SPEC = Spec(keys=("person_id",))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 OPS = ("I", "U", "D")
 
 # Reasons a feed row is not applied.
-INVALID_KEY = "invalid_key"
-INVALID_OP = "invalid_op"
+INVALID_KEY = "null_key"
+INVALID_OP = "bad_op"
 LATE = "late"
 ROLLED_BACK = "rolled_back"
 PENDING = "pending"
@@ -63,7 +63,7 @@ def classify(
     valid_from: str = "valid_from",
 ) -> DataFrame:
     """Deduplicate the feed and add a ``reason`` column: null for rows to
-    apply, else ``invalid_key``, ``invalid_op``, ``late``, ``rolled_back`` or
+    apply, else ``null_key``, ``bad_op``, ``late``, ``rolled_back`` or
     ``pending`` (first that holds, in that order)."""
     rows = dedupe(feed, spec)
     starts = current.select(F.col(spec.key), F.col(valid_from).alias("_cur_from"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import fingerprint, shift
+from tidemark.functions.scalars import fingerprint
 from tidemark.model import Versioned, end_col
 from tidemark.operators.sequence import (
     Slicing,
@@ -196,8 +196,3 @@ def audit_changes(t: Versioned, start: Column, end: Column, slicing: Slicing | N
         *[F.col(f"e.after_{c}").cast(t.current.schema[c].dataType).alias(f"after_{c}") for c in payload],
     )
     return out.where((F.col("changed_at") >= start) & (F.col("changed_at") < end))
-
-
-def retention_shift(now: Column, count: int, unit: str) -> Column:
-    """``now`` moved back by a fixed retention period."""
-    return shift(now, unit, -count)

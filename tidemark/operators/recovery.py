@@ -130,10 +130,10 @@ def validate_chain(steps: DataFrame, m: DataFrame, slicing: Slicing = CATALOG) -
     s = with_running_max_before(s, ["plan_id"], ["step_no"], "last_seq", "position", slicing)
     kind, pos = F.col("kind"), F.col("position")
     status = (
-        F.when(kind.isNull(), "missing_piece")
-        .when(F.col("step_no") == 1, F.when(kind == "full", "ok").otherwise("bad_base"))
+        F.when(kind.isNull(), "missing")
+        .when(F.col("step_no") == 1, F.when(kind == "full", "ok").otherwise("not_full"))
         .when(kind == "full", "bad_step")
-        .when(kind == "diff", F.when(~F.col("base_piece_id").eqNullSafe(F.col("_base_piece")), "wrong_base")
+        .when(kind == "diff", F.when(~F.col("base_piece_id").eqNullSafe(F.col("_base_piece")), "bad_base")
               .when(F.col("last_seq") <= pos, "stale").otherwise("ok"))
         .when(kind == "log", F.when(F.col("first_seq") > pos, "gap")
               .when(F.col("last_seq") <= pos, "stale").otherwise("ok"))

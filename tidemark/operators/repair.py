@@ -148,12 +148,19 @@ def find_incidents(t: Versioned, min_share: float = 0.25) -> DataFrame:
 def state_diff(t: Versioned, a: Column, b: Column) -> DataFrame:
     """Per key live at ``a`` or ``b``: ``added``, ``removed``, ``changed`` or
     ``same``, with the sorted, comma-joined names of the payload columns
-    whose values differ (null equal to null)."""
+    whose values differ (null equal to null). Of several versions live at one
+    instant the last counts, by period and then by the other columns."""
     spec = t.spec
     keys = list(spec.keys)
     payload = spec.payload(t.current)
-    at_a = travel.as_of(t, a).select(*keys, *[F.col(c).alias(f"_a_{c}") for c in payload]).withColumn("_in_a", F.lit(True))
-    at_b = travel.as_of(t, b).select(*keys, *[F.col(c).alias(f"_b_{c}") for c in payload]).withColumn("_in_b", F.lit(True))
+    order = [spec.valid_from, spec.valid_to, *payload]
+
+    def live(at: Column) -> DataFrame:
+        last = travel.as_of(t, at).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last"))
+        return last.select(*keys, "_last.*")
+
+    at_a = live(a).select(*keys, *[F.col(c).alias(f"_a_{c}") for c in payload]).withColumn("_in_a", F.lit(True))
+    at_b = live(b).select(*keys, *[F.col(c).alias(f"_b_{c}") for c in payload]).withColumn("_in_b", F.lit(True))
     both = at_a.join(at_b, keys, "full_outer")
     in_a, in_b = F.coalesce(F.col("_in_a"), F.lit(False)), F.coalesce(F.col("_in_b"), F.lit(False))
     diffs = F.array_sort(

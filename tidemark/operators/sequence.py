@@ -138,7 +138,8 @@ def slice_keys(
             HOT: F.col("_width").isNotNull(),
         }
     ).drop("_lo", "_width")
-    return sliced, True
+    # Rows already dealt by key would satisfy the window and keep a hot key in one task.
+    return sliced.repartition(*keys, SLICE), True
 
 
 def _orders(order: list[str | Column]) -> list[Column]:

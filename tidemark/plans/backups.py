@@ -278,14 +278,14 @@ def verify_backup_pieces(spark: SparkSession, root: str) -> DataFrame:
     j = m.join(actual, "piece_id", "left")
     n = F.coalesce(F.col("actual_rows"), F.lit(0)).cast("long")
     return j.select(
-        "piece_id", "database_name", "kind", F.col("row_count").alias("claimed_rows"), n.alias("actual_rows"),
+        "piece_id", "database_name", F.col("row_count").alias("claimed"), n.alias("actual"),
         (F.col("row_count") == n).alias("ok"),
     )
 
 
 VERIFY_BACKUP_PIECES_SQL = f"""
 WITH a AS (SELECT piece_id, count(*) AS n FROM backup_rows GROUP BY 1)
-SELECT m.piece_id, m.database_name, m.kind, m.row_count AS claimed_rows, coalesce(a.n, 0) AS actual_rows,
+SELECT m.piece_id, m.database_name, m.row_count AS claimed, coalesce(a.n, 0) AS actual,
        m.row_count = coalesce(a.n, 0) AS ok
 FROM ({M_SQL}) m LEFT JOIN a USING (piece_id)
 """
@@ -341,10 +341,10 @@ p AS (SELECT j.*, b.piece_id AS base_piece,
              max(j.last_seq) OVER (PARTITION BY j.plan_id ORDER BY j.step_no
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS position
       FROM j LEFT JOIN (SELECT plan_id, piece_id FROM j WHERE step_no = 1) b ON j.plan_id = b.plan_id),
-st AS (SELECT *, CASE WHEN kind IS NULL THEN 'missing_piece'
-                      WHEN step_no = 1 THEN CASE WHEN kind = 'full' THEN 'ok' ELSE 'bad_base' END
+st AS (SELECT *, CASE WHEN kind IS NULL THEN 'missing'
+                      WHEN step_no = 1 THEN CASE WHEN kind = 'full' THEN 'ok' ELSE 'not_full' END
                       WHEN kind = 'full' THEN 'bad_step'
-                      WHEN kind = 'diff' THEN CASE WHEN base_piece_id IS DISTINCT FROM base_piece THEN 'wrong_base'
+                      WHEN kind = 'diff' THEN CASE WHEN base_piece_id IS DISTINCT FROM base_piece THEN 'bad_base'
                                                    WHEN last_seq <= position THEN 'stale' ELSE 'ok' END
                       WHEN kind = 'log' THEN CASE WHEN first_seq > position THEN 'gap'
                                                   WHEN last_seq <= position THEN 'stale' ELSE 'ok' END
@@ -362,14 +362,12 @@ def validate_chain(spark: SparkSession, root: str) -> DataFrame:
     full, a diff on another base or older than the position, a log that
     leaves a gap or is stale), with the position reached before each step."""
     steps = read(spark, root, "restore_steps")
-    return rc.validate_chain(steps, _m(spark, root))
+    return rc.validate_chain(steps, _m(spark, root)).select("plan_id", "step_no", "piece_id", "position", "status")
 
 
 VALIDATE_CHAIN_SQL = f"""
 WITH {STEPS_SQL}
-SELECT u.plan_id, u.step_no, u.piece_id, u.database_name, u.kind, u.first_seq, u.last_seq, u.position,
-       u.status, ok.plan_ok
-FROM upto u JOIN ok ON u.plan_id = ok.plan_id
+SELECT plan_id, step_no, piece_id, position, status FROM upto
 """
 
 
@@ -487,27 +485,60 @@ WITH {STEPS_SQL},
 """
 
 
-def verify_restored_table(spark: SparkSession, root: str) -> DataFrame:
-    """Restores must agree: every valid plan of a database that ends at the
-    same position must give the same rows. Per database and end position:
-    the number of plans, of distinct results (by count and order-free
-    checksum), and whether they agree."""
-    steps = read(spark, root, "restore_steps")
-    state, checked = restore_plans(steps, _m(spark, root), _rows(spark, root), to_stop=False)
+def restore_agreement(state: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per valid plan: ``plan_id, database_name, end_seq, restored_rows`` and
+    ``agrees``, whether every plan of the database that ends at the same
+    position restores the same set of ``(row_key, payload)``."""
     plans = checked.where(F.col("plan_ok")).groupBy("plan_id").agg(
-        F.first("database_name", ignorenulls=True).alias("database_name"), F.max("last_seq").alias("end_seq")
+        F.first("database_name", ignorenulls=True).alias("database_name"), F.max_by("last_seq", "step_no").alias("end_seq")
     )
-    sums = state.groupBy("plan_id").agg(
-        F.count(F.lit(1)).alias("rows"), checksum(["row_key", "payload", "seq"]).alias("checksum")
+    sums = state.groupBy("plan_id").agg(F.count(F.lit(1)).alias("n"), checksum(["row_key", "payload"]).alias("sum"))
+    each = plans.join(sums, "plan_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    content = F.struct("n", F.coalesce(F.col("sum").cast("string"), F.lit("")).alias("sum"))
+    same = each.groupBy("database_name", "end_seq").agg((F.min(content) == F.max(content)).alias("agrees"))
+    return each.join(same, ["database_name", "end_seq"]).select(
+        "plan_id", "database_name", "end_seq", F.col("n").alias("restored_rows"), "agrees"
     )
-    per_plan = plans.join(sums, "plan_id", "left").select(
-        "database_name", "end_seq", "plan_id",
-        F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("checksum", F.lit(0).cast("decimal(38,0)")).alias("checksum"),
+
+
+def restore_differences(state: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Rows that some plans of a disagreeing group restore and others do not:
+    each with the number of plans that ``have`` it and that ``lack`` it."""
+    group = ["database_name", "end_seq"]
+    differing = agreement.where(~F.col("agrees")).select("plan_id", *group)
+    plans = differing.groupBy(*group).agg(F.count(F.lit(1)).alias("plans"))
+    rows = state.join(differing, "plan_id").groupBy(*group, "row_key", "payload").agg(F.count_distinct("plan_id").alias("have"))
+    return rows.join(plans, group).where(F.col("have") < F.col("plans")).select(
+        *group, "row_key", "payload", "have", (F.col("plans") - F.col("have")).alias("lack")
     )
-    return per_plan.groupBy("database_name", "end_seq").agg(
-        F.count(F.lit(1)).alias("plans"),
-        F.count_distinct("rows", "checksum").alias("distinct_results"),
-    ).withColumn("agree", F.col("distinct_results") == 1)
+
+
+def verify_restored_table(spark: SparkSession, root: str) -> DataFrame:
+    """Restores must agree: every valid plan without a stop position, with the
+    number of rows it restores and whether it gives the same rows as the other
+    plans of its database that end at the same position. Rows that differ are
+    written to the job's folder, as ``differences``."""
+    path = job_dir(spark, "verify_restored_table")
+    steps = read(spark, root, "restore_steps").where(F.col("stop_seq").isNull())
+    state, checked = restore_plans(steps, _m(spark, root), _rows(spark, root), to_stop=False, stage=f"{path}/_checked_steps")
+    state = store.materialize(state.select("plan_id", "row_key", "payload"), f"{path}/restored")
+    agreement = store.materialize(restore_agreement(state, checked), f"{path}/agreement")
+    store.write(restore_differences(state, agreement), f"{path}/differences")
+    return agreement
+
+
+VERIFY_RESTORED_TABLE_SQL = f"""
+WITH {STEPS_SQL},
+ends AS (SELECT u.plan_id, any_value(u.database_name) AS database_name, max(u.last_seq) AS end_seq
+         FROM upto u JOIN ok ON u.plan_id = ok.plan_id WHERE ok.plan_ok AND u.stop_seq IS NULL GROUP BY 1),
+restored AS ({RESTORE_DATABASE_SQL}),
+each AS (SELECT e.*, count(r.plan_id) AS restored_rows,
+                coalesce(string_agg(hash(r.row_key, r.payload), ',' ORDER BY hash(r.row_key, r.payload)), '') AS content
+         FROM ends e LEFT JOIN restored r ON r.plan_id = e.plan_id GROUP BY ALL)
+SELECT plan_id, database_name, end_seq, restored_rows,
+       min(content) OVER g = max(content) OVER g AS agrees
+FROM each WINDOW g AS (PARTITION BY database_name, end_seq)
+"""
 
 
 def log_chain_breaks(spark: SparkSession, root: str) -> DataFrame:

@@ -105,38 +105,33 @@ FROM last WHERE op <> 'D'
 
 
 def validate_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed row that must not be applied, with the reason: redelivered
-    copies, a missing key, an unknown op, a change older than the key's
-    current version, a rolled-back or a still undecided transaction."""
+    """Every change that must not be applied, with the reason: a missing key, an
+    unknown op, older than the key's current version, a rolled-back or a still
+    undecided transaction. ``copies`` counts its deliveries. The rejected rows
+    are written whole to the job's folder, as ``quarantine``."""
     feed = read(spark, root, "employee_changes")
-    cols = ["change_seq", "txn_id", "employee_id", "op", "changed_at"]
     cls = feeds.classify(feed, read(spark, root, "employee_current"), read(spark, root, "change_commits"))
-    rejected = cls.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    copies = (
-        feed.groupBy("change_seq")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in cols[1:]])
-        .where(F.col("_n") > 1)
-        .select(*cols, F.lit("redelivered").alias("reason"))
+    rejected = store.materialize(
+        cls.where(F.col("reason").isNotNull()), f"{job_dir(spark, 'validate_change_feed')}/quarantine"
     )
-    return rejected.unionByName(copies)
+    copies = feed.groupBy("change_seq").agg(F.count(F.lit(1)).alias("copies"))
+    return rejected.select("change_seq", "reason").join(copies, "change_seq").select("change_seq", "reason", "copies")
 
 
 VALIDATE_CHANGE_FEED_SQL = """
-WITH f AS (SELECT DISTINCT * FROM employee_changes),
+WITH f AS (SELECT change_seq, any_value(txn_id) AS txn_id, any_value(employee_id) AS employee_id,
+                  any_value(op) AS op, any_value(changed_at) AS changed_at, count(*) AS copies
+           FROM employee_changes GROUP BY change_seq),
 c AS (
-  SELECT f.change_seq, f.txn_id, f.employee_id, f.op, f.changed_at,
-    CASE WHEN f.employee_id IS NULL THEN 'invalid_key'
-         WHEN f.op IS NULL OR f.op NOT IN ('I', 'U', 'D') THEN 'invalid_op'
+  SELECT f.change_seq,
+    CASE WHEN f.employee_id IS NULL THEN 'null_key'
+         WHEN f.op IS NULL OR f.op NOT IN ('I', 'U', 'D') THEN 'bad_op'
          WHEN f.changed_at < e.valid_from THEN 'late'
          WHEN k.status = 'rolled_back' THEN 'rolled_back'
-         WHEN k.status IS NULL OR k.status <> 'committed' THEN 'pending' END AS reason
+         WHEN k.txn_id IS NULL THEN 'pending' END AS reason, f.copies
   FROM f LEFT JOIN employee_current e ON f.employee_id = e.employee_id
   LEFT JOIN change_commits k ON f.txn_id = k.txn_id)
 SELECT * FROM c WHERE reason IS NOT NULL
-UNION ALL
-SELECT change_seq, any_value(txn_id), any_value(employee_id), any_value(op), any_value(changed_at),
-       'redelivered'
-FROM employee_changes GROUP BY change_seq HAVING count(*) > 1
 """
 
 

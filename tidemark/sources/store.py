@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,20 @@ def write_json_line(spark: SparkSession, path: str, record: dict) -> str:
     return path
 
 
-def read_json_line(spark: SparkSession, path: str) -> dict | None:
+def text_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of small text files; none if ``path`` does not exist. Any other
+    error is raised: a failing store must not look like an empty one."""
     try:
-        row = spark.read.text(path).first()
-    except Exception:
-        return None
-    return json.loads(row[0]) if row else None
+        return [row[0] for row in spark.read.text(path).collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def read_json_line(spark: SparkSession, path: str) -> dict | None:
+    lines = text_lines(spark, path)
+    return json.loads(lines[0]) if lines else None
 
 
 def refuse_plain_overwrite(spark: SparkSession, path: str) -> None:
@@ -136,13 +145,3 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
         history = history.unionByName(part)
     paths = tuple(src["path"] for src in desc["history"])
     return Versioned(current, history, spec, clean=bool(desc.get("clean")), history_paths=paths)
-
-
-def month_bounds(lo=None, hi=None):
-    """Predicate on the month partition column for ``valid_to`` bounds."""
-    pred = F.lit(True)
-    if lo is not None:
-        pred = pred & (F.col(MONTH) >= month_text(lo))
-    if hi is not None:
-        pred = pred & (F.col(MONTH) <= month_text(hi))
-    return pred

@@ -60,11 +60,7 @@ class BatchLog:
     def batches(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Committed ``(batch id, folder)`` pairs in batch order (one small
         row per batch)."""
-        try:
-            lines = spark.read.text(f"{self.root}/_committed/*").collect()
-        except Exception:
-            return []
-        recs = [json.loads(r[0]) for r in lines]
+        recs = [json.loads(line) for line in store.text_lines(spark, f"{self.root}/_committed/*")]
         return sorted((r["batch"], r["path"]) for r in recs)
 
     def read_all(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
