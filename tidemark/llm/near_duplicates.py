@@ -12,9 +12,10 @@ a register's range is kept as its number of leading zeros and its next
 3. candidates whose estimated similarity, corrected for registers that agree by
    chance, is far below the threshold are dropped; the others are confirmed on
    their full sets;
-4. bands whose documents are still in different components are searched again:
-   every document outside the band's largest component meets all the others, so
-   no link that would join two components is lost.
+4. bands whose documents are still in different components are searched again,
+   so that no link that would join two components is lost. Documents outside a
+   band's largest component meet those that share one of their rarest shingles,
+   which similar sets always do.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tidemark.llm.common import annotate, hashes, mix, stored, table, words
 from tidemark.llm.components import connected_components
@@ -203,7 +204,8 @@ def near_duplicates(
 
     found = links(shared.where("a > b").select("a", "b").distinct())
     groups = connected_components(found)
-    more = links(_between(shared.select("band", "a"), groups))
+    open_ = stored(_open(shared.select("band", "a"), groups), "near_duplicates")
+    more = links(_between(docs.join(open_, "a"), size, percent))
     groups = connected_components(copies.union(found).union(more))
 
     component = F.coalesce("component", "a")
@@ -212,16 +214,42 @@ def near_duplicates(
     )
 
 
-def _between(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidate pairs within a band whose documents are in different groups:
-    every document outside the band's largest group, with all the others."""
+def _open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of bands that hold several groups, as ``(a, group, stray)``:
+    strays are outside the largest group of such a band."""
     members = members.join(groups.withColumnRenamed("node", "a"), "a", "left")
     members = members.select("band", "a", F.coalesce("component", "a").alias("group"))
     sizes = members.groupBy("band", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups"))
-    open_ = members.join(largest.where("groups > 1"), "band")
-    strays = open_.where("group <> main").select("band", F.col("a").alias("b"), F.col("group").alias("other"))
-    pairs = open_.join(strays, "band").where("group <> other AND (a > b OR group = main)")
+    mixed = members.join(largest.where("groups > 1"), "band")
+    return mixed.groupBy("a", "group").agg(F.max(F.expr("group <> main")).alias("stray"))
+
+
+def _between(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Candidate pairs of a stray and a document of another group.
+
+    With shingles in one order for all documents, rare ones first, two sets with
+    ``k`` common shingles share one before the last ``k - 1`` of each. Edited
+    copies of a text begin with their own edits, so few of them meet. Rows that
+    repeat a document only move its shingles forward, which adds candidates."""
+    runs = annotate(
+        docs,
+        ["text"],
+        "runs",
+        ArrayType(LongType()),
+        lambda texts: pa.array([shingles(t, size).view(np.int64) for t in texts], pa.list_(pa.int64())),
+    )
+    runs = runs.select("a", "group", "stray", F.xxhash64("text").alias("version"), F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    runs = stored(runs, "near_duplicates")
+    common = runs.groupBy("run").agg(F.count("*").alias("places")).where("places > 1")
+    order = Window.partitionBy("a", "version").orderBy(F.desc("places"), F.desc("run"))
+    placed = runs.join(common, "run").withColumn("at", F.col("n") - F.row_number().over(order))
+    placed = stored(placed.where(f"100 * at <= {100 - percent} * n").select("run", "a", "group", "stray", "n", "at"), "near_duplicates")
+
+    strays = placed.where("stray").select("run", F.col("a").alias("b"), F.col("group").alias("other"), F.col("n").alias("m"), F.col("at").alias("bt"))
+    # Similar sets have at least percent * (n + m) / (100 + percent) common shingles.
+    early = f"{100 + percent} * least(n - at, m - bt) >= {percent} * (n + m)"
+    pairs = placed.join(strays, "run").where(f"group <> other AND {early}")
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
