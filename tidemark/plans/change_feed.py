@@ -251,7 +251,7 @@ def capture_segments(feed: DataFrame, path: str, size: int = SEGMENT_SIZE, compr
     spark = feed.sparkSession
     pieces = feed.withColumn("first_seq", segment_of("change_seq", size))
     store.write(pieces, f"{path}/segments", ["first_seq"], compression)
-    written = spark.read.parquet(f"{path}/segments")
+    written = spark.read.schema(pieces.schema).parquet(f"{path}/segments")
     return written.groupBy("first_seq").agg(
         (F.col("first_seq") + F.lit(size)).alias("last_seq"),
         F.count(F.lit(1)).alias("rows"),

@@ -84,7 +84,7 @@ def update_versions(spark: SparkSession, root: str) -> DataFrame:
     path = _store_write(spark, root, "update_versions", result)
     stored = store.load_versioned(spark, path)
     opened = stored.current.where(F.col("valid_from") == ts_lit(WRITE_AT))
-    closed = spark.read.parquet(f"{path}/history").drop(store.MONTH)
+    closed = spark.read.schema(t.current.schema).parquet(f"{path}/history").drop(store.MONTH)
     return closed.select(F.lit("closed").alias("kind"), *EMPLOYEE_COLS).unionByName(
         opened.select(F.lit("opened").alias("kind"), *EMPLOYEE_COLS)
     )
@@ -138,7 +138,7 @@ def delete_versions(spark: SparkSession, root: str) -> DataFrame:
     t = employees(spark, root)
     result = writes.delete(t, fold("department") == "legal", ts_lit(WRITE_AT))
     path = _store_write(spark, root, "delete_versions", result)
-    return spark.read.parquet(f"{path}/history").select(*EMPLOYEE_COLS)
+    return spark.read.schema(t.current.schema).parquet(f"{path}/history").select(*EMPLOYEE_COLS)
 
 
 DELETE_VERSIONS_SQL = f"""

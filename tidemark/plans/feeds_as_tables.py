@@ -75,14 +75,15 @@ def customer_order_versions(orders: DataFrame) -> Versioned:
 
 def orders_history_retention(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each customer's latest order, with a nine-month retention
-    applied to the closed ones: how many are current, kept and expired.
-    Orders without a customer or a date open no version."""
+    applied to the closed ones: how many are current, kept and expired, with a
+    zero where there are none. Orders without a customer or a date open no version."""
     orders = read(spark, root, "orders").where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
     t = customer_order_versions(orders)
     cutoff = shift(ts_lit(ORDERS_NOW), "MONTH", -9)
     hist = t.history.select(F.when(F.col("valid_to") < cutoff, "expired").otherwise("kept").alias("kind"))
     kinds = t.current.select(F.lit("current").alias("kind")).unionByName(hist)
-    return kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("versions"))
+    counts = kinds.agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("current", "kept", "expired")])
+    return counts.selectExpr("stack(3, 'current', `current`, 'kept', kept, 'expired', expired) AS (kind, versions)")
 
 
 ORDERS_HISTORY_RETENTION_SQL = f"""
@@ -91,11 +92,14 @@ WITH v AS (
          lead(o_orderdate) OVER (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey) AS nxt
   FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 )
-SELECT CASE WHEN nxt IS NULL THEN 'current'
-            WHEN nxt < TIMESTAMP '{ORDERS_NOW}' - INTERVAL 9 MONTH THEN 'expired'
-            ELSE 'kept' END AS kind,
-       count(*) AS versions
-FROM v GROUP BY 1
+SELECT k.kind, count(x.kind) AS versions
+FROM (VALUES ('current'), ('kept'), ('expired')) k(kind)
+LEFT JOIN (
+  SELECT CASE WHEN nxt IS NULL THEN 'current'
+              WHEN nxt < TIMESTAMP '{ORDERS_NOW}' - INTERVAL 9 MONTH THEN 'expired'
+              ELSE 'kept' END AS kind
+  FROM v) x ON x.kind = k.kind
+GROUP BY 1
 """
 
 ENABLE_AT = "2001-08-01 00:00:00"

@@ -389,23 +389,19 @@ def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
         F.sum("dh").alias("dh"), F.sum("dp").alias("dp"), F.sum("dn").alias("dn")
     )
     # At most one row per department and month: a short window per department.
-    w = Window.partitionBy("department").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    # A level holds from its change point until the department's next one.
+    months = Window.partitionBy("department").orderBy("m")
+    w = months.rowsBetween(Window.unboundedPreceding, 0)
     levels = deltas.select(
         "department",
         "m",
         F.sum("dh").over(w).alias("headcount"),
         F.sum("dp").over(w).alias("payroll"),
         F.sum("dn").over(w).alias("paid"),
+        F.coalesce(F.lead("m").over(months) - 1, F.lit(last)).alias("_until"),
     ).where((F.col("m") <= last) & (F.col("headcount") > 0))
     month = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
-    # A level holds from its change point until the department's next one.
-    spans = levels.join(
-        deltas.select("department", "m").withColumn(
-            "_until", F.coalesce(F.lead("m").over(Window.partitionBy("department").orderBy("m")) - 1, F.lit(last))
-        ),
-        ["department", "m"],
-    )
-    filled = spans.select(
+    filled = levels.select(
         "department", "headcount", "payroll", "paid",
         F.explode(F.sequence(F.col("m"), F.least(F.col("_until"), F.lit(last)))).alias("m"),
     )
