@@ -55,9 +55,21 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r.node: r.component for r in found.collect()} == components([e for e in edges if e[0] != e[1]], linked)
 
 
-@pytest.mark.parametrize("size", [1, 2, 5])
-def test_near_duplicates_equal_brute_force(spark, size):
-    rows = made_up_texts(size, 150)
+def edited_copies(seed: int, n: int) -> list[tuple]:
+    """Copies of one text made up for the test, from lightly to heavily edited."""
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        words = [f"w{k}" for k in range(120)]
+        for _ in range(rnd.randrange(18)):
+            at = rnd.randrange(len(words))
+            words[at : at + 1] = rnd.choice([[], [words[at] + rnd.choice("abc")], [words[at], "more"]])
+        rows.append((i, " ".join(words), "other", i))
+    return rows
+
+
+@pytest.mark.parametrize("size, rows", [(1, made_up_texts(1, 150)), (2, made_up_texts(2, 150)), (5, made_up_texts(5, 150)), (2, edited_copies(4, 250))])
+def test_near_duplicates_equal_brute_force(spark, size, rows):
     sets = {}
     for i, text, *_ in rows:
         words = (text or "").encode().lower().split()
