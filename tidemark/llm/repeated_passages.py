@@ -162,7 +162,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id: str = "doc_id", t
     stretches = stored(found.select(*key, F.explode("s").alias("s")).select(*key, "s.*"), "repeated_passages")
 
     anchors = stretches.groupBy("anchor").agg(F.count("*").alias("places"), F.expr("min(content) < max(content)").alias("mixed"))
-    shared = stored(stretches.join(anchors.where("places > 1").drop("places"), "anchor"), "repeated_passages")
+    # Stored apart, so that adaptive execution can split the rows of one frequent anchor.
+    anchors = stored(anchors.where("places > 1").drop("places"), "repeated_passages")
+    shared = stored(stretches.join(anchors, "anchor"), "repeated_passages")
     different = shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct(*key, "start", "n")).alias("example")
     )
