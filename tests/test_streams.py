@@ -40,7 +40,27 @@ def test_apply_change_feed_stream_matches_batch_with_restart(spark, root, bucket
     fs.apply_feed_stream(spark, folder, base, commits, out, max_files=1, buckets=buckets)
     _arrivals(root, "employee_changes", "received_at", 6, folder=folder, start=3)
     result = fs.apply_feed_stream(spark, folder, base, commits, out, max_files=2, buckets=buckets)
-    assert _rows(result) == _rows(cf.apply_change_feed(spark, root))
+    assert _rows(result.current) == _rows(cf.apply_change_feed(spark, root))
+
+
+def test_late_decisions_and_changes_out_of_order_give_the_batch_tables(spark, root):
+    """Files land in reverse order, and half of the transactions are decided only
+    after the whole feed has been read."""
+    table = pq.read_table(table_path(root, "employee_changes")).sort_by([("received_at", "descending")])
+    folder, out = tempfile.mkdtemp(prefix="arrive-"), tempfile.mkdtemp(prefix="stream-")
+    half = table.num_rows // 2
+    base, commits = employees(spark, root), read(spark, root, "change_commits")
+    for i, known in enumerate([commits.where("hash(txn_id) % 2 = 0"), commits.where("hash(txn_id) % 2 = 0"), commits]):
+        if i < 2:
+            pq.write_table(table.slice(i * half, half if i == 0 else None), f"{folder}/part-{i}.parquet")
+        result = fs.apply_feed_stream(spark, folder, base, known, out, buckets=4)
+    batch = cf.apply_feed(
+        base, read(spark, root, "employee_changes"), commits, tempfile.mkdtemp(prefix="batch-") + "/job", [table_path(root, "employee_history")]
+    )
+    assert _rows(result.current) == _rows(batch.current)
+    columns = batch.current.columns
+    difference = result.history.select(columns).exceptAll(batch.history_rows().select(columns))
+    assert difference.isEmpty() and result.history.count() == batch.history_rows().count()
 
 
 def test_apply_change_feed_stream_single_batch(spark, root, duck):

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.model import end_col
+
 OPS = ("I", "U", "D")
 
 # Reasons a feed row is not applied.
@@ -95,3 +97,25 @@ def not_late(
         .where(F.col("_cur_from").isNull() | (F.col(spec.ts) >= F.col("_cur_from")))
         .drop("_cur_from")
     )
+
+
+# Last known state of each key: its row, the number of the change that made it
+# (null in the starting table), and whether the key is live.
+
+
+def starting_states(current: DataFrame) -> DataFrame:
+    return current.select("*", F.lit(None).cast("long").alias("_seq"), F.lit(True).alias("_live"))
+
+
+def states_after(changes: DataFrame, columns: list[str], spec: FeedSpec = FeedSpec()) -> DataFrame:
+    """The state that each change leaves its key in. ``columns`` are the table's."""
+    stamped = changes.withColumns({"valid_from": F.col(spec.ts), "valid_to": end_col()})
+    return stamped.select(*columns, F.col(spec.seq).alias("_seq"), (F.col(spec.op) != "D").alias("_live"))
+
+
+def newest_states(states: DataFrame, spec: FeedSpec = FeedSpec()) -> DataFrame:
+    """The last state of each key by change time and number, whatever the order
+    in which the states became known. One aggregation, combined before the
+    shuffle, so a key with very many changes is no burden."""
+    last = F.max_by(F.struct(*states.columns), F.struct("valid_from", "_seq"))
+    return states.groupBy(spec.key).agg(last.alias("_last")).select("_last.*")

@@ -22,7 +22,8 @@ from tidemark.sources.tables import EMPLOYEE, SCHEMAS, employees, people, read,
 from tidemark.streaming.batch_log import BatchLog
 
 FEED = SCHEMAS["employee_changes"]
-BUCKET_STATE = f"{EMPLOYEE}, _seq BIGINT, _lt TIMESTAMP_NTZ, _ls BIGINT, _live BOOLEAN"
+CLASSIFIED = f"{FEED}, reason STRING"
+BUCKET_STATE = f"{EMPLOYEE}, _seq BIGINT, _live BOOLEAN"
 
 
 def _source(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
@@ -59,108 +60,70 @@ def apply_feed_stream(
     out: str,
     max_files: int | None = None,
     buckets: int | None = None,
-) -> DataFrame:
+) -> Versioned:
     """Apply an arriving change feed to a versioned table, batch by batch.
 
-    Redelivered copies are dropped by the stream's deduplication state. The
-    table's state is kept under ``out`` in hash buckets of the key: per key,
-    its current row (with the sequence number of the change that made it),
-    the latest applied change, and whether it is live. A micro-batch reads
-    and rewrites only the buckets of the keys it touches; the marker of each
-    committed batch maps every bucket to the folder holding its latest state.
-
-    A batch adds the rows still pending from earlier batches, classifies them
-    with its new rows against the *starting* table and the transaction
-    outcomes, and applies the committed changes that are newer, in
-    ``(changed_at, change_seq)`` order, than the key's latest applied change;
-    older ones (arrived out of order, and never the final state of their key)
-    are recorded as superseded. Closed versions, quarantined, superseded and
-    pending rows are written per batch. Returns the final current table.
+    Each micro-batch is joined by the rows whose transactions were undecided so
+    far, classified against the *starting* table and the transaction outcomes,
+    and stored once under ``out`` with the reason why a row is not applied.
+    Transactions decided since the last batch are applied at the end of a run,
+    so a restart without new feed files takes them in too.
+
+    The current table is kept in hash buckets of the key: per key the last
+    change in ``(changed_at, change_seq)`` order and whether it left the key
+    live. A batch rewrites only the buckets that it touches; its marker maps
+    every bucket to the folder with its latest state. A change that arrives
+    again or out of order is not the key's last and leaves that state as it is.
+
+    Returns the table after the run. Its history is derived from all applied
+    changes, each counted once, so changes that came out of order stand where
+    they belong.
     """
     log = BatchLog(out)
     key = "employee_id"
     cols = base.current.columns
     n = buckets or int(spark.conf.get("spark.tidemark.streamBuckets", "64"))
-    base_state = base.current.select(
-        *cols,
-        F.lit(None).cast("long").alias("_seq"),
-        F.col("valid_from").alias("_lt"),
-        F.lit(None).cast("long").alias("_ls"),
-        F.lit(True).alias("_live"),
-    )
+    base_state = feeds.starting_states(base.current)
+    last = log.latest(spark)
 
-    def bucket_state(bucket_paths: dict[int, str], wanted: list[int]) -> DataFrame:
-        stored = [f"{bucket_paths[b]}/state/bucket={b}" for b in wanted if b in bucket_paths]
-        fresh = [b for b in wanted if b not in bucket_paths]
-        parts = []
-        if stored:
-            parts.append(spark.read.schema(BUCKET_STATE).parquet(*stored))
-        if fresh:
-            parts.append(base_state.where(_bucket_of(key, n).isin(fresh)))
-        if not parts:
-            return base_state.limit(0)
-        state = parts[0]
-        for p in parts[1:]:
-            state = state.unionByName(p)
-        return state
+    def bucket_paths() -> dict[int, str]:
+        return {int(b): p for b, p in last["meta"]["buckets"].items()} if last else {}
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(spark, batch_id):
-            return
-        bucket_paths = {int(b): p for b, p in log.latest_meta(spark).get("buckets", {}).items()}
-        pending = log.read_latest(spark, "pending", FEED)
-        incoming = batch.unionByName(pending) if pending is not None else batch
-        cls = feeds.classify(incoming, base.current, commits)
-        reason = F.col("reason")
-        ready = cls.where(reason.isNull()).drop("reason")
+    def bucket_state(wanted: list[int]) -> DataFrame:
+        paths = bucket_paths()
+        state = base_state.where(_bucket_of(key, n).isin([b for b in wanted if b not in paths]))
+        stored = [f"{paths[b]}/state/bucket={b}" for b in wanted if b in paths]
+        return state.unionByName(spark.read.schema(BUCKET_STATE).parquet(*stored)) if stored else state
+
+    def undecided() -> DataFrame:
+        rows = spark.read.schema(CLASSIFIED).parquet(f"{last['path']}/classified")
+        return rows.where(F.col("reason") == feeds.PENDING).drop("reason")
+
+    def advance(rows: DataFrame, batch_id: int, step: int = 0) -> None:
+        nonlocal last
+        attempt = log.new_attempt(batch_id)
+        classified = store.materialize(feeds.classify(rows, base.current, commits), f"{attempt}/classified")
+        ready = classified.where(F.col("reason").isNull())
         # At most ``n`` bucket numbers reach the driver.
         touched = sorted(r[0] for r in ready.select(_bucket_of(key, n)).distinct().collect())
-        state = bucket_state(bucket_paths, touched)
-        starts = state.select(key, "_lt", "_ls")
-        marked = ready.join(starts, key, "left")
-        newer = (
-            F.col("_lt").isNull()
-            | (F.col("changed_at") > F.col("_lt"))
-            | ((F.col("changed_at") == F.col("_lt")) & F.coalesce(F.col("change_seq") > F.col("_ls"), F.lit(True)))
-        )
-        in_order = marked.where(newer).drop("_lt", "_ls").withColumn("_seq", F.col("change_seq"))
-        superseded = marked.where(~newer).drop("_lt", "_ls")
-        current = state.where(F.col("_live")).select(*cols, "_seq")
-        t_now = Versioned(current, current.limit(0), base.spec)
-        result = writes.apply_changes(t_now, in_order, "changed_at", "change_seq", "op")
-        batch_last = in_order.groupBy(key).agg(
-            F.max_by(F.struct(F.col("changed_at").alias("_lt"), F.col("change_seq").alias("_ls")),
-                     F.struct("changed_at", "change_seq")).alias("l")
-        ).select(key, "l._lt", "l._ls")
-        last = starts.join(batch_last, key, "left_anti").unionByName(batch_last)
-        new_state = last.join(result.table.current, key, "left").select(
-            *cols, "_seq", "_lt", "_ls", F.col("valid_from").isNotNull().alias("_live")
-        )
-        attempt = log.new_attempt(batch_id)
         if touched:
-            store.write(new_state.withColumn("bucket", _bucket_of(key, n)), f"{attempt}/state", ["bucket"])
-        updated = {**bucket_paths, **{b: attempt for b in touched}}
-        log.commit(
-            spark,
-            batch_id,
-            {
-                "history": result.closed.drop("_seq"),
-                "quarantine": cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)),
-                "superseded": superseded,
-                "pending": cls.where(reason == feeds.PENDING).drop("reason"),
-            },
-            attempt=attempt,
-            meta={"buckets": {str(b): p for b, p in updated.items()}},
-        )
+            state = feeds.newest_states(bucket_state(touched).unionByName(feeds.states_after(ready, cols)))
+            store.write(state.withColumn("bucket", _bucket_of(key, n)), f"{attempt}/state", ["bucket"])
+        paths = bucket_paths() | {b: attempt for b in touched}
+        last = log.commit(spark, batch_id, {}, attempt, {"buckets": {str(b): p for b, p in paths.items()}}, step)
 
-    # Redelivered copies are dropped by the stream's own deduplication state,
-    # checkpointed with each batch, so a batch only sees changes not seen before.
-    stream = _source(spark, source, FEED, max_files).dropDuplicates(["change_seq"])
-    _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoint")
-    bucket_paths = {int(b): p for b, p in log.latest_meta(spark).get("buckets", {}).items()}
-    stored = bucket_state(bucket_paths, sorted(bucket_paths)).where(F.col("_live")).select(*cols)
-    untouched = base.current.where(~_bucket_of(key, n).isin(sorted(bucket_paths)))
-    return stored.unionByName(untouched)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not log.is_committed(spark, batch_id):
+            advance(batch.unionByName(undecided()) if last else batch, batch_id)
+
+    _run(_source(spark, source, FEED, max_files).writeStream.foreachBatch(process), f"{out}/_checkpoint")
+    if last and not undecided().join(commits, "txn_id", "left_semi").isEmpty():
+        advance(undecided(), last["batch"], last["step"] + 1)
+
+    current = bucket_state(list(range(n))).where("_live").select(*cols)
+    applied = feeds.dedupe(log.read_all(spark, "classified", CLASSIFIED).where(F.col("reason").isNull()))
+    closed = writes.apply_changes(base, applied, "changed_at", "change_seq", "op").closed
+    return base.with_tables(current=current, history=base.history_rows().unionByName(closed))
 
 
 def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +135,7 @@ def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
         employees(spark, root),
         read(spark, root, "change_commits"),
         job_dir(spark, "apply_change_feed_stream"),
-    )
+    ).current
 
 
 # ------------------------------------------------------------ change volume
