@@ -78,6 +78,8 @@ class Versioned:
     clean: bool = False
     # Folders holding the stored history, when the pair was loaded from storage.
     history_paths: tuple[str, ...] = ()
+    # False keeps all history: a restored table must not expire what it just got back.
+    retention: bool = True
 
     def with_tables(self, current: DataFrame | None = None, history: DataFrame | None = None) -> Versioned:
         return replace(

@@ -7,6 +7,8 @@ None of these creates versions. Operators that rewrite history return a new
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,41 @@ def archive_split(history: DataFrame, cutoff: Column, valid_to: str = "valid_to"
     return history.where(old), history.where(~old)
 
 
+def reattach(t: Versioned, archive: DataFrame, since: Column) -> tuple[Versioned, DataFrame, DataFrame]:
+    """Let the live history reach back to ``since`` again.
+
+    Archived rows that ended then or later return to it, and so do closed rows
+    left in the current table. Returns the table, the attached rows with their
+    ``source`` (``archive`` or ``current``), and what stays archived."""
+    rest, back = archive_split(archive, since, t.spec.valid_to)
+    is_open = F.col(t.spec.valid_to) == end_col()
+    columns = t.current.columns
+    attached = back.select(F.lit("archive").alias("source"), *columns).unionByName(
+        t.current.where(~is_open).select(F.lit("current").alias("source"), *columns)
+    )
+    history = t.history_rows().unionByName(attached.drop("source"))
+    return t.with_tables(current=t.current.where(is_open), history=history), attached, rest
+
+
+def rewind(t: Versioned, at: Column) -> Versioned:
+    """The table as it stood at ``at``, history included, as if nothing had been
+    written since. Its retention is switched off.
+
+    Versions that began later go, those that ended by then are history, and
+    those live then are open again. If faulty data gives a key several of these,
+    the last by period and values is current; the others end at ``at``."""
+    spec = t.spec
+    keys, columns = list(spec.keys), t.current.columns
+    vf, vt = F.col(spec.valid_from), F.col(spec.valid_to)
+    known = t.current.unionByName(t.history_rows()).where(vf <= at).dropDuplicates()
+    live = known.where(vt > at).withColumn("_row", F.struct(*spec.period, *spec.payload(t.current)))
+    last = live.groupBy(*keys).agg(F.max("_row").alias("_last"))
+    current = last.select(*keys, "_last.*").withColumn(spec.valid_to, end_col()).select(*columns)
+    passed = live.join(last, keys).where("_row < _last").withColumn(spec.valid_to, at).select(*columns)
+    rewound = t.with_tables(current=current, history=known.where(vt <= at).unionByName(passed))
+    return replace(rewound, retention=False)
+
+
 def retention_cutoff(now: Column, count: Column | int | None, unit: Column | str | None) -> Column:
     """``now`` minus ``count`` units (calendar arithmetic, month ends clamp);
     null when the unit is not a finite one. Works on literals or columns."""
@@ -113,7 +150,10 @@ def expired(valid_to: str, cutoff: Column) -> Column:
 
 
 def apply_retention(t: Versioned, cutoff: Column) -> Versioned:
-    """Expire history ending before ``cutoff``; current rows never expire."""
+    """Expire history ending before ``cutoff``; current rows never expire, nor
+    does the history of a table whose retention is switched off."""
+    if not t.retention:
+        return t
     return t.with_tables(history=t.history.where(~expired(t.spec.valid_to, cutoff)))
 
 

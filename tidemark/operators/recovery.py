@@ -167,6 +167,15 @@ def step_numbers(df: DataFrame, keys: list[str], order: list[str], out: str) ->
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
 
 
+def table_diff(base: DataFrame, now: DataFrame, keys: list[str]) -> DataFrame:
+    """What turns ``base`` into ``now``: op ``row`` with the new values of keys
+    that are new or differ in any column, ``tombstone`` for keys that are gone."""
+    values = [c for c in now.columns if c not in keys]
+    old, new = (t.select(*keys, F.struct(*values).alias(name)) for t, name in ((base, "_old"), (now, "_new")))
+    op = F.when(F.col("_new").isNull(), "tombstone").otherwise("row").alias("op")
+    return old.join(new, keys, "full_outer").where("NOT _old <=> _new").select(op, *keys, "_new.*")
+
+
 def compare_tables(expected: DataFrame, actual: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Prove that a restored table is right: a one-row summary (row counts,
     duplicate keys in ``actual``, order-free checksums and whether all

@@ -568,3 +568,35 @@ SELECT database_name, piece_id, prev_last_seq, first_seq, last_seq,
        CASE WHEN first_seq > prev_last_seq THEN 'gap' ELSE 'overlap' END AS break
 FROM l WHERE prev_last_seq IS NOT NULL AND first_seq <> prev_last_seq
 """
+
+
+def history_from_full_backups(spark: SparkSession, root: str) -> DataFrame:
+    """Each database's history as its full backups show it: the values that a
+    row held from one backup until the first that shows something else."""
+    order = Window.partitionBy("database_name").orderBy("last_seq", "piece_id")
+    fulls = _m(spark, root).where("kind = 'full'").select(
+        "piece_id", "database_name", "last_seq", F.row_number().over(order).alias("no"), F.lead("last_seq").over(order).alias("next_seq")
+    )
+    rows = _rows(spark, root).where("op = 'row' AND row_key IS NOT NULL").join(fulls, "piece_id")
+    shown = rows.groupBy("database_name", "row_key", "no").agg(
+        F.max(F.struct("seq", "payload", "last_seq", "next_seq")).alias("r")
+    ).select("database_name", "row_key", "no", "r.*")
+    # A key has at most one row per full backup, so its window is short.
+    key = Window.partitionBy("database_name", "row_key").orderBy("no")
+    goes_on = (F.lag("no").over(key) == F.col("no") - 1) & F.lag("payload").over(key).eqNullSafe(F.col("payload"))
+    runs = shown.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("starts").over(key))
+    versions = runs.groupBy("database_name", "row_key", "run").agg(
+        F.first("payload").alias("payload"), F.min("last_seq").alias("from_seq"), F.max(F.struct("no", "next_seq"))["next_seq"].alias("to_seq")
+    )
+    return versions.drop("run")
+
+
+HISTORY_FROM_FULL_BACKUPS_SQL = f"""
+WITH p AS (SELECT piece_id, database_name, last_seq, row_number() OVER w AS no, lead(last_seq) OVER w AS next_seq
+           FROM ({M_SQL}) WHERE kind = 'full' WINDOW w AS (PARTITION BY database_name ORDER BY last_seq, piece_id)),
+r AS (SELECT DISTINCT ON (piece_id, row_key) p.*, row_key, payload FROM backup_rows JOIN p USING (piece_id)
+      WHERE op = 'row' AND row_key IS NOT NULL ORDER BY piece_id, row_key, seq DESC),
+s AS (SELECT *, no - row_number() OVER (PARTITION BY database_name, row_key, payload ORDER BY no) AS run FROM r)
+SELECT database_name, row_key, payload, min(last_seq) AS from_seq, last(next_seq ORDER BY no) AS to_seq
+FROM s GROUP BY database_name, row_key, payload, run
+"""

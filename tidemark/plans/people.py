@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import fingerprint
 from tidemark.model import ts_lit
 from tidemark.operators import repair, travel
 from tidemark.operators.maintain import check_consistency
@@ -291,3 +292,27 @@ SELECT person_id,
        CASE WHEN in_a AND in_b THEN array_to_string(diffs, ',') ELSE '' END AS changed_columns
 FROM j
 """
+
+
+def edits_with_editor(spark: SparkSession, root: str) -> DataFrame:
+    """Every edit of a person with the name that its editor had at that time;
+    null if the editor was not on record then."""
+    rows = people(spark, root).stacked()
+    columns = ["person_id", "full_name", "valid_from", "valid_to", "last_edited_by"]
+    # Photos are only needed to tell versions apart: a fingerprint does.
+    edits = rows.select(*columns, fingerprint(rows.columns).alias("_fp")).dropDuplicates().drop("_fp")
+    asked = edits.select(F.col("last_edited_by").alias("person_id"), F.col("valid_from").alias("at")).distinct()
+    named = asked.join(edits.drop("last_edited_by"), "person_id").where("valid_from <= at AND at < valid_to")
+    names = named.groupBy(F.col("person_id").alias("last_edited_by"), F.col("at").alias("valid_from")).agg(
+        F.max(F.struct("valid_from", "valid_to", "full_name"))["full_name"].alias("editor_name")
+    )
+    return edits.join(names, ["last_edited_by", "valid_from"], "left").select(*columns, "editor_name")
+
+
+EDITS_WITH_EDITOR_SQL = """
+WITH v AS (SELECT * FROM people_current UNION SELECT * FROM people_history)
+SELECT person_id, full_name, valid_from, valid_to, last_edited_by,
+  (SELECT max({'f': e.valid_from, 't': e.valid_to, 'name': e.full_name}).name FROM v e
+   WHERE e.person_id = v.last_edited_by AND e.valid_from <= v.valid_from AND v.valid_from < e.valid_to) AS editor_name
+FROM v
+"""

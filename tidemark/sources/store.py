@@ -114,6 +114,7 @@ def save_versioned(
             "current": f"{path}/current",
             "history": sources + [{"path": f"{path}/history", "partitioned": True}],
             "clean": is_clean,
+            "retention": t.retention,
         },
     )
     return load_versioned(spark, path, spec)
@@ -144,4 +145,6 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     for part in parts[1:]:
         history = history.unionByName(part)
     paths = tuple(src["path"] for src in desc["history"])
-    return Versioned(current, history, spec, clean=bool(desc.get("clean")), history_paths=paths)
+    return Versioned(
+        current, history, spec, bool(desc.get("clean")), history_paths=paths, retention=desc.get("retention", True)
+    )
