@@ -94,6 +94,9 @@ def test_near_duplicates_of_odd_tables(spark):
 @pytest.mark.parametrize("window", [3, 8, 35])
 def test_repeated_passages_equal_brute_force(spark, window):
     rows = made_up_texts(window, 120)
+    # Lines of 1 to 11 words written over and over, some of them in two texts.
+    circles = [" ".join(([f"w{period}-{k}" for k in range(period)] * 90)[: 60 + 7 * period]) for period in (1, 2, 5, 7, 11, 5)]
+    rows += [(1000 + k, f"begins {k} {text} ends", "other", 1000 + k) for k, text in enumerate(circles)]
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t, *_ in rows}
     seen = Counter(tuple(w[k : k + window]) for w in words.values() for k in range(len(w) - window + 1))
     got = {r.doc_id: r for r in without_repeats(spark.createDataFrame(rows, SCHEMA), window).collect()}

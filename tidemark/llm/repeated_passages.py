@@ -38,6 +38,7 @@ STRETCH = StructType(
     [
         StructField("start", IntegerType()),
         StructField("n", IntegerType()),
+        StructField("times", IntegerType()),
         StructField("anchor", LongType()),
         StructField("content", LongType()),
     ]
@@ -83,16 +84,19 @@ def _starts(anchors: np.ndarray, codes: np.ndarray, window: int) -> np.ndarray:
         owner = np.repeat(np.arange(len(starts)), sizes)
         order = np.lexsort((codes, owner))
         twice = (owner[order][1:] == owner[order][:-1]) & (codes[order][1:] == codes[order][:-1])
-        step[owner[order][1:][twice]] = 1
+        # The shortest way from a window to its next copy: one period of a text that goes in circles.
+        np.minimum.at(step, owner[order][1:][twice], np.diff(order)[twice])
     if (sizes <= step).all():
         return starts
     return np.concatenate([np.arange(a, a + n, k) for a, n, k in zip(starts, sizes, step)])
 
 
 def _stretches(texts: list[str | None], window: int) -> pa.Array:
-    """Per text its stretches of windows with one anchor."""
+    """Per text its stretches of windows with one anchor. Equal neighbours, as in
+    a line written many times, are one row: ``n`` windows that hold the same
+    stretch ``times`` times."""
     lengths: list[int] = []
-    columns: dict[str, list[np.ndarray]] = {f: [np.empty(0, t)] for f, t in zip(STRETCH.names, ("i4", "i4", "i8", "i8"))}
+    columns: dict[str, list[np.ndarray]] = {f: [np.empty(0, t)] for f, t in zip(STRETCH.names, ("i4", "i4", "i4", "i8", "i8"))}
     for text in texts:
         tokens = words(text)
         if len(tokens) < window:
@@ -105,9 +109,12 @@ def _stretches(texts: list[str | None], window: int) -> pa.Array:
         sizes = np.diff(np.append(starts, len(anchors)))
         last = codes[starts + sizes - 1]
         content = mix(codes[starts] * np.uint64(_STEP) + last + sizes.astype(np.uint64))
-        lengths.append(len(starts))
-        for field, values in zip(STRETCH.names, (starts, sizes, anchors[starts], content)):
-            columns[field].append(values.astype(np.int32) if field in ("start", "n") else values.view(np.int64))
+        first = np.flatnonzero(np.append(True, content[1:] != content[:-1]))
+        times = np.diff(np.append(first, len(starts)))
+        lengths.append(len(first))
+        values = (starts[first], sizes[first] * times, times, anchors[starts[first]], content[first])
+        for field, column in zip(STRETCH.names, values):
+            columns[field].append(column.view(np.int64) if field in ("anchor", "content") else column.astype(np.int32))
     return _list_of(lengths, columns)
 
 
@@ -161,12 +168,14 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id: str = "doc_id", t
     found = annotate(texts, ["text"], "s", ArrayType(STRETCH), lambda t: _stretches(t, window))
     stretches = stored(found.select(*key, F.explode("s").alias("s")).select(*key, "s.*"), "repeated_passages")
 
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("places"), F.expr("min(content) < max(content)").alias("mixed"))
+    anchors = stretches.groupBy("anchor").agg(F.sum("times").alias("places"), F.expr("min(content) < max(content)").alias("mixed"))
     # Stored apart, so that adaptive execution can split the rows of one frequent anchor.
     anchors = stored(anchors.where("places > 1").drop("places"), "repeated_passages")
     shared = stored(stretches.join(anchors, "anchor"), "repeated_passages")
     different = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct(*key, "start", "n")).alias("example")
+        F.sum("times").alias("copies"),
+        F.first("mixed").alias("mixed"),
+        F.min(F.struct(*key, "start", F.expr("n DIV times").cast("int").alias("n"))).alias("example"),
     )
     different = stored(different, "repeated_passages")
     whole = shared.join(different.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
