@@ -74,3 +74,17 @@ def test_language_model_without_training_texts(spark):
     counts = word_counts(docs.limit(0))
     got = scored(docs, fit(docs.limit(0), counts), counts).collect()
     assert len(got) == 2 and all(r.n_known == 0 and r.score <= 0 for r in got)
+
+
+def test_word_order_counts_from_the_first_word(spark):
+    rnd = random.Random(3)
+    # A made-up language in which every word is followed by the next of a ring.
+    ring = [f"w{i}" for i in range(30)]
+    runs = [[ring[(start + k) % 30] for k in range(rnd.randrange(4, 40))] for start in range(30) for _ in range(40)]
+    training = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(runs)], "doc_id long, text string")
+    short = [ring[i : i + 6] for i in range(20)]
+    pairs = [(i, " ".join(r)) for i, r in enumerate(short)] + [(100 + i, " ".join(r[::-1])) for i, r in enumerate(short)]
+    counts = word_counts(training)
+    got = {r.doc_id: r for r in scored(spark.createDataFrame(pairs, "doc_id long, text string"), fit(training, counts), counts).collect()}
+    assert all(got[i].score > got[100 + i].score for i in range(20))
+    assert all(math.isclose(got[i].base_score, got[100 + i].base_score) for i in range(20))

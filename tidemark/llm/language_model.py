@@ -1,18 +1,22 @@
 """Score texts with a log-bilinear language model.
 
-The model predicts the words of a block from the words before it. The context
-is a weighted sum of their vectors; its product with a vector of each output,
-plus a bias, gives the outputs' probabilities. Outputs are the ``TOP`` most
-frequent words and ``GROUPS`` groups of all other words, by their last letters;
-within a group a word's share is that of its smoothed count. So every word has a
-probability, and they add up to one.
-
-Vectors are trained with noise-contrastive estimation: the model learns to tell
-the words of a text from words drawn by frequency. Each partition trains on its
-own documents from common weights, and the results are averaged, in ``ROUNDS``
-rounds that each take another share of the documents. Counts cover all training
-texts: frequent words go to every worker in a table of bounded size, the rest
-are looked up by a join.
+The model predicts every word from the ``REACH`` words before it. The context is
+the sum of their vectors, each weighted by a vector of its position; its product
+with a vector of each output, plus a bias, gives the outputs' probabilities.
+
+A word is predicted in two steps, so that the cost stays bounded as the
+vocabulary grows. The first step chooses one of the ``TOP`` most frequent words
+or a class of other words, the second a word of that class. Classes are ranges of
+all words in order of their endings. Up to ``VECTORS`` frequent words have
+vectors; all others of a class share one, and their shares in it are those of
+their smoothed counts. So every word has a probability, and they add up to one.
+
+The first step is trained with noise-contrastive estimation: the model learns to
+tell the outputs of a text from outputs drawn by frequency. Classes are small
+enough for exact gradients. Each partition trains on its own documents from
+common weights, and the changes are averaged, in ``ROUNDS`` rounds that each take
+another share of the documents. Counts cover all training texts: frequent words
+go to every worker in a table of bounded size, the rest are looked up by a join.
 """
 
 from __future__ import annotations
@@ -31,18 +35,22 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from tidemark.llm.common import hashes, sliced, stored, table, words
 
-TOP = 1024
-GROUPS = 128
-OUTPUTS = TOP + GROUPS
+TOP = 128
+#: Words with vectors of their own; every worker holds these and their gradients' sums.
+VECTORS = 1024
 WIDTH = 24
+#: How many words before a word tell its context.
+REACH = 4
 #: Words whose counts every worker holds.
 HELD = 200_000
-#: Where blocks end in a text; later ones all have the last length.
-ENDS = np.array([8, 24, 64])
-NOISE = 192
+NOISE = 64
 ROUNDS = 2
-BATCH = 256
+#: Words per training step, and words for which one more partition trains.
+BATCH = 16_384
+SHARE = 2_000_000
 RATE = 0.1
+#: Weights that are averaged together.
+CHUNK = 4096
 END = b"\n"
 
 REST = StructType([StructField("word", LongType()), StructField("n", IntegerType())])
@@ -53,19 +61,24 @@ def tokens(text: str | None) -> list[bytes]:
     return [*words(text, lower=True), END]
 
 
-def _groups(some: list[bytes]) -> np.ndarray:
-    return np.fromiter(((w[-1] + 7 * w[-2] if len(w) > 1 else w[0]) % GROUPS for w in some), np.int64, len(some))
+def _endings(some: list[bytes]) -> np.ndarray:
+    return np.fromiter((256 * w[-1] + w[-2] if len(w) > 1 else 256 * w[0] for w in some), np.int64, len(some))
+
+
+def _order(ending: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Where words stand among all words in order of their endings."""
+    return (ending << 47) | (word.view(np.uint64) >> np.uint64(17)).view(np.int64)
 
 
 def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs: ``word`` (its hash), ``place`` (its group), ``n``."""
+    """How often each word occurs: ``word`` (its hash), ``place`` (its ending), ``n``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 2000):
             some = [w for t in batch.column(0).to_pylist() for w in tokens(t)]
             word, first, n = np.unique(hashes(some), return_index=True, return_counts=True)
-            group = _groups([some[i] for i in first])
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(group), pa.array(n)], names=["word", "place", "n"])
+            ending = _endings([some[i] for i in first])
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)], names=["word", "place", "n"])
 
     counted = texts.select(text).mapInArrow(count, "word bigint, place bigint, n bigint")
     return counted.groupBy("word").agg(F.min("place").alias("place"), F.sum("n").alias("n"))
@@ -74,136 +87,185 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 @dataclass(frozen=True)
 class Model:
     """``held`` are sorted hashes of frequent words, with their ``counts`` and
-    ``output``. ``share`` is how frequent each output is, ``spread`` the log of
-    what a word's count is divided by within it."""
+    ``output``. Outputs are the most frequent words, then class by class its words
+    with vectors and one for all its others; ``ends`` is where each class ends,
+    ``bounds`` the order from which on the next one starts. ``share`` is how
+    frequent each choice of the first step is, ``spread`` the log of what a word's
+    count is divided by within its output.
+
+    Weights are vectors of words as context (``inputs``), of the choices of both
+    steps with their biases (``heads``, ``members``), and of positions (``reach``)."""
 
     held: np.ndarray
     counts: np.ndarray
     output: np.ndarray
+    bounds: np.ndarray
+    ends: np.ndarray
     share: np.ndarray
     spread: np.ndarray
     inputs: np.ndarray
-    outputs: np.ndarray
+    heads: np.ndarray
+    members: np.ndarray
+    reach: np.ndarray
+
+    @property
+    def weights(self) -> dict[str, np.ndarray]:
+        return {name: getattr(self, name) for name in ("inputs", "heads", "members", "reach")}
+
+    @property
+    def top(self) -> int:
+        return len(self.heads) - len(self.ends)
 
     def places(self, some: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Of each word its place in ``held`` or -1, and its output. ``known``
         remembers the places of held words that were met before."""
         at = np.fromiter(map(known.get, some, repeat(-1)), np.int64, len(some))
-        if len(self.held) and len(known) < len(self.held):
-            new = np.flatnonzero(at < 0)
-            h = hashes([some[i] for i in new]).view(np.int64)
+        new = np.flatnonzero(at < 0)
+        fresh = [some[i] for i in new]
+        h = hashes(fresh).view(np.int64)
+        here = np.zeros(len(new), bool)
+        if len(self.held):
             found = np.minimum(np.searchsorted(self.held, h), len(self.held) - 1)
             here = self.held[found] == h
             at[new[here]] = found[here]
-            known.update(zip([some[i] for i in new[here]], found[here].tolist()))
-        other = np.flatnonzero(at < 0)
+            known.update(zip([fresh[i] for i in np.flatnonzero(here)], found[here].tolist()))
         out = self.output[at] if len(self.held) else np.empty_like(at)
-        out[other] = TOP + _groups([some[i] for i in other])
+        other = np.flatnonzero(~here)
+        order = _order(_endings([fresh[i] for i in other]), h[other])
+        out[new[other]] = self.ends[np.searchsorted(self.bounds, order, side="right")] - 1
         return at, out
 
-    def train(self, documents: list[np.ndarray], random: np.random.Generator, sums: list[np.ndarray]) -> None:
+    def _contexts(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All outputs in a row, each document after ``REACH`` ends; their vectors;
+        which ones are a document's own; and the context of each of those, with a
+        one for the bias."""
+        before = np.repeat(self.places([END], {})[1], REACH)
+        row = np.concatenate([part for d in documents for part in (before, d)])
+        sizes = np.array([len(d) + REACH for d in documents])
+        own = np.ones(len(row), bool)
+        own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(REACH)).ravel()] = False
+        near = self.inputs[row]
+        context = np.zeros((len(row), WIDTH + 1), np.float32)
+        for back, weights in enumerate(self.reach, 1):
+            context[back:, :-1] += weights * near[:-back]
+        context[:, -1] = 1
+        return row, near, own, context[own]
+
+    def _classes(self, ids: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, int, int]]]:
+        """The first step's choice for each output, and for each class that occurs
+        the places of its outputs in ``ids`` and the range of its members."""
+        kind = np.where(ids < self.top, ids, self.top + np.searchsorted(self.ends, ids, side="right"))
+        order = np.argsort(kind.astype(np.int16 if len(self.heads) < 2**15 else np.int64), kind="stable")
+        cuts = np.searchsorted(kind[order], np.arange(self.top, len(self.heads) + 1))
+        starts = np.append(self.top, self.ends[:-1]) - self.top
+        present = np.flatnonzero(np.diff(cuts))
+        return kind, ((order[cuts[c] : cuts[c + 1]], starts[c], self.ends[c] - self.top) for c in present)
+
+    def train(self, documents: list[np.ndarray], random: np.random.Generator, sums: dict[str, np.ndarray]) -> None:
         """One step on the outputs of some documents; changes the weights in place."""
-        ids, block, first, n = _blocks(documents)
-        size = len(n)
-        context, recent, whole = self._contexts(ids, block, first, n)
-        noise = random.choice(OUTPUTS, NOISE, p=self.share)
-        offset = np.log(NOISE * self.share + 1e-30)
-        right = 1 - _logistic((context[block] * self.outputs[ids, :-1]).sum(axis=1) + self.outputs[ids, -1] - offset[ids])
-        wrong = _logistic(context @ self.outputs[noise, :-1].T + self.outputs[noise, -1] - offset[noise]) * n[:, None]
-        cells = np.concatenate([block * OUTPUTS + ids, (np.arange(size)[:, None] * OUTPUTS + noise).ravel()])
-        errors = np.bincount(cells, np.concatenate([right, -wrong.ravel()]), size * OUTPUTS).reshape(size, OUTPUTS).astype(np.float32)
-        errors /= len(ids)
-        change_out = np.hstack([errors.T @ context, errors.sum(axis=0)[:, None]])
-        slope = errors @ self.outputs[:, :-1]
-        # What each block's words added to the contexts of later blocks of their document.
-        later = np.zeros_like(slope)
-        has = np.flatnonzero(~first)
-        later[has - 1] += slope[has] * recent[has, None]
-        back = np.cumsum((slope * whole[:, None])[::-1], axis=0)[::-1]
-        last = np.append(np.flatnonzero(first)[1:], size)[np.cumsum(first) - 1]
-        back = np.vstack([back, np.zeros((1, WIDTH))])
-        later += back[np.arange(size) + 1] - back[last]
-        seen = np.bincount(block * OUTPUTS + ids, minlength=size * OUTPUTS).reshape(size, OUTPUTS).astype(np.float32)
-        for weights, change, total in ((self.outputs, change_out, sums[0]), (self.inputs, seen.T @ later.astype(np.float32), sums[1])):
-            total += change**2
-            weights += RATE * change / (np.sqrt(total) + 1e-6)
-
-    def _contexts(self, ids, block, first, n):
-        """A vector per block from the words before it, and the weights of the
-        block just before and of all earlier ones."""
-        starts = np.concatenate(([0], np.cumsum(n)[:-1])).astype(np.int64)
-        total = np.add.reduceat(self.inputs[ids], starts, axis=0)
-        before, counted = np.cumsum(total, axis=0, dtype=np.float64) - total, np.cumsum(n) - n
-        head = np.flatnonzero(first)[np.cumsum(first) - 1]
-        earlier, seen = before - before[head], counted - counted[head]
-        recent = np.where(first, 0, 0.5 / np.maximum(1, np.append(1, n[:-1])))
-        whole = np.where(first, 0, 0.5 / np.maximum(1, seen))
-        context = np.vstack([total[:1], total[:-1]]) * recent[:, None] + earlier * whole[:, None]
-        return (context * 4).astype(np.float32), recent * 4, whole * 4
+        row, near, own, context = self._contexts(documents)
+        ids = row[own]
+        kind, classes = self._classes(ids)
+        noise = random.choice(len(self.share), NOISE, p=self.share)
+        offset = np.log(NOISE * self.share).astype(np.float32)
+        chosen = self.heads[kind]
+        right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[kind])
+        wrong = _logistic(context @ self.heads[noise].T - offset[noise])
+        slope = right[:, None] * chosen - wrong @ self.heads[noise]
+        changes = [("heads", *_summed(np.append(kind, noise), np.vstack([right[:, None] * context, -wrong.T @ context])))]
+        for at, start, end in classes:
+            members, here = self.members[start:end], context[at]
+            errors = -_softmax(here @ members.T)[0]
+            errors[np.arange(len(at)), ids[at] - self.top - start] += 1
+            slope[at] += errors @ members
+            changes.append(("members", slice(start, end), errors.T @ here))
+        # What each word added to the contexts of the words after it.
+        after = np.zeros_like(near)
+        after[own] = slope[:, :-1]
+        back = np.zeros_like(near)
+        for i, weights in enumerate(self.reach, 1):
+            back[:-i] += weights * after[i:]
+        changes.append(("reach", slice(None), np.array([np.einsum("ij,ij->j", after[i:], near[:-i]) for i in range(1, REACH + 1)])))
+        changes.append(("inputs", *_summed(row, back)))
+        for name, rows, change in changes:
+            sums[name][rows] += change**2
+            self.weights[name][rows] += RATE * change / np.sqrt(sums[name][rows])
 
     def log10(self, documents: list[np.ndarray]) -> np.ndarray:
         """The log probability of each document's outputs."""
-        ids, block, first, n = _blocks(documents)
-        context, _, _ = self._contexts(ids, block, first, n)
-        norms = np.empty(len(n))
-        for at in range(0, len(n), 1024):
-            scores = context[at : at + 1024] @ self.outputs[:, :-1].T + self.outputs[:, -1]
-            peak = scores.max(axis=1, keepdims=True)
-            norms[at : at + 1024] = np.log(np.exp(scores - peak).sum(axis=1)) + peak[:, 0]
-        own = np.einsum("ij,ij->i", context[block], self.outputs[ids, :-1]) + self.outputs[ids, -1] - norms[block]
+        row, _, own, context = self._contexts(documents)
+        ids = row[own]
+        kind, classes = self._classes(ids)
+        logs = np.einsum("ij,ij->i", context, self.heads[kind])
+        for at in range(0, len(ids), 256):
+            logs[at : at + 256] -= _softmax(context[at : at + 256] @ self.heads.T)[1]
+        for at, start, end in classes:
+            scores = context[at] @ self.members[start:end].T
+            logs[at] += scores[np.arange(len(at)), ids[at] - self.top - start] - _softmax(scores)[1]
         sizes = np.array([len(d) for d in documents])
-        return np.add.reduceat(own.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
+        return np.add.reduceat(logs.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _blocks(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All outputs in a row, the block of each, whether a block is its document's first, and block sizes."""
-    sizes, first = [], []
-    for d in documents:
-        ends = ENDS[ENDS < len(d)]
-        cuts = np.concatenate(([0], ends, np.arange(ENDS[-1] + ENDS[-1], len(d), ENDS[-1]), [len(d)]))
-        sizes.append(np.diff(cuts))
-        first.append(np.arange(len(cuts) - 1) == 0)
-    n = np.concatenate(sizes)
-    return np.concatenate(documents), np.repeat(np.arange(len(n)), n), np.concatenate(first), n
+def _softmax(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities in each row, and the log of what they were divided by."""
+    peak = scores.max(axis=1, keepdims=True)
+    made = scores - peak
+    np.exp(made, out=made)
+    total = made.sum(axis=1, keepdims=True)
+    made /= total
+    return made, (np.log(total) + peak)[:, 0]
+
 
+def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` and the sum of the rows of each."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[first], np.add.reduceat(rows[order], first, axis=0)
 
-def _trained(texts: DataFrame, model: Model, text: str) -> Model:
-    """The model after every partition has trained on its texts, averaged by their number of words."""
+
+def _trained(texts: DataFrame, model: Model, text: str, learners: int) -> Model:
+    """The model after up to ``learners`` partitions have trained on the texts,
+    with their changes averaged by their number of words."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(shared.value, inputs=shared.value.inputs.copy(), outputs=shared.value.outputs.copy())
+        own = replace(shared.value, **{name: w.copy() for name, w in shared.value.weights.items()})
         random, known = np.random.default_rng(TaskContext.get().partitionId()), {}
         seen, waiting, ready = 0, [], 0
-        sums = [np.full_like(own.outputs, 1e-6), np.full_like(own.inputs, 1e-6)]
+        sums = {name: np.ones_like(w) for name, w in own.weights.items()}
         for batch in batches:
             for value in batch.column(0):
                 waiting.append(own.places(tokens(value.as_py()), known)[1])
                 ready += len(waiting[-1])
-                if ready >= BATCH * ENDS[-1]:
+                if ready >= BATCH:
                     own.train(waiting, random, sums)
                     seen, waiting, ready = seen + ready, [], 0
         if waiting:
             own.train(waiting, random, sums)
         if seen + ready:
-            rows = np.hstack([own.inputs, own.outputs]).astype(np.float32)
+            change = np.concatenate([(w - shared.value.weights[name]).ravel() for name, w in own.weights.items()]).astype(np.float16)
+            chunks = [change[at : at + CHUNK].tobytes() for at in range(0, len(change), CHUNK)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows))), pa.array(list(rows), pa.list_(pa.float32())), pa.array([float(seen + ready)] * len(rows))],
-                names=["row", "weights", "size"],
+                [pa.array(range(len(chunks))), pa.array(chunks), pa.array([float(seen + ready)] * len(chunks))], names=["chunk", "change", "size"]
             )
 
-    made = texts.select(text).mapInArrow(train, "row bigint, weights array<float>, size double")
-    each = made.select("row", "size", F.posexplode("weights").alias("at", "weight"))
-    mean = each.groupBy("row", "at").agg((F.sum(F.expr("size * weight")) / F.sum("size")).alias("weight")).toPandas()
-    if mean.empty:
+    def mean(made: pa.Table) -> pa.Table:
+        sizes = made["size"].to_numpy()
+        total = sum(size * np.frombuffer(c.as_py(), np.float16).astype(np.float64) for size, c in zip(sizes, made["change"]))
+        return pa.table({"chunk": made["chunk"][:1], "change": [(total / sizes.sum()).astype(np.float32).tobytes()]})
+
+    made = texts.select(text).coalesce(learners).mapInArrow(train, "chunk bigint, change binary, size double")
+    rows = made.groupBy("chunk").applyInArrow(mean, "chunk bigint, change binary").collect()
+    if not rows:
         return model
-    rows = np.zeros((OUTPUTS, 2 * WIDTH + 1), dtype=np.float32)
-    rows[mean["row"], mean["at"]] = mean["weight"]
-    return replace(model, inputs=rows[:, :WIDTH].copy(), outputs=rows[:, WIDTH:].copy())
+    change = np.frombuffer(b"".join(r.change for r in sorted(rows)), np.float32)
+    parts = np.split(change, np.cumsum([w.size for w in model.weights.values()])[:-1])
+    return replace(model, **{name: w + part.reshape(w.shape) for (name, w), part in zip(model.weights.items(), parts)})
 
 
 def _most_frequent(counts: DataFrame) -> pd.DataFrame:
@@ -221,32 +283,71 @@ def _most_frequent(counts: DataFrame) -> pd.DataFrame:
     return frequent.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
+def _others(counts: DataFrame, vectors: np.ndarray, bounds: np.ndarray) -> pd.DataFrame:
+    """How often words without vectors occur in each class (``n``), and how many there are (``kinds``)."""
+    shared = counts.sparkSession.sparkContext.broadcast((np.sort(vectors), bounds))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, bounds = shared.value
+        for batch in batches:
+            word, place, n = (c.to_numpy() for c in batch.columns)
+            other = ~np.isin(word, vectors)
+            kind = np.searchsorted(bounds, _order(place[other], word[other]), side="right")
+            kinds = np.bincount(kind, minlength=len(bounds) + 1)
+            total = np.bincount(kind, n[other], len(bounds) + 1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(kinds))), pa.array(total), pa.array(kinds)], names=["class", "n", "kinds"])
+
+    found = counts.select("word", "place", "n").mapInArrow(count, "class bigint, n bigint, kinds bigint")
+    return found.groupBy("class").agg(F.sum("n").alias("n"), F.sum("kinds").alias("kinds")).toPandas()
+
+
 def fit(texts: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     """Train a model on ``texts``, whose words have the given ``counts``."""
     held = _most_frequent(counts)
-    rank = np.arange(len(held))
-    top = counts.sparkSession.createDataFrame(held[:TOP][["word"]], "word bigint")
-    other = counts.join(F.broadcast(top), "word", "left_anti").groupBy("place").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
-    share, spread = np.full(OUTPUTS, 1.0), np.zeros(OUTPUTS)
-    share[: min(TOP, len(held))] += held["n"][:TOP]
-    share[TOP + other["place"]] += other["n"]
-    spread[TOP:] = 1
-    spread[TOP + other["place"]] += other["n"] + other["kinds"]
-    share[len(held) : TOP] = 1e-9
+    word, n = held["word"].to_numpy(np.int64), held["n"].to_numpy(np.int64)
+    place = _order(held["place"].to_numpy(np.int64), word)
+    top, vectors = min(TOP, len(held)), min(VECTORS, len(held))
+    # As many classes as a class has words, which makes both steps cheap.
+    members = top + np.argsort(place[top:vectors], kind="stable")
+    classes = int(len(members) ** 0.5) + 1
+    bounds = place[members[np.arange(1, classes) * len(members) // classes]]
+    kind = np.searchsorted(bounds, place, side="right")
+    ends = top + np.cumsum(np.bincount(kind[members], minlength=classes) + 1)
+    output = ends[kind] - 1
+    output[:top] = np.arange(top)
+    output[members] = top + np.arange(len(members)) + kind[members]
+
+    seen, spread = np.ones(ends[-1]), np.ones(ends[-1])
+    seen[output[:vectors]] += n[:vectors]
+    other = _others(counts, word[:vectors], bounds)
+    rest = ends[other["class"].to_numpy(np.int64)] - 1
+    seen[rest] += other["n"]
+    spread[rest] += other["n"] + other["kinds"]
+    inside = np.add.reduceat(seen, np.append(top, ends[:-1]))
+    share = np.append(seen[:top], inside)
     share /= share.sum()
-    order = np.argsort(held["word"].to_numpy(np.int64))
-    random = np.random.default_rng(0)
+    within = seen[top:] / np.repeat(inside, np.diff(ends, prepend=top))
+
+    def outputs(share: np.ndarray) -> np.ndarray:
+        return np.hstack([np.zeros((len(share), WIDTH)), np.log(share)[:, None]]).astype(np.float32)
+
+    order = np.argsort(word)
     model = Model(
-        held=held["word"].to_numpy(np.int64)[order],
-        counts=held["n"].to_numpy(np.int64)[order],
-        output=np.where(rank < TOP, rank, TOP + held["place"])[order].astype(np.int64),
+        held=word[order],
+        counts=n[order],
+        output=output[order],
+        bounds=bounds,
+        ends=ends,
         share=share,
-        spread=np.log10(np.maximum(spread, 1)),
-        inputs=random.normal(0, 0.5, (OUTPUTS, WIDTH)).astype(np.float32),
-        outputs=np.hstack([np.zeros((OUTPUTS, WIDTH)), np.log(share)[:, None]]).astype(np.float32),
+        spread=np.log10(spread),
+        inputs=np.random.default_rng(0).normal(0, 0.5, (len(seen), WIDTH)).astype(np.float32),
+        heads=outputs(share),
+        members=outputs(within),
+        reach=np.repeat(1 / np.arange(1, REACH + 1, dtype=np.float32)[:, None], WIDTH, axis=1),
     )
+    learners = int(n.sum() + other["n"].sum()) // SHARE + 1
     for part in range(ROUNDS):
-        model = _trained(texts.where(F.expr(f"pmod(xxhash64(`{text}`), {ROUNDS}) = {part}")), model, text)
+        model = _trained(texts.where(F.expr(f"pmod(xxhash64(`{text}`), {ROUNDS}) = {part}")), model, text, learners)
     return model
 
 
@@ -266,15 +367,17 @@ def scored(docs: DataFrame, model: Model, counts: DataFrame, id: str = "doc_id",
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, part, row, known = shared.value, TaskContext.get().partitionId(), 0, {}
         logs = np.log10(model.counts + 1.0)
+        shared_out = np.zeros(model.ends[-1], bool)
+        shared_out[model.ends - 1] = True
         for some in sliced(batches):
             outputs, columns, words_, times, lengths = [], [], [], [], [0]
             for value in some.column(1):
                 own = tokens(value.as_py())
                 at, out = model.places(own, known)
-                held, common = at >= 0, out < TOP
+                held, common = at >= 0, ~shared_out[out]
                 other = [own[i] for i in np.flatnonzero(~held)]
                 word, n = np.unique(hashes(other).view(np.int64), return_counts=True)
-                # Outputs of frequent words stand for the word; those of groups are shared out by count.
+                # An output of a word with a vector stands for the word; others are shared out by count.
                 columns.append((part, row, len(own), held.sum(), logs[at[held]].sum(), -logs[at[common]].sum() - model.spread[out[~common]].sum()))
                 outputs.append(out)
                 words_.append(word)
