@@ -88,3 +88,21 @@ def test_word_order_counts_from_the_first_word(spark):
     got = {r.doc_id: r for r in scored(spark.createDataFrame(pairs, "doc_id long, text string"), fit(training, counts), counts).collect()}
     assert all(got[i].score > got[100 + i].score for i in range(20))
     assert all(math.isclose(got[i].base_score, got[100 + i].base_score) for i in range(20))
+
+
+def test_rare_words_tell_the_context(spark):
+    rnd = random.Random(4)
+    # Made up for the test: 1100 common words, and two languages of rarer words with the same endings.
+    common, *tongues = [f"c{i}" for i in range(1100)], *([f"{c}{i}" for i in range(300)] for c in "ab")
+    texts = [" ".join(rnd.choices(common, k=200)) for _ in range(1100)]
+    texts += [" ".join(rnd.choices(tongues[i % 2], k=100)) for i in range(600)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = word_counts(training)
+    model = fit(training, counts)
+    pure = [rnd.choices(tongue, k=100) for tongue in tongues * 10]
+    mixed = [[w for pair in zip(a[k::2], b[k::2]) for w in pair] for a, b in zip(pure[::2], pure[1::2]) for k in (0, 1)]
+    rows = [(i, " ".join(t)) for i, t in enumerate([*pure, *mixed])]
+    got = {r.doc_id: r.score for r in scored(spark.createDataFrame(rows, "doc_id long, text string"), model, counts).collect()}
+    assert sum(got[i] - got[20 + i] for i in range(20)) > 0.1 * 2000
+    every = model.log10([np.array([i]) for i in range(model.ends[-1])])
+    assert math.isclose((10**every).sum(), 1, rel_tol=1e-3)

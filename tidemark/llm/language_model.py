@@ -37,7 +37,7 @@ from tidemark.llm.common import hashes, sliced, stored, table, words
 
 TOP = 128
 #: Words with vectors of their own; every worker holds these and their gradients' sums.
-VECTORS = 1024
+VECTORS = 65_536
 WIDTH = 24
 #: How many words before a word tell its context.
 REACH = 4
@@ -172,24 +172,25 @@ class Model:
         right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[kind])
         wrong = _logistic(context @ self.heads[noise].T - offset[noise])
         slope = right[:, None] * chosen - wrong @ self.heads[noise]
-        changes = [("heads", *_summed(np.append(kind, noise), np.vstack([right[:, None] * context, -wrong.T @ context])))]
+        heads, change = _summed(np.append(kind, noise), np.vstack([right[:, None] * context, -wrong.T @ context]))
         for at, start, end in classes:
             members, here = self.members[start:end], context[at]
-            errors = -_softmax(here @ members.T)[0]
+            errors, total, _ = _exponentials(here @ members.T)
+            errors *= -1 / total[:, None]
             errors[np.arange(len(at)), ids[at] - self.top - start] += 1
             slope[at] += errors @ members
-            changes.append(("members", slice(start, end), errors.T @ here))
+            _step(self.members[start:end], sums["members"][start:end], errors.T @ here)
         # What each word added to the contexts of the words after it.
         after = np.zeros_like(near)
         after[own] = slope[:, :-1]
         back = np.zeros_like(near)
         for i, weights in enumerate(self.reach, 1):
             back[:-i] += weights * after[i:]
-        changes.append(("reach", slice(None), np.array([np.einsum("ij,ij->j", after[i:], near[:-i]) for i in range(1, REACH + 1)])))
-        changes.append(("inputs", *_summed(row, back)))
-        for name, rows, change in changes:
-            sums[name][rows] += change**2
-            self.weights[name][rows] += RATE * change / np.sqrt(sums[name][rows])
+        reach = np.array([np.einsum("ij,ij->j", after[i:], near[:-i]) for i in range(1, REACH + 1)])
+        for name, rows, change in (("heads", heads, change), ("reach", slice(None), reach), ("inputs", *_summed(row, back))):
+            weights, total = self.weights[name][rows], sums[name][rows]
+            _step(weights, total, change)
+            self.weights[name][rows], sums[name][rows] = weights, total
 
     def log10(self, documents: list[np.ndarray]) -> np.ndarray:
         """The log probability of each document's outputs."""
@@ -198,26 +199,42 @@ class Model:
         kind, classes = self._classes(ids)
         logs = np.einsum("ij,ij->i", context, self.heads[kind])
         for at in range(0, len(ids), 256):
-            logs[at : at + 256] -= _softmax(context[at : at + 256] @ self.heads.T)[1]
+            logs[at : at + 256] -= _log_total(context[at : at + 256] @ self.heads.T)
         for at, start, end in classes:
             scores = context[at] @ self.members[start:end].T
-            logs[at] += scores[np.arange(len(at)), ids[at] - self.top - start] - _softmax(scores)[1]
+            logs[at] += scores[np.arange(len(at)), ids[at] - self.top - start]
+            logs[at] -= _log_total(scores)
         sizes = np.array([len(d) for d in documents])
         return np.add.reduceat(logs.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
 
 
+def _step(weights: np.ndarray, total: np.ndarray, change: np.ndarray) -> None:
+    """Add ``change`` to ``weights``, scaled by the ``total`` of its squares so far."""
+    total += change * change
+    change *= RATE
+    change /= np.sqrt(total)
+    weights += change
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _softmax(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities in each row, and the log of what they were divided by."""
-    peak = scores.max(axis=1, keepdims=True)
-    made = scores - peak
-    np.exp(made, out=made)
-    total = made.sum(axis=1, keepdims=True)
-    made /= total
-    return made, (np.log(total) + peak)[:, 0]
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """Exponentials, the sum of each row, and what was taken off its scores so
+    that they stay in range. Overwrites ``scores``."""
+    ones, peak = np.ones(scores.shape[1], scores.dtype), 0.0
+    if max(scores.max(), -scores.min()) > 60:
+        peak = scores.max(axis=1)
+        scores -= peak[:, None]
+    np.exp(scores, out=scores)
+    return scores, scores @ ones, peak
+
+
+def _log_total(scores: np.ndarray) -> np.ndarray:
+    """The log of the sum of each row's exponentials. Overwrites ``scores``."""
+    _, total, peak = _exponentials(scores)
+    return np.log(total) + peak
 
 
 def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
