@@ -27,9 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near copies, and one of equal rows.
+
+    Documents without an id are compared too, under a number made from their text."""
+    own = F.coalesce("doc_id", F.expr("shiftrightunsigned(xxhash64(text), 2) | shiftleft(1L, 62)"))
+    docs = docs.withColumn("_id", own)
+    kept = near_duplicates.near_duplicates(docs, id="_id").where("kept").select("_id").distinct()
+    return docs.join(kept, "_id", "left_semi").dropDuplicates(["_id", "text"]).drop("_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import benchmark_matches, decontaminated
 from tidemark.llm.near_duplicates import near_duplicates
@@ -157,3 +158,12 @@ def test_decontamination_cuts_passages_and_keeps_clean_texts(spark):
     got = {r.doc_id: r.text for r in decontaminated(spark.createDataFrame(rows, SCHEMA), items).collect()}
     assert got.keys() == {1, 3, 4} and got[3] == rows[2][1] and got[4] is None
     assert "metals" not in got[1] and got[1].startswith("Before it.") and "After it, there" in got[1]
+
+
+def test_repeated_rows_and_rows_without_id_keep_one_text(spark):
+    clean = [" ".join(f"{name}{i}" for i in range(80)) for name in "abcd"]
+    rows = [(1, clean[0])] * 3 + [(None, clean[1])] * 2 + [(2, clean[2]), (None, clean[2]), (None, clean[3])]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    done = corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()
+    assert sorted((r.text, r.doc_id) for r in done) == [(clean[0], 1), (clean[1], None), (clean[2], 2), (clean[3], None)]
