@@ -13,7 +13,7 @@ from tidemark.llm.fingerprints import fingerprints, near_fingerprints
 from tidemark.llm.packing import default_tokenizer, pack
 from tidemark.llm.perspectives import perspectives
 from tidemark.llm.shards import sharded
-from tidemark.llm.url_rules import judged, usual_target
+from tidemark.llm.url_rules import aliases, judged, usual_target
 
 DOCS = "doc_id long, text string, part string"
 
@@ -104,6 +104,25 @@ def test_usual_redirects(spark, url, target):
     assert spark.createDataFrame([(url,)], "url string").select(usual_target("url")).first()[0] == target
 
 
+def test_canonical_links_lead_to_the_pages_own_site(spark):
+    link = '<LINK REL="CANONICAL" href="{}">'.format
+    want = {
+        ("http://a.com/x/y?q", "/"): "http://a.com/",
+        ("http://b.com/x/y", "../z/./w?k=1"): "http://b.com/z/w?k=1",
+        ("http://c.com", "w"): "http://c.com/w",
+        ("https://d.com/x", "//www.e.com/p"): "https://www.e.com/p",
+        ("http://f.com/x?q", "?k"): "http://f.com/x?k",
+        ("http://g.com/x", "http://www.h.com/p/"): "http://www.h.com/p/",
+        ("http://i.com/x", "mailto:x"): None,
+        ("nothing", "/"): None,
+    }
+    pages = spark.createDataFrame([(u, link(href)) for u, href in want], "url string, html string")
+    got = {(r.a, r.b) for r in aliases(pages).collect()}
+    assert {(u, b) for (u, _), b in want.items() if b} <= got
+    assert ("http://www.h.com/p/", "https://h.com/p") in got
+    assert not any(a in ("http://i.com/x", "nothing") and b not in (None, "https://i.com/x") for a, b in got)
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A dialogue made up for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "eve", None), (None, 0, "ann", "Alone")]

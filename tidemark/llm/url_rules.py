@@ -48,11 +48,38 @@ def usual_target(url: str) -> Column:
     return F.when(host_of(url) != "", target)
 
 
-def canonical_link(html: str) -> Column:
-    """The address in a page's ``<link rel="canonical">``, or null."""
+def resolved(link: Column, url: str) -> Column:
+    """The full address of a ``link`` on the page at ``url``. Null if it is not a
+    web address, or if it is relative and the page has no host."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    page = F.regexp_extract(url, r"(?s)^[^?#]*", 0)
+    folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+    path = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    full = F.when(F.startswith(path, F.lit("/")), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    steps = F.split(F.regexp_replace(full, r"/(\.\.?)$", "/$1/"), "/")
+    # The first step is what stands before the first slash: nothing, and it stays.
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    rest = F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (host_of(url) == ""), F.lit(None))
+        .when(F.startswith(link, F.lit("//")), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), link))
+        .when(path == "", F.concat(page, rest))
+        .otherwise(F.concat(site, F.array_join(walked, "/"), rest))
+    )
+
+
+def canonical_link(html: str, url: str) -> Column:
+    """The full address in the ``<link rel="canonical">`` of the page at ``url``, or null."""
     tag = F.regexp_extract(html, r"(?is)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     link = F.regexp_extract(tag, r"(?is)\bhref=[\"']?([^\"'\s>]+)", 1)
-    return F.when(F.contains(html, F.lit("canonical")) & (link != ""), link)
+    return F.when(F.contains(F.lower(html), F.lit("canonical")) & (link != ""), resolved(link, url))
 
 
 def rule_for(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,11 +121,17 @@ def judged(pages: DataFrame, rules: DataFrame, edges: DataFrame, url: str = "url
     )
 
 
+def aliases(pages: DataFrame) -> DataFrame:
+    """URLs that lead to each other, as ``a`` and ``b``: each page's with its
+    canonical address, and both with where the usual redirects lead from them."""
+    links = pages.select(F.col("url").alias("a"), canonical_link("html", "url").alias("b")).where("b IS NOT NULL")
+    urls = pages.select("url").union(links.select("b"))
+    return urls.select(F.col("url").alias("a"), usual_target("url").alias("b")).union(links)
+
+
 def url_report(spark: SparkSession, root: str) -> DataFrame:
     """Every page with its host, path, rule and verdict. URLs are aliases if the
     usual redirects or a page's canonical link lead from one to the other."""
     pages = table(spark, root, "pages")
-    redirects = pages.select(F.col("url").alias("a"), usual_target("url").alias("b"))
-    links = pages.select(F.col("url").alias("a"), canonical_link("html").alias("b"))
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
-    return judged(pages.select("page_id", "url"), rules, redirects.union(links)).drop("url")
+    return judged(pages.select("page_id", "url"), rules, aliases(pages)).drop("url")
