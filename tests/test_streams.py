@@ -10,6 +10,7 @@ from conftest import assert_same_rows
 
 from tidemark.plans import change_feed as cf
 from tidemark.plans import people as pp
+from tidemark.sources.store import load_versioned
 from tidemark.sources.tables import employees, read, table_path
 from tidemark.streaming import feed_streams as fs
 
@@ -61,6 +62,9 @@ def test_late_decisions_and_changes_out_of_order_give_the_batch_tables(spark, ro
     columns = batch.current.columns
     difference = result.history.select(columns).exceptAll(batch.history_rows().select(columns))
     assert difference.isEmpty() and result.history.count() == batch.history_rows().count()
+    stored = load_versioned(spark, result.history_paths[0].removesuffix("/history"))
+    assert result.history_paths[0].startswith(out) and stored.history.count() == result.history.count()
+    assert spark.read.parquet(f"{out}/batches/*/closed").where("_n > 0").count() > 0
 
 
 def test_apply_change_feed_stream_single_batch(spark, root, duck):

@@ -9,6 +9,8 @@ equals its batch counterpart however the input was cut into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tidemark.streaming.batch_log import BatchLog
 
 FEED = SCHEMAS["employee_changes"]
 CLASSIFIED = f"{FEED}, reason STRING"
+#: Closed versions that a batch adds (``_n`` above zero) or takes back.
+CLOSED = f"{EMPLOYEE}, _n BIGINT"
 BUCKET_STATE = f"{EMPLOYEE}, _seq BIGINT, _live BOOLEAN"
 
 
@@ -75,9 +79,9 @@ def apply_feed_stream(
     every bucket to the folder with its latest state. A change that arrives
     again or out of order is not the key's last and leaves that state as it is.
 
-    Returns the table after the run. Its history is derived from all applied
-    changes, each counted once, so changes that came out of order stand where
-    they belong.
+    Each batch appends the versions that it closed to ``closed``. Where a change
+    came out of order, it also takes back those that the change split. The table
+    after the run is stored in a new folder under ``out``/tables and returned.
     """
     log = BatchLog(out)
     key = "employee_id"
@@ -99,6 +103,19 @@ def apply_feed_stream(
         rows = spark.read.schema(CLASSIFIED).parquet(f"{last['path']}/classified")
         return rows.where(F.col("reason") == feeds.PENDING).drop("reason")
 
+    def closed_by(changes: DataFrame, n: int) -> DataFrame:
+        closed = writes.apply_changes(base, feeds.dedupe(changes), "changed_at", "change_seq", "op").closed
+        return closed.select(*cols, F.lit(n).cast("long").alias("_n"))
+
+    def newly_closed(ready: DataFrame) -> DataFrame:
+        """What the changes add to the closed versions of their keys, and take from them."""
+        applied = log.read_all(spark, "classified", CLASSIFIED).drop("batch_id").where(F.col("reason").isNull())
+        earlier = applied.join(ready.select(key).distinct(), key, "left_semi").select(*ready.columns)
+        return net(closed_by(earlier.unionByName(ready), 1).unionByName(closed_by(earlier, -1)))
+
+    def net(closed: DataFrame) -> DataFrame:
+        return closed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+
     def advance(rows: DataFrame, batch_id: int, step: int = 0) -> None:
         nonlocal last
         attempt = log.new_attempt(batch_id)
@@ -110,7 +127,7 @@ def apply_feed_stream(
             state = feeds.newest_states(bucket_state(touched).unionByName(feeds.states_after(ready, cols)))
             store.write(state.withColumn("bucket", _bucket_of(key, n)), f"{attempt}/state", ["bucket"])
         paths = bucket_paths() | {b: attempt for b in touched}
-        last = log.commit(spark, batch_id, {}, attempt, {"buckets": {str(b): p for b, p in paths.items()}}, step)
+        last = log.commit(spark, batch_id, {"closed": newly_closed(ready)}, attempt, {"buckets": {str(b): p for b, p in paths.items()}}, step)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not log.is_committed(spark, batch_id):
@@ -121,14 +138,14 @@ def apply_feed_stream(
         advance(undecided(), last["batch"], last["step"] + 1)
 
     current = bucket_state(list(range(n))).where("_live").select(*cols)
-    applied = feeds.dedupe(log.read_all(spark, "classified", CLASSIFIED).where(F.col("reason").isNull()))
-    closed = writes.apply_changes(base, applied, "changed_at", "change_seq", "op").closed
-    return base.with_tables(current=current, history=base.history_rows().unionByName(closed))
+    closed = net(log.read_all(spark, "closed", CLOSED)).withColumn("_n", F.explode(F.expr("sequence(1L, _n)"))).select(*cols)
+    table = base.with_tables(current=current, history=base.history_rows().unionByName(closed))
+    return store.save_versioned(table, f"{out}/tables/{uuid.uuid4().hex}")
 
 
 def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The employee change feed applied as a stream; the final current table
-    equals the batch job's."""
+    """The employee change feed applied as a stream, which stores the table with
+    its history; the final current table equals the batch job's."""
     return apply_feed_stream(
         spark,
         table_glob(root, "employee_changes"),
