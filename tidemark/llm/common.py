@@ -56,6 +56,19 @@ def annotate(
     return df.mapInArrow(run, schema)
 
 
+def packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value, which a row can carry."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """The batch in a value made by ``packed``."""
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
 def words(text: str | None, lower: bool = False) -> list[bytes]:
     """The runs of characters other than ASCII white space, as UTF-8; with A-Z
     in lower case if asked for."""
