@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tidemark.llm.common import annotate, hashes, packed, sliced, stored, table, unpacked
+from tidemark.llm.common import annotate, hashes, packed, sliced, table, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of words, as Arrow holds them, that make a chunk. A longer text is a chunk of its own.
@@ -79,7 +80,8 @@ def _chunk(rows: pa.Table, number: int, deals: int) -> pa.RecordBatch:
     ]
     return pa.record_batch(
         {
-            "chunk": pa.array([number], pa.int64()),
+            # Names the content too, so that a chunk never meets the words of another one.
+            "chunk": pa.array([f"{number}-{crc32(rank[codes])}-{n}"]),
             "texts": pa.array([packed(others.to_batches()[0])], pa.binary()),
             "places": pa.array([packed(pa.record_batch({f"byte{i}": bytes_of[:, i].copy() for i in range(4)}))], pa.binary()),
             "words": pa.array([parts], pa.list_(pa.binary())),
@@ -120,21 +122,24 @@ def _encoder(path: str):
 
 
 def _placed(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Puts the ids of a chunk's words in their places."""
+    """Puts the ids of a chunk's words in their places, some hundred texts at a time."""
     for batch in batches:
         for row in range(batch.num_rows):
+            if not batch.column("parts")[row].is_valid:
+                raise RuntimeError("the texts came in another order when they were read again: store them first")
             texts, places = (unpacked(batch.column(c)[row]) for c in ("texts", "places"))
             parts = [unpacked(p) for p in batch.column("parts")[row]]
             order = np.argsort(np.concatenate([np.cumsum(p.column("step").to_numpy()) for p in parts]))
             by_place = pa.concat_arrays([p.column("ids") for p in parts]).take(pa.array(order))
             places = np.stack([c.to_numpy() for c in places.columns], axis=1).view("<i4")[:, 0]
-            found = by_place.take(pa.array(places))
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])
-            texts_end = np.concatenate([[0], np.cumsum(texts.column("_size").to_numpy())])
-            ids = pa.ListArray.from_arrays(pa.array(ends[texts_end].astype(np.int32)), found.flatten())
-            names = [n for n in texts.schema.names if n != "_size"]
-            made = pa.RecordBatch.from_arrays([*(texts.column(n) for n in names), ids], names=[*names, column])
-            yield from sliced([made], 1000)
+            at = 0
+            for part in sliced([texts], 200):
+                words = np.concatenate([[0], np.cumsum(part.column("_size").to_numpy())])
+                found = by_place.take(pa.array(places[at : at + words[-1]]))
+                at += words[-1]
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])[words]
+                ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found.flatten())
+                yield part.drop_columns(["_size"]).append_column(column, ids)
 
 
 def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str = "ids") -> DataFrame:
@@ -144,7 +149,10 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str =
     Ids are the tokenizer's own without added special tokens; the name of a
     special token inside a text becomes that token. Null and empty texts have no
     ids. Repeated rows and null values in other columns pass through; a column
-    with the name ``column`` is replaced. An empty table gives no rows."""
+    with the name ``column`` is replaced. An empty table gives no rows.
+
+    ``docs`` is read twice and must give the same rows in the same order, as a
+    stored table does; otherwise the job fails."""
     spark = docs.sparkSession
     others = [f for f in docs.schema if f.name not in (text, column)]
     deals = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -152,14 +160,15 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str =
     named = docs.select(
         *(F.col(f"`{f.name}`").alias(f"_{i}") for i, f in enumerate(others)), F.split(text, WORD_BORDER, -1).alias("_words")
     )
-    layout = "chunk long, texts binary, places binary, words array<binary>"
-    chunks = stored(named.mapInArrow(lambda batches: _chunks(batches, deals), layout), "bpe_codec")
+    layout = "chunk string, texts binary, places binary, words array<binary>"
+    # Split anew for the words and for the places: storing the chunks would take as much room as the texts.
+    chunks = named.mapInArrow(lambda batches: _chunks(batches, deals), layout)
     words = chunks.select("chunk", F.posexplode("words").alias("deal", "part")).repartition(deals, "deal")
-    ids = words.select("chunk", "part").mapInArrow(_encoder(vocabulary), "chunk long, part binary")
+    ids = words.select("chunk", "part").mapInArrow(_encoder(vocabulary), "chunk string, part binary")
     # As many parts as the words were dealt into, so a chunk's list stays within the chunk's size.
     back = ids.groupBy("chunk").agg(F.collect_list("part").alias("parts"))
     schema = StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(others)] + [StructField("_ids", ArrayType(IntegerType()))])
-    placed = chunks.drop("words").join(back, "chunk").mapInArrow(lambda batches: _placed(batches, "_ids"), schema)
+    placed = chunks.drop("words").join(back, "chunk", "left").mapInArrow(lambda batches: _placed(batches, "_ids"), schema)
     return placed.toDF(*(f.name for f in others), column)
 
 
