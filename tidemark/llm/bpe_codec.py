@@ -172,12 +172,17 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str =
     return placed.toDF(*(f.name for f in others), column)
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies:
+    printable ones for themselves, the others, in order, those from 256 on."""
+    plain = [33 <= b <= 126 or 161 <= b <= 172 or b >= 174 for b in range(256)]
+    return [chr(b) if plain[b] else chr(256 + b - sum(plain[:b])) for b in range(256)]
+
+
 @lru_cache(maxsize=4)
 def pieces(path: str) -> pa.Array:
-    """The bytes of every id. Byte-level BPE writes printable bytes as
-    themselves and the others, in order, as the characters from 256 on."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    codes = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    """The bytes of every id."""
+    codes = {c: b for b, c in enumerate(byte_characters())}
     found = tokenizer(path)
     added = found.get_added_tokens_decoder()
     made: list[bytes] = [b""] * (1 + max(found.get_vocab().values(), default=-1))

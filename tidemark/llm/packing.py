@@ -15,7 +15,9 @@ No document moves between tasks and no task sees more than its own partition.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from tidemark.llm.bpe_codec import byte_characters
 from tidemark.llm.common import sliced, stored, table
 
 WINDOW = 2048
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers before it starts afresh.
+#: Words whose ids a worker remembers before it forgets the later half.
 REMEMBERED = 300_000
 MARKS = ".,;:!?$%&*#|"
+#: Letters that are one character in every normal form and in lower case.
+letters = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+BYTES = dict(enumerate(byte_characters()))
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -50,25 +56,33 @@ class Encoder:
         ids = self._ids
         self.by_word = ids("a b") == ids("a") + ids("b") == ids(" a\n b ") and not ids(" ")
         self.by_mark = ids("été.,") == ids("été") + ids(".,") and ids("a!!") == ids("a") + ids("!!")
+        # Plain letters need none of the tokenizer's clean-up, only lower case.
+        self.by_letters = all(ids(w) == self._plain(w) for w in ("a", "The", "quickLY", "XQZ", "Éàñÿßçunbelievable", "ÞØÄö"))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower().encode().decode("latin-1").translate(BYTES))]
+
     def _learn(self, new: list[str]) -> None:
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        plain = [w for w in new if self.by_letters and letters(w)]
+        self.known.update((w, np.array(self._plain(w), dtype="<u4").tobytes()) for w in plain)
+        others = [w for w in new if w not in self.known]
+        for w, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[w] = np.array(e.ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return np.array(self._ids(text), dtype="<u4").tobytes()
         parts = text.replace("\n", " ").split(" ")
-        known = self.known
         try:
-            return b"".join([known[w] for w in parts])
+            return b"".join([self.known[w] for w in parts])
         except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
+            if len(self.known) > REMEMBERED:  # frequent words were met first: they stay
+                self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        known = self.known
         new = {w for w in parts if w not in known}
         # Letters with marks after them: the same letters come with other marks too.
         ends = {w: (stem, w[len(stem) :]) for w in new if self.by_mark and (stem := w.rstrip(MARKS)) != w and stem.isalpha()}
