@@ -36,11 +36,9 @@ from tidemark.llm.common import annotate, hashes, packed, sliced, table, unpacke
 VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of words, as Arrow holds them, that make a chunk. A longer text is a chunk of its own.
 CHUNK_BYTES = 48_000_000
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
 
 #: Before a space that follows anything but white space or a character that some library takes for it.
-WORD_BORDER = r"(?<=[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff])(?= )"
+WORD_BORDER = r"(?= )(?<=[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff])(?= )"
 
 
 @lru_cache(maxsize=4)
@@ -102,21 +100,23 @@ def _chunks(batches: Iterable[pa.RecordBatch], deals: int) -> Iterator[pa.Record
 
 
 def _encoder(path: str):
-    """Encodes the words of each row; those met before are remembered."""
+    """Encodes the words of each row. Rows come deal by deal, and the words of
+    one deal are remembered until the next."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = tokenizer(path).encode_batch_fast, {}
-        for batch in batches:
-            for row in range(batch.num_rows):
-                part = unpacked(batch.column("part")[row])
-                words = part.column("word").to_pylist()
-                if len(known) > REMEMBERED:
-                    known.clear()
-                new = [w for w in words if w not in known]
-                known.update(zip(new, (e.ids for e in encode(new, add_special_tokens=False))))
-                ids = pa.array([known[w] for w in words], pa.list_(pa.int32()))
-                done = packed(pa.record_batch({"step": part.column("step"), "ids": ids}))
-                yield pa.record_batch({"chunk": batch.column("chunk").slice(row, 1), "part": pa.array([done], pa.binary())})
+        encode, known, now = tokenizer(path).encode_batch_fast, {}, None
+        for row in sliced(batches, 1):
+            if row.column("deal")[0] != now:
+                known, now = {}, row.column("deal")[0]
+            part = unpacked(row.column("part")[0])
+            words = part.column("word").to_pylist()
+            new = [w for w in words if w not in known]
+            known.update((w, np.array(e.ids, dtype="<i4").tobytes()) for w, e in zip(new, encode(new, add_special_tokens=False)))
+            ids = [known[w] for w in words]
+            ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+            done = packed(pa.record_batch({"step": part.column("step"), "ids": lists}))
+            yield pa.record_batch({"chunk": row.column("chunk"), "part": pa.array([done], pa.binary())})
 
     return run
 
@@ -164,7 +164,7 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str =
     # Split anew for the words and for the places: storing the chunks would take as much room as the texts.
     chunks = named.mapInArrow(lambda batches: _chunks(batches, deals), layout)
     words = chunks.select("chunk", F.posexplode("words").alias("deal", "part")).repartition(deals, "deal")
-    ids = words.select("chunk", "part").mapInArrow(_encoder(vocabulary), "chunk string, part binary")
+    ids = words.sortWithinPartitions("deal").mapInArrow(_encoder(vocabulary), "chunk string, part binary")
     # As many parts as the words were dealt into, so a chunk's list stays within the chunk's size.
     back = ids.groupBy("chunk").agg(F.collect_list("part").alias("parts"))
     schema = StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(others)] + [StructField("_ids", ArrayType(IntegerType()))])
