@@ -99,3 +99,24 @@ def test_each_fault_of_a_restore_plan_is_named(spark):
 
 def test_log_chain_breaks(spark, root, duck):
     assert_same_rows(bk.log_chain_breaks(spark, root), duck, bk.LOG_CHAIN_BREAKS_SQL)
+
+
+def test_check_fulls_against_logs(spark, root, duck):
+    from tidemark.plans import log_audit
+
+    assert assert_same_rows(log_audit.check_fulls_against_logs(spark, root), duck, log_audit.CHECK_FULLS_AGAINST_LOGS_SQL)
+
+
+def test_a_change_counts_from_its_commit(spark):
+    """Made-up logs: the earlier of two changes to a row commits last."""
+    from tidemark.plans.log_audit import states_over_time
+    from tidemark.sources.tables import SCHEMAS
+
+    sets = [(1, "d", "full", False, 0, 0, None, None, None, 1), (2, "d", "log", False, 0, 9, None, None, None, 7)]
+    rows = [
+        (1, "k", 0, "row", None, "old"), (1, "x", 0, "row", None, None),
+        (2, "k", 1, "update", 1, "one"), (2, "k", 2, "update", 2, "two"), (2, None, 4, "commit", 2, None), (2, None, 6, "commit", 1, None),
+        (2, "x", 3, "delete", None, None), (2, "x", 5, "insert", 3, "never"), (2, None, 7, "commit", None, None),
+    ]
+    got = states_over_time(spark.createDataFrame(sets, SCHEMAS["backup_sets"]), spark.createDataFrame(rows, SCHEMAS["backup_rows"]))
+    assert sorted(map(tuple, got.collect()), key=str) == [("d", "k", "old", 0, 4), ("d", "k", "two", 4, None), ("d", "x", None, 0, 7)]

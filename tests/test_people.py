@@ -56,3 +56,16 @@ def test_derive_columns(spark, root, duck):
 def test_people_state_diff(spark, root, duck):
     rows = assert_same_rows(pp.people_state_diff(spark, root), duck, pp.PEOPLE_STATE_DIFF_SQL)
     assert ("changed" in {r[1] for r in rows}) and any(r[2] == "is_employee" for r in rows)
+
+
+def test_repair_incident_keep_edits(spark, root, duck):
+    rows = assert_same_rows(pp.repair_incident_keep_edits(spark, root), duck, pp.REPAIR_INCIDENT_KEEP_EDITS_SQL)
+    assert {r[-2] for r in rows} >= {"", "is_employee"}
+
+
+def test_people_with_editor_versions(spark, root, duck):
+    assert assert_same_rows(pp.people_with_editor_versions(spark, root), duck, pp.PEOPLE_WITH_EDITOR_VERSIONS_SQL)
+
+
+def test_find_incident_periods(spark, root, duck):
+    assert assert_same_rows(pp.find_incident_periods(spark, root), duck, pp.FIND_INCIDENT_PERIODS_SQL)

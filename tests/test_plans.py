@@ -50,10 +50,9 @@ def test_feed_rerun_applies_nothing_twice(spark, root):
     first = change_feed.apply_feed(
         employees(spark, root), feed, commits, first_path, [table_path(root, "employee_history")]
     )
-    applied = spark.read.parquet(f"{first_path}/applied")
-    second = change_feed.apply_feed(
-        first, feed, commits, job_dir(spark, "feed_second"), [], already_applied=applied
-    )
+    loaded = store.load_versioned(spark, f"{first_path}/table")
+    second = change_feed.apply_feed(loaded, feed, commits, job_dir(spark, "feed_second"), [])
+    assert spark.read.parquet(second.applied_paths[-1]).count() == 0
     assert sorted(tuple(r) for r in second.current.collect()) == sorted(tuple(r) for r in first.current.collect())
     assert second.history_rows().count() == first.history_rows().count()
 

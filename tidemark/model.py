@@ -80,6 +80,8 @@ class Versioned:
     history_paths: tuple[str, ...] = ()
     # False keeps all history: a restored table must not expire what it just got back.
     retention: bool = True
+    # Folders that list the feed changes already in the stored table.
+    applied_paths: tuple[str, ...] = ()
 
     def with_tables(self, current: DataFrame | None = None, history: DataFrame | None = None) -> Versioned:
         return replace(

@@ -31,10 +31,10 @@ def check_consistency(t: Versioned, slicing: Slicing | None = None) -> DataFrame
 
     ``null_period`` and ``reversed`` apply to any row, ``current_not_open`` to
     current rows not ending at ``END``, ``history_open`` to history rows that
-    do. ``overlap`` marks a version (exact repeats once; empty, reversed and
-    null periods excluded) that starts before the greatest end among the
-    key's earlier versions, in ``(valid_from, valid_to)`` order. Gaps are
-    legal.
+    do. ``overlap`` marks a version that starts before the greatest end among
+    the key's earlier versions, in order of the period and, for equal ones,
+    history before current. Exact repeated rows of one table count once; empty,
+    reversed and null periods take no part. Gaps are legal.
     """
     spec = t.spec
     keys = list(spec.keys)
@@ -54,15 +54,12 @@ def check_consistency(t: Versioned, slicing: Slicing | None = None) -> DataFrame
     # so wide rows are reduced to a fingerprint before any shuffle.
     payload = spec.payload(t.current)
     slim = rows.select("source", *keys, vf_name, vt_name, fingerprint(payload).alias("_fp"))
-    versions = slim.where(vf < vt).drop("source").dropDuplicates()
+    versions = slim.where(vf < vt).dropDuplicates().withColumn("_current", F.col("source") == "current")
     slicing = (slicing or Slicing.from_session(versions)).sampling(rows)
     flagged = with_running_max_before(
-        versions, keys, [vf_name, vt_name, "_fp"], vt_name, "_max_before", slicing
+        versions, keys, [vf_name, vt_name, "_current"], vt_name, "_max_before", slicing
     ).where(vf < F.col("_max_before"))
-    match_cols = [*keys, vf_name, vt_name, "_fp"]
-    overlaps = slim.join(flagged.select(*match_cols), match_cols, "inner").select(
-        "source", *keys, vf_name, vt_name, F.lit("overlap").alias("rule")
-    )
+    overlaps = flagged.select("source", *keys, vf_name, vt_name, F.lit("overlap").alias("rule"))
     return per_row.unionByName(overlaps).dropDuplicates()
 
 

@@ -14,8 +14,8 @@ change, and the key's state is the contribution with the highest position:
 one ``max_by`` aggregation per key, combined map-side, so a database holding
 a third of all rows is spread over every task by its keys.
 
-The manifest and restore plans are catalogs (one row per piece or step);
-they are broadcast to the row-level joins only after their size is checked.
+The manifest and restore plans are catalogs (one row per piece or step), so
+adaptive execution broadcasts them to the row-level joins where they are small.
 """
 
 from __future__ import annotations
@@ -27,14 +27,6 @@ from tidemark.operators.sequence import CATALOG, Slicing, with_running_max_befor
 
 CHANGE_OPS = ("insert", "update", "delete")
 REMOVING_OPS = ("delete", "tombstone")
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is at most
-    ``max_rows``; otherwise unchanged, leaving the join to a shuffle (and to
-    adaptive skew splitting). Meant for catalog-sized frames."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def manifest(pieces: DataFrame) -> DataFrame:
@@ -57,8 +49,8 @@ def pick_per_database(m: DataFrame, where: Column, highest: bool = True) -> Data
 
 def rows_of(rows: DataFrame, pieces: DataFrame, cols: list[str]) -> DataFrame:
     """The content rows of the chosen pieces, with ``cols`` of the piece
-    attached; the piece list is broadcast when its size allows."""
-    return rows.join(bounded_broadcast(pieces.select("piece_id", *cols)), "piece_id")
+    attached."""
+    return rows.join(pieces.select("piece_id", *cols), "piece_id")
 
 
 def one_record_per_position(records: DataFrame) -> DataFrame:
@@ -121,7 +113,7 @@ def validate_chain(steps: DataFrame, m: DataFrame, slicing: Slicing = CATALOG) -
     ``position`` (before the step) and ``status`` (``ok`` or the fault), and
     ``plan_ok`` on every row."""
     s = steps.dropDuplicates(["plan_id", "step_no"]).join(
-        bounded_broadcast(m.select("piece_id", "kind", "first_seq", "last_seq", "base_piece_id", "database_name")),
+        m.select("piece_id", "kind", "first_seq", "last_seq", "base_piece_id", "database_name"),
         "piece_id",
         "left",
     )

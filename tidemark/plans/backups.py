@@ -243,12 +243,13 @@ SELECT database_name, row_key, payload, seq FROM l WHERE rn = 1 AND op <> 'delet
 
 def recover_committed(spark: SparkSession, root: str) -> DataFrame:
     """Every logged transaction classified as committed, aborted or in
-    flight, with its number of change records."""
+    flight, with its number of change records. Records without a transaction
+    count as one transaction."""
     m = _m(spark, root)
     recs = rc.one_record_per_position(
         rc.rows_of(_rows(spark, root), m.where(F.col("kind") == "log"), ["database_name", "is_copy_only"])
     )
-    per_txn = recs.where(F.col("txn_id").isNotNull()).groupBy("database_name", "txn_id").agg(
+    per_txn = recs.groupBy("database_name", "txn_id").agg(
         F.bool_or(F.col("op") == "commit").alias("_c"),
         F.bool_or(F.col("op") == "abort").alias("_a"),
         F.count_if(F.col("op").isin(*rc.CHANGE_OPS)).cast("long").alias("changes"),
@@ -264,7 +265,7 @@ WITH recs AS (
   ORDER BY l.database_name, r.seq, l.is_copy_only, r.piece_id),
 t AS (SELECT database_name, txn_id, bool_or(op = 'commit') AS c, bool_or(op = 'abort') AS a,
              count(*) FILTER (WHERE op IN ('insert', 'update', 'delete')) AS changes
-      FROM recs WHERE txn_id IS NOT NULL GROUP BY 1, 2)
+      FROM recs GROUP BY 1, 2)
 SELECT database_name, txn_id,
        CASE WHEN c THEN 'committed' WHEN a THEN 'aborted' ELSE 'in_flight' END AS outcome, changes
 FROM t
@@ -382,27 +383,30 @@ def restore_plans(
     logs override it. Log records apply only when their transaction's
     commit marker is among the plan's contributed records. With
     ``to_stop``, records after the plan's ``stop_seq`` are ignored,
-    commit markers included, and plans whose base is past it give nothing.
+    commit markers included. Plans whose base or differential ends past it
+    can't be restored to that position: their steps get a status that says so.
     With ``stage``, the checked plan steps are written there once and read
     back, so the row-level joins and the reports share one validation."""
     checked = rc.validate_chain(steps, m)
+    stops = steps.dropDuplicates(["plan_id", "step_no"]).select("plan_id", "step_no", "stop_seq")
+    checked = checked.join(stops, ["plan_id", "step_no"])
+    if to_stop:
+        past = F.coalesce((F.col("kind") != "log") & (F.col("last_seq") > F.col("stop_seq")), F.lit(False))
+        late = checked.where(past).select("plan_id", F.lit(True).alias("_late")).distinct()
+        checked = checked.where(F.col("stop_seq").isNotNull()).join(late, "plan_id", "left").withColumns(
+            {
+                "status": F.when(past & (F.col("status") == "ok"), "past_stop").otherwise(F.col("status")),
+                "plan_ok": F.col("plan_ok") & F.col("_late").isNull(),
+            }
+        ).drop("_late")
     if stage:
         store.write(checked, stage)
         checked = steps.sparkSession.read.parquet(stage)
-    good = checked.where(F.col("plan_ok")).join(
-        steps.dropDuplicates(["plan_id", "step_no"]).select("plan_id", "step_no", "stop_seq"), ["plan_id", "step_no"]
-    )
-    if to_stop:
-        base_end = good.where(F.col("step_no") == 1).select("plan_id", F.col("last_seq").alias("_base_end"))
-        good = good.where(F.col("stop_seq").isNotNull()).join(base_end, "plan_id").where(
-            F.col("stop_seq") >= F.col("_base_end")
-        ).drop("_base_end")
-        diff_past_stop = good.where((F.col("kind") == "diff") & (F.col("last_seq") > F.col("stop_seq")))
-        good = good.join(diff_past_stop.select("plan_id").distinct(), "plan_id", "left_anti")
+    good = checked.where(F.col("plan_ok"))
     good = good.withColumn("_is_diff", (F.col("kind") == "diff").cast("int"))
     good = with_running_sum(good, ["plan_id"], ["step_no"], "_is_diff", "epoch", CATALOG)
     plan_steps = good.select("piece_id", "plan_id", "kind", "position", "last_seq", "stop_seq", "epoch")
-    contrib = rows.join(rc.bounded_broadcast(plan_steps), "piece_id")
+    contrib = rows.join(plan_steps, "piece_id")
     in_log = (F.col("seq") > F.col("position")) & (F.col("seq") <= F.col("last_seq"))
     if to_stop:
         in_log = in_log & (F.col("seq") <= F.col("stop_seq"))

@@ -5,6 +5,8 @@ it into log segments.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,6 @@ def apply_feed(
     commits: DataFrame,
     path: str,
     history_sources: list[str],
-    already_applied: DataFrame | None = None,
 ) -> Versioned:
     """Apply a change feed to a versioned table and store the outcome under
     ``path``.
@@ -40,14 +41,14 @@ def apply_feed(
     ``quarantine/`` with their reason, rows of undecided transactions to
     ``pending/`` for a later run, and rolled-back rows are dropped. Committed
     rows are applied in one pass: closed versions are appended to history and
-    the new current table is written. ``applied/`` lists the change sequence
-    numbers applied; passing an earlier run's list as ``already_applied``
-    makes a rerun apply no change twice. The table description is written
-    last, so an interrupted run leaves nothing readable behind.
+    the new current table is written. ``applied/`` lists the numbers of the
+    changes applied, and the table's description names that folder. It is
+    written last, so the table and its progress appear together: wherever a run
+    stops, the next one on the last table applies no change twice.
     """
     spark = feed.sparkSession
-    if already_applied is not None:
-        feed = feed.join(already_applied.select("change_seq"), "change_seq", "left_anti")
+    if t.applied_paths:
+        feed = feed.join(spark.read.schema("change_seq BIGINT").parquet(*t.applied_paths), "change_seq", "left_anti")
     store.write(feeds.classify(feed, t.current, commits), f"{path}/classified")
     cls = spark.read.parquet(f"{path}/classified")
     reason = F.col("reason")
@@ -61,11 +62,9 @@ def apply_feed(
     )
     # A stored input keeps its history folders; closed versions are appended.
     sources = [*t.history_paths, *[h for h in history_sources if h not in t.history_paths]]
-    stored = store.save_versioned(
-        result.table.with_tables(history=result.closed), f"{path}/table", history_sources=sources
-    )
-    store.write(applied.select("change_seq"), f"{path}/applied")
-    return stored
+    done = store.write(applied.select("change_seq"), f"{path}/applied")
+    table = replace(result.table.with_tables(history=result.closed), applied_paths=(*t.applied_paths, done))
+    return store.save_versioned(table, f"{path}/table", history_sources=sources)
 
 
 def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:

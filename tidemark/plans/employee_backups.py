@@ -66,6 +66,27 @@ def states(spark: SparkSession, path: str, pieces: list[dict]) -> DataFrame:
     return feeds.newest_states(known)
 
 
+def ways_back(pieces: list[dict]) -> dict[str, list[dict]]:
+    """The sets of pieces in a manifest that restore the table to its last log:
+    by the last differential, by all logs since the last full, and by the last
+    copy-only full."""
+    logs = [p for p in pieces if p["kind"] == "log" and not p["copy_only"]]
+
+    def since(*start: dict) -> list[dict]:
+        return [*start, *(p for p in logs if p["upto"] > start[-1]["upto"])]
+
+    full = _last(pieces, "full")
+    ways = {"logs": since(full)}
+    diffs = [p for p in pieces if p["kind"] == "diff" and p["base"] == full["piece"]]
+    copies = [p for p in pieces if p["kind"] == "full" and p["copy_only"]]
+    return ways | {name: since(*first) for name, first in (("differential", [full, *diffs[-1:]]), ("copy", copies[-1:])) if first}
+
+
+def restore(spark: SparkSession, path: str, way: str = "differential") -> DataFrame:
+    """The table as of the last log, from the backup folder alone."""
+    return _live(states(spark, path, ways_back(manifest(spark, path))[way]))
+
+
 def _live(known: DataFrame) -> DataFrame:
     return known.where("_live").drop("_seq", "_live")
 
@@ -81,17 +102,16 @@ def backup_and_restore_employees(spark: SparkSession, root: str) -> DataFrame:
 
     full = take(feeds.starting_states(read(spark, root, "employee_current")), path, "full", 0)
     first = take(feed, path, "log", end // 3)
-    copy = take(states(spark, path, [full, first]), path, "full", end // 3, copy_only=True)
+    take(states(spark, path, [full, first]), path, "full", end // 3, copy_only=True)
     take(feed, path, "log", end // 2, copy_only=True)
     second = take(feed, path, "log", 2 * end // 3)
     changed = states(spark, path, [full, first, second]).where("_seq IS NOT NULL")
-    diff = take(changed, path, "diff", 2 * end // 3)
-    third = take(feed, path, "log", end)
+    take(changed, path, "diff", 2 * end // 3)
+    take(feed, path, "log", end)
 
     lost = apply_change_feed(spark, root)
-    ways = {"differential": [full, diff, third], "logs": [full, first, second, third], "copy": [copy, second, third]}
-    for way, pieces in ways.items():
-        restored = store.materialize(_live(states(spark, path, pieces)), f"{path}/restored/{way}")
+    for way in ways_back(manifest(spark, path)):
+        restored = store.materialize(restore(spark, path, way), f"{path}/restored/{way}")
         summary, differing = recovery.compare_tables(lost, restored, ["employee_id"])
         store.write(summary, f"{path}/compared/{way}")
         if not differing.isEmpty():

@@ -43,9 +43,9 @@ def check_consistency(spark: SparkSession, root: str) -> DataFrame:
 CHECK_CONSISTENCY_SQL = f"""
 WITH s AS ({STACKED_SQL}),
 o AS (
-  SELECT *, max(valid_to) OVER (PARTITION BY employee_id ORDER BY {ORDER_SQL}
+  SELECT *, max(valid_to) OVER (PARTITION BY employee_id ORDER BY valid_from, valid_to, source DESC
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
-  FROM ({VERSIONS_SQL}))
+  FROM (SELECT DISTINCT * FROM s WHERE valid_from < valid_to))
 SELECT DISTINCT * FROM (
   SELECT source, employee_id, valid_from, valid_to, 'null_period' AS rule FROM s
   WHERE valid_from IS NULL OR valid_to IS NULL
@@ -54,12 +54,7 @@ SELECT DISTINCT * FROM (
   WHERE source = 'current' AND valid_to <> {END_SQL}
   UNION ALL SELECT source, employee_id, valid_from, valid_to, 'history_open' FROM s
   WHERE source = 'history' AND valid_to = {END_SQL}
-  UNION ALL SELECT s.source, s.employee_id, s.valid_from, s.valid_to, 'overlap' FROM s JOIN o
-    ON s.employee_id = o.employee_id AND s.valid_from = o.valid_from AND s.valid_to = o.valid_to
-   AND s.name IS NOT DISTINCT FROM o.name AND s.position IS NOT DISTINCT FROM o.position
-   AND s.department IS NOT DISTINCT FROM o.department AND s.address IS NOT DISTINCT FROM o.address
-   AND s.annual_salary IS NOT DISTINCT FROM o.annual_salary
-  WHERE o.valid_from < o.mx)
+  UNION ALL SELECT source, employee_id, valid_from, valid_to, 'overlap' FROM o WHERE valid_from < mx)
 """
 
 

@@ -6,12 +6,14 @@ repair it either keeping or erasing the damaged versions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import fingerprint
 from tidemark.model import ts_lit
-from tidemark.operators import repair, travel
+from tidemark.operators import overlaps, repair, travel
 from tidemark.operators.maintain import check_consistency
 from tidemark.session import job_dir
 from tidemark.sources import store
@@ -42,11 +44,11 @@ SELECT DISTINCT * FROM (SELECT * FROM people_current UNION ALL SELECT * FROM peo
 WHERE valid_from < valid_to
 """
 BEFORE_SQL = f"SELECT * FROM ({VERSIONS_SQL}) v WHERE valid_from < {X_SQL} AND {X_SQL} <= valid_to"
-# One pre-incident version per person: the one that started last.
+LAST_FIRST_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in ["valid_from", "valid_to", *PAYLOAD])
+# One pre-incident version per person: the last by period and then by the other columns.
 ONE_BEFORE_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY person_id
-                               ORDER BY valid_from DESC, valid_to DESC, last_edited_by DESC, full_name DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY {LAST_FIRST_SQL}) AS rn
   FROM ({BEFORE_SQL}) b) WHERE rn = 1
 """
 
@@ -316,3 +318,108 @@ SELECT person_id, full_name, valid_from, valid_to, last_edited_by,
    WHERE e.person_id = v.last_edited_by AND e.valid_from <= v.valid_from AND v.valid_from < e.valid_to) AS editor_name
 FROM v
 """
+
+
+def repair_incident_keep_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Undo the incident column by column and keep every edit made since.
+
+    The replaced versions are appended to history and the new current table is
+    written with it. Columns that hold a third value by now keep it; they are
+    written to ``conflicts`` with their values before, at and after the incident.
+    Returns each current person with the names of restored and conflicting columns."""
+    t = people(spark, root)
+    t = replace(t, spec=replace(t.spec, computed=computed_columns()))
+    path = job_dir(spark, "repair_incident_keep_edits")
+    merged = store.materialize(repair.merge_back(t, ts_lit(INCIDENT), ts_lit(REPAIR_AT)), f"{path}/_merged")
+    replaced = merged.where("size(restored) > 0").select("old.*").withColumn("valid_to", ts_lit(REPAIR_AT))
+    store.save_versioned(
+        t.with_tables(current=merged.select("new.*"), history=replaced),
+        f"{path}/table",
+        history_sources=list(t.history_paths) or [table_path(root, "people_history")],
+    )
+    store.write(merged.select("new.person_id", F.explode("conflicts").alias("c")).select("person_id", "c.*"), f"{path}/conflicts")
+    return merged.select(
+        "new.*",
+        F.array_join("restored", ",").alias("restored_columns"),
+        F.array_join("conflicts.column", ",").alias("conflicting_columns"),
+    )
+
+
+_COMPARED = [c for c in PAYLOAD if c not in ("search_name", "other_languages")]
+_BOTH = "b.person_id IS NOT NULL AND i.person_id IS NOT NULL"
+_UNDO_SQL = {c: f"({_BOTH} AND b.{c} IS DISTINCT FROM i.{c} AND c.{c} IS NOT DISTINCT FROM i.{c})" for c in _COMPARED}
+_CONFLICT_SQL = {
+    c: f"({_BOTH} AND b.{c} IS DISTINCT FROM i.{c} AND c.{c} IS DISTINCT FROM i.{c} AND c.{c} IS DISTINCT FROM b.{c})"
+    for c in _COMPARED
+}
+
+
+def _names_sql(hits: dict[str, str]) -> str:
+    return "concat_ws(',', " + ", ".join(f"CASE WHEN {hits[c]} THEN '{c}' END" for c in sorted(hits)) + ")"
+
+
+REPAIR_INCIDENT_KEEP_EDITS_SQL = f"""
+WITH v AS (SELECT * FROM people_current UNION SELECT * FROM people_history),
+b AS (SELECT * FROM v WHERE valid_from < {X_SQL} AND {X_SQL} <= valid_to
+      QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY {LAST_FIRST_SQL}) = 1),
+i AS (SELECT * FROM v WHERE valid_from = {X_SQL}
+      QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY {LAST_FIRST_SQL}) = 1),
+j AS (SELECT c.person_id, {", ".join(f"CASE WHEN {_UNDO_SQL[c]} THEN b.{c} ELSE c.{c} END AS {c}" for c in _COMPARED)},
+             c.search_name, c.other_languages, c.valid_from, c.valid_to,
+             {_names_sql(_UNDO_SQL)} AS restored_columns, {_names_sql(_CONFLICT_SQL)} AS conflicting_columns
+      FROM people_current c LEFT JOIN b ON b.person_id = c.person_id LEFT JOIN i ON i.person_id = c.person_id)
+SELECT {", ".join(PEOPLE_COLS)}, restored_columns, conflicting_columns
+FROM (SELECT * REPLACE (
+  CASE WHEN restored_columns <> '' THEN preferred_name || ' ' || trim(full_name) ELSE search_name END AS search_name,
+  CASE WHEN restored_columns <> '' THEN CAST(json_extract(custom_fields, '$.OtherLanguages') AS VARCHAR)
+       ELSE other_languages END AS other_languages,
+  CASE WHEN restored_columns <> '' THEN TIMESTAMP '{REPAIR_AT}' ELSE valid_from END AS valid_from,
+  CASE WHEN restored_columns <> '' THEN {END_SQL} ELSE valid_to END AS valid_to) FROM j)
+"""
+
+
+def people_with_editor_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Which version of each person stood together with which version of the
+    person who last edited it, and from when to when."""
+    rows = people(spark, root).stacked()
+    columns = ["person_id", "full_name", "last_edited_by", "is_permitted_to_logon", "valid_from", "valid_to"]
+    # Photos are only needed to tell versions apart: a fingerprint does.
+    versions = rows.select(*columns, fingerprint(rows.columns).alias("_fp")).dropDuplicates().drop("_fp")
+    pairs = overlaps.together(versions, versions, "last_edited_by", "person_id")
+    return pairs.select(
+        "l.person_id",
+        "l.full_name",
+        "l.last_edited_by",
+        F.col("r.full_name").alias("editor_name"),
+        F.col("r.is_permitted_to_logon").alias("editor_may_log_on"),
+        "valid_from",
+        "valid_to",
+    )
+
+
+PEOPLE_WITH_EDITOR_VERSIONS_SQL = f"""
+WITH v AS ({VERSIONS_SQL})
+SELECT p.person_id, p.full_name, p.last_edited_by, e.full_name AS editor_name,
+       e.is_permitted_to_logon AS editor_may_log_on,
+       greatest(p.valid_from, e.valid_from) AS valid_from, least(p.valid_to, e.valid_to) AS valid_to
+FROM v p JOIN v e ON e.person_id = p.last_edited_by AND p.valid_from < e.valid_to AND e.valid_from < p.valid_to
+"""
+
+
+def find_incident_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents that lasted, such as a faulty job that ran for ten minutes."""
+    return repair.incident_periods(people(spark, root))
+
+
+FIND_INCIDENT_PERIODS_SQL = f"""
+WITH c AS (SELECT person_id, valid_to AS ended, date_trunc('minute', valid_to) AS minute
+           FROM people_history WHERE valid_to <> {END_SQL}),
+l AS (SELECT minute, count(DISTINCT person_id) AS load FROM c GROUP BY 1),
+u AS (SELECT CAST(median(load) AS DOUBLE) AS usual_load FROM l),
+b AS (SELECT minute, usual_load, minute - lag(minute) OVER (ORDER BY minute) <= INTERVAL 5 MINUTE AS more
+      FROM l, u WHERE load >= 10 * usual_load),
+n AS (SELECT *, count(*) FILTER (more IS NOT TRUE) OVER (ORDER BY minute) AS no FROM b),
+s AS (SELECT no, usual_load, min(minute) AS first, max(minute) AS last FROM n GROUP BY 1, 2)
+SELECT min(ended) AS started_at, max(ended) AS ended_at, count(DISTINCT person_id) AS keys_changed, usual_load
+FROM s JOIN c ON minute BETWEEN first AND last GROUP BY no, usual_load
+"""

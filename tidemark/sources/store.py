@@ -115,6 +115,7 @@ def save_versioned(
             "history": sources + [{"path": f"{path}/history", "partitioned": True}],
             "clean": is_clean,
             "retention": t.retention,
+            "applied": list(t.applied_paths),
         },
     )
     return load_versioned(spark, path, spec)
@@ -146,5 +147,11 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
         history = history.unionByName(part)
     paths = tuple(src["path"] for src in desc["history"])
     return Versioned(
-        current, history, spec, bool(desc.get("clean")), history_paths=paths, retention=desc.get("retention", True)
+        current,
+        history,
+        spec,
+        bool(desc.get("clean")),
+        history_paths=paths,
+        retention=desc.get("retention", True),
+        applied_paths=tuple(desc.get("applied", ())),
     )
