@@ -77,3 +77,32 @@ def test_approx_versions_per_key(spark, root, duck):
 
 def test_history_growth(spark, root, duck):
     assert_same_rows(mt.history_growth(spark, root), duck, mt.HISTORY_GROWTH_SQL)
+
+
+def test_roll_history_window(spark, root, duck):
+    assert assert_same_rows(mt.roll_history_window(spark, root), duck, mt.ROLL_HISTORY_WINDOW_SQL)
+
+
+def test_expiry_and_archival_keep_the_files_of_whole_months(spark, root, tmp_path):
+    from tidemark.model import MONTH, ts_lit
+    from tidemark.sources import store
+    from tidemark.sources.tables import employees
+
+    def files(table, low, high):
+        rows = table.history.where(f"{MONTH} >= '{low}' AND {MONTH} <= '{high}'")
+        return {r[0] for r in rows.selectExpr("input_file_name()").distinct().collect()}
+
+    first = store.save_versioned(employees(spark, root), f"{tmp_path}/first")
+    cutoff = ts_lit("2022-05-17 08:00:00")
+    kept, old = store.expire(first, cutoff, f"{tmp_path}/kept"), store.archive(first, cutoff, f"{tmp_path}/old")
+    assert files(kept, "2022-06", "9999-12") == files(first, "2022-06", "9999-12") != set()
+    assert files(old, "0000-00", "2022-04") == files(first, "0000-00", "2022-04") != set()
+    assert not files(kept, "0000-00", "2022-04") and not files(old, "2022-06", "9999-12")
+    assert kept.current.inputFiles() == first.current.inputFiles()
+    assert kept.history.where("valid_to < '2022-05-17 08:00:00'").isEmpty()
+    # What was handed over comes back unchanged, also after a second move and a new session's read.
+    again = store.load_versioned(spark, f"{tmp_path}/kept")
+    later = ts_lit("2023-01-01")
+    parts = [old, store.archive(again, later, f"{tmp_path}/old-2"), store.expire(again, later, f"{tmp_path}/kept-2")]
+    rows = parts[0].history_rows().unionByName(parts[1].history_rows()).unionByName(parts[2].history_rows())
+    assert rows.exceptAll(first.history_rows()).isEmpty() and first.history_rows().exceptAll(rows).isEmpty()

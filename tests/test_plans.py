@@ -69,7 +69,7 @@ def test_versioned_write_on_a_stored_table_chains_history(spark, root):
     result = writes.delete(stored, fold("department") == "legal", ts_lit("2025-01-01 00:00:00"))
     again = store.save_versioned(
         result.table.with_tables(history=result.closed), job_dir(spark, "chain_second"),
-        history_sources=list(stored.history_paths),
+        history_sources=list(stored.history_sources),
     )
     assert again.current.count() == before_cur - matched
     assert again.history_rows().count() == before_hist + matched

@@ -62,8 +62,8 @@ def test_late_decisions_and_changes_out_of_order_give_the_batch_tables(spark, ro
     columns = batch.current.columns
     difference = result.history.select(columns).exceptAll(batch.history_rows().select(columns))
     assert difference.isEmpty() and result.history.count() == batch.history_rows().count()
-    stored = load_versioned(spark, result.history_paths[0].removesuffix("/history"))
-    assert result.history_paths[0].startswith(out) and stored.history.count() == result.history.count()
+    stored = load_versioned(spark, result.history_sources[0].path.removesuffix("/history"))
+    assert result.history_sources[0].path.startswith(out) and stored.history.count() == result.history.count()
     assert spark.read.parquet(f"{out}/batches/*/closed").where("_n > 0").count() > 0
 
 

@@ -64,6 +64,17 @@ class Spec:
         return [c for c in self.payload(df) if c not in self.computed]
 
 
+@dataclass(frozen=True)
+class Source:
+    """Stored history: a folder by month or a plain file. Of its months, those up
+    to ``after`` and those from ``before`` on are not part of the table."""
+
+    path: str
+    partitioned: bool
+    after: str | None = None
+    before: str | None = None
+
+
 @dataclass(frozen=True)
 class Versioned:
     """A current table and its history, with the spec that binds them.
@@ -76,8 +87,9 @@ class Versioned:
     history: DataFrame
     spec: Spec
     clean: bool = False
-    # Folders holding the stored history, when the pair was loaded from storage.
-    history_paths: tuple[str, ...] = ()
+    # Where the rows are stored, when the pair was loaded from storage.
+    current_path: str | None = None
+    history_sources: tuple[Source, ...] = ()
     # False keeps all history: a restored table must not expire what it just got back.
     retention: bool = True
     # Folders that list the feed changes already in the stored table.

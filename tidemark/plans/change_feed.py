@@ -61,7 +61,8 @@ def apply_feed(
         t, applied, "changed_at", "change_seq", "op", opened=spark.read.schema(opened.schema).parquet(f"{path}/opened")
     )
     # A stored input keeps its history folders; closed versions are appended.
-    sources = [*t.history_paths, *[h for h in history_sources if h not in t.history_paths]]
+    known = {s.path for s in t.history_sources}
+    sources = [*t.history_sources, *[h for h in history_sources if h not in known]]
     done = store.write(applied.select("change_seq"), f"{path}/applied")
     table = replace(result.table.with_tables(history=result.closed), applied_paths=(*t.applied_paths, done))
     return store.save_versioned(table, f"{path}/table", history_sources=sources)

@@ -38,7 +38,7 @@ def _store_write(spark: SparkSession, root: str, job: str, result: writes.WriteR
     path = job_dir(spark, job)
     t = result.table
     appended = t.with_tables(history=result.closed)
-    sources = list(t.history_paths) or [table_path(root, "employee_history")]
+    sources = list(t.history_sources) or [table_path(root, "employee_history")]
     store.save_versioned(appended, path, history_sources=sources)
     return path
 
@@ -260,7 +260,7 @@ def edit_unversioned(spark: SparkSession, root: str) -> DataFrame:
     stored = store.save_versioned(
         fixed.with_tables(history=t.history_rows().limit(0)),
         f"{path}/table",
-        history_sources=list(t.history_paths) or [table_path(root, "employee_history")],
+        history_sources=list(t.history_sources) or [table_path(root, "employee_history")],
     )
     return stored.current
 

@@ -4,6 +4,8 @@ change, truncation, archival, retention, storage and reporting.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,6 +141,32 @@ SELECT CASE WHEN valid_to < TIMESTAMP '{ARCHIVE_CUTOFF}' THEN 'archive' ELSE 'hi
 FROM employee_history GROUP BY 1, 2
 """
 
+# Middays inside a month: each move of the window cuts that month in two.
+WINDOW_STARTS = ("2022-07-15 12:00:00", "2023-02-10 12:00:00")
+
+
+def roll_history_window(spark: SparkSession, root: str) -> DataFrame:
+    """Move the start of the live employee history twice. Each move archives what
+    ended before it by handing over whole months; only the month of the cutoff is
+    written anew. Returns the rows per place and month."""
+    path = job_dir(spark, "roll_history_window")
+    table = store.save_versioned(employees(spark, root), f"{path}/table-0")
+    places = []
+    for number, start in enumerate(WINDOW_STARTS, 1):
+        places.append((f"archive {number}", store.archive(table, ts_lit(start), f"{path}/archive-{number}")))
+        table = store.expire(table, ts_lit(start), f"{path}/table-{number}")
+    places.append(("history", table))
+    rows = [t.history.select(F.lit(place).alias("place"), F.col(MONTH).alias("month")) for place, t in places]
+    return reduce(DataFrame.unionByName, rows).groupBy("place", "month").agg(F.count("*").alias("rows"))
+
+
+ROLL_HISTORY_WINDOW_SQL = f"""
+SELECT CASE WHEN valid_to < TIMESTAMP '{WINDOW_STARTS[0]}' THEN 'archive 1'
+            WHEN valid_to < TIMESTAMP '{WINDOW_STARTS[1]}' THEN 'archive 2' ELSE 'history' END AS place,
+       strftime(valid_to, '%Y-%m') AS month, count(*) AS rows
+FROM employee_history GROUP BY 1, 2
+"""
+
 RETENTION_NOW = "2025-01-01 00:00:00"
 
 

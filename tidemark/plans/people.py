@@ -165,7 +165,7 @@ def repair_incident_keep_history(spark: SparkSession, root: str) -> DataFrame:
     stored = store.save_versioned(
         result.table.with_tables(history=result.closed),
         f"{path}/table",
-        history_sources=list(t.history_paths) or [table_path(root, "people_history")],
+        history_sources=list(t.history_sources) or [table_path(root, "people_history")],
     )
     overlaps = check_consistency(stored).where(
         (F.col("rule") == "overlap") & (F.col("valid_from") == ts_lit(REPAIR_AT))
@@ -335,7 +335,7 @@ def repair_incident_keep_edits(spark: SparkSession, root: str) -> DataFrame:
     store.save_versioned(
         t.with_tables(current=merged.select("new.*"), history=replaced),
         f"{path}/table",
-        history_sources=list(t.history_paths) or [table_path(root, "people_history")],
+        history_sources=list(t.history_sources) or [table_path(root, "people_history")],
     )
     store.write(merged.select("new.person_id", F.explode("conflicts").alias("c")).select("person_id", "c.*"), f"{path}/conflicts")
     return merged.select(

@@ -8,20 +8,23 @@ Layout of a stored versioned table at ``<dir>``::
 
 The description names the spec and the folders to read; a table without one
 is incomplete and is not read. Every write goes to a new folder and fails if
-the folder exists, so nothing is overwritten: a rewrite of history (retention,
-archival, repair) is a new table folder.
+the folder exists, so nothing is overwritten: a changed table is a new folder,
+whose description may name files of the old one. Retention and archival move
+whole months from one description to another and rewrite only the month in which
+the cutoff lies.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import month_text
-from tidemark.model import MONTH, Spec, Versioned
+from tidemark.model import MONTH, Source, Spec, Versioned
 
 
 def write(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = None) -> str:
@@ -83,7 +86,7 @@ def save_versioned(
     t: Versioned,
     path: str,
     clean: bool | None = None,
-    history_sources: list[str] | tuple[str, ...] = (),
+    history_sources: list[Source | str] | tuple[Source | str, ...] = (),
 ) -> Versioned:
     """Persist the pair under a new ``path`` and return it reloaded.
 
@@ -94,14 +97,21 @@ def save_versioned(
     ``clean`` marks a history already deduplicated and period checked
     (readers may then skip deduplication). The description is written last:
     until it exists the table is not readable."""
-    spark = t.current.sparkSession
-    refuse_plain_overwrite(spark, path)
-    spec = t.spec
+    refuse_plain_overwrite(t.current.sparkSession, path)
     write(t.current, f"{path}/current")
-    hist = t.history.drop(MONTH) if MONTH in t.history.columns else t.history
-    write(hist.withColumn(MONTH, month_text(spec.valid_to)), f"{path}/history", [MONTH])
-    is_clean = t.clean if clean is None else clean
-    sources = [{"path": p, "partitioned": p.endswith("/history")} for p in history_sources]
+    t = replace(t, current_path=f"{path}/current", clean=t.clean if clean is None else clean)
+    return _describe(t, path, [*history_sources, _write_history(t.history, t.spec, f"{path}/history")])
+
+
+def _write_history(history: DataFrame, spec: Spec, path: str) -> Source:
+    rows = history.drop(MONTH) if MONTH in history.columns else history
+    return Source(write(rows.withColumn(MONTH, month_text(spec.valid_to)), path, [MONTH]), True)
+
+
+def _describe(t: Versioned, path: str, sources: list[Source | str]) -> Versioned:
+    """Write the description of a table whose files are all in place."""
+    spark, spec = t.current.sparkSession, t.spec
+    sources = [Source(s, s.endswith("/history")) if isinstance(s, str) else s for s in sources]
     write_json_line(
         spark,
         f"{path}/_description",
@@ -111,9 +121,9 @@ def save_versioned(
             "valid_from": spec.valid_from,
             "valid_to": spec.valid_to,
             "schema": t.current.schema.json(),
-            "current": f"{path}/current",
-            "history": sources + [{"path": f"{path}/history", "partitioned": True}],
-            "clean": is_clean,
+            "current": t.current_path,
+            "history": [asdict(s) for s in sources],
+            "clean": t.clean,
             "retention": t.retention,
             "applied": list(t.applied_paths),
         },
@@ -134,24 +144,57 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     spec = spec or Spec(keys=tuple(desc["keys"]), valid_from=desc["valid_from"], valid_to=desc["valid_to"])
     current = spark.read.schema(schema).parquet(desc["current"])
     hist_schema = StructType(schema.fields + [StructField(MONTH, StringType())])
-    parts = []
-    for src in desc["history"]:
-        if src["partitioned"]:
-            part = spark.read.schema(hist_schema).parquet(src["path"])
+    sources = tuple(Source(**s) for s in desc["history"])
+    history = None
+    for source in sources:
+        if source.partitioned:
+            part = spark.read.schema(hist_schema).parquet(source.path)
         else:
-            part = spark.read.schema(schema).parquet(src["path"])
+            part = spark.read.schema(schema).parquet(source.path)
             part = part.withColumn(MONTH, month_text(spec.valid_to))
-        parts.append(part)
-    history = parts[0]
-    for part in parts[1:]:
-        history = history.unionByName(part)
-    paths = tuple(src["path"] for src in desc["history"])
+        if source.after is not None:  # rows without an end have no month: they never expire
+            part = part.where(F.col(MONTH).isNull() | (F.col(MONTH) > source.after))
+        if source.before is not None:
+            part = part.where(F.col(MONTH) < source.before)
+        history = part if history is None else history.unionByName(part)
     return Versioned(
         current,
         history,
         spec,
         bool(desc.get("clean")),
-        history_paths=paths,
+        current_path=desc["current"],
+        history_sources=sources,
         retention=desc.get("retention", True),
         applied_paths=tuple(desc.get("applied", ())),
     )
+
+
+def _month_of(spark: SparkSession, cutoff: Column) -> str:
+    return spark.range(1).select(month_text(cutoff)).first()[0]
+
+
+def expire(t: Versioned, cutoff: Column, path: str) -> Versioned:
+    """A stored table without the history that ended before ``cutoff``, as a new
+    table at ``path``. Only the cutoff's month is written anew; later months and
+    the current rows stay in their files. A table whose retention is off keeps all."""
+    if not t.retention:
+        return t
+    spark = t.current.sparkSession
+    refuse_plain_overwrite(spark, path)
+    month = _month_of(spark, cutoff)
+    rest = t.history.where((F.col(MONTH) == month) & (F.col(t.spec.valid_to) >= cutoff))
+    later = [replace(s, after=max(month, s.after or "")) for s in t.history_sources if s.before is None or s.before > month]
+    return _describe(t, path, [*later, _write_history(rest, t.spec, f"{path}/history")])
+
+
+def archive(t: Versioned, cutoff: Column, path: str) -> Versioned:
+    """The history of a stored table that ended before ``cutoff``, as a table of
+    its own at ``path`` without current rows. It shares the files of whole months
+    with ``t``; rows of the cutoff's month are written anew."""
+    spark = t.current.sparkSession
+    refuse_plain_overwrite(spark, path)
+    month = _month_of(spark, cutoff)
+    part = t.history.where((F.col(MONTH) == month) & (F.col(t.spec.valid_to) < cutoff))
+    earlier = [replace(s, before=min(month, s.before or month)) for s in t.history_sources if s.after is None or s.after < month]
+    own = replace(t, current_path=write(t.current.limit(0), f"{path}/current"))
+    return _describe(own, path, [*earlier, _write_history(part, t.spec, f"{path}/history")])
