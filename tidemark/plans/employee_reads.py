@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import travel
+from tidemark.sources.sql_functions import register
 from tidemark.sources.tables import employees, read
 
 EMPLOYEE_COLS = [
@@ -164,3 +165,30 @@ def count_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM employee_changes"
+
+
+DEPARTMENT_MOVES = """
+SELECT a.department AS from_department, b.department AS to_department, count(*) AS employees,
+       sum(b.annual_salary - a.annual_salary) AS raised
+FROM employee_as_of(TIMESTAMP_NTZ'2022-12-31 12:00:00') a
+JOIN employee_as_of(TIMESTAMP_NTZ'2023-12-31 12:00:00') b ON a.employee_id = b.employee_id
+GROUP BY a.department, b.department
+"""
+
+
+def department_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Employees by their department at two year ends, and what their salaries
+    rose by: a join of the table with an earlier state of itself, in SQL."""
+    register(employees(spark, root), "employee")
+    return spark.sql(DEPARTMENT_MOVES)
+
+
+def _at_sql(instant: str) -> str:
+    return f"SELECT DISTINCT * FROM ({ALL_VERSIONS_SQL}) WHERE valid_from <= TIMESTAMP '{instant}' AND valid_to > TIMESTAMP '{instant}'"
+
+
+DEPARTMENT_MOVES_SQL = f"""
+SELECT a.department AS from_department, b.department AS to_department, count(*) AS employees,
+       sum(b.annual_salary - a.annual_salary) AS raised
+FROM ({_at_sql("2022-12-31 12:00:00")}) a JOIN ({_at_sql("2023-12-31 12:00:00")}) b USING (employee_id) GROUP BY 1, 2
+"""
