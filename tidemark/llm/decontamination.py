@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tidemark.llm.common import annotate, stored, table
+from tidemark.llm.common import annotate, free_name, stored, table
 
 WINDOW = 10
 SHARD_BYTES = 8_000_000
@@ -77,7 +77,11 @@ class Automaton:
         # What ends at a state: items of its window, and short items by their length.
         self.owners = [o if n >= window else None for o, n in zip(owners, self.length)]
         self.whole: list[dict[int, set[str]]] = [{} for _ in self.next]
+        # For each state the one that ends the same window and no longer run.
+        self.holder = list(range(len(self.next)))
         for state in order:
+            if self.length[self.link[state]] >= window:
+                self.holder[state] = self.holder[self.link[state]]
             self.whole[state] = {**self.whole[self.link[state]], **whole.get(state, {})}
 
     def _add(self, length: int, edges: dict[int, int], link: int) -> int:
@@ -140,10 +144,7 @@ class Automaton:
                     items |= names
             if length >= self.window:
                 hit = self.window
-                holder = state
-                while self.length[self.link[holder]] >= self.window:
-                    holder = self.link[holder]
-                items |= self.owners[holder]
+                items |= self.owners[self.holder[state]]
             if hit:
                 start = stop - hit
                 while spans and spans[-1][1] >= start:
@@ -176,9 +177,10 @@ def benchmark_matches(
         part = items.where(F.expr(f"pmod(xxhash64(id, text), {shards}) = {shard}")).collect()
         automaton = Automaton([(r.id, normalised(r.text)) for r in part], window)
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        found = annotate(docs, [text], "_found" if shard else column, MATCHES, _matcher(shared))
+        more = free_name(docs, "_found")
+        found = annotate(docs, [text], more if shard else column, MATCHES, _matcher(shared))
         if shard:
-            found = found.withColumn(column, _both(column, "_found")).drop("_found")
+            found = found.withColumn(column, _both(column, more)).drop(more)
         docs = stored(found, "decontamination") if shard < shards - 1 else found
     return docs
 
@@ -237,10 +239,11 @@ def decontaminated(
     """``docs`` without benchmark passages: matched spans are cut from the text,
     and documents of which they cover more than ``max_coverage`` are left out.
     Documents without a match stay as they are. See ``benchmark_matches``."""
-    found = benchmark_matches(docs, items, window, text, column="_matches").withColumn("_hit", _hit("_matches"))
-    found = found.where(F.col("_hit") <= max_coverage * F.col("_matches.n_words")).withColumn("_spans", F.col("_matches.spans"))
-    cut = annotate(found, [text, "_spans"], "_text", StringType(), lambda t, s: pa.array(map(without_spans, t, s), pa.string()))
-    return cut.select(*(F.col("_text").alias(text) if c == text else c for c in docs.columns))
+    matches, spans, done = (free_name(docs, n) for n in ("_matches", "_spans", "_text"))
+    found = benchmark_matches(docs, items, window, text, column=matches)
+    found = found.where(_hit(matches) <= max_coverage * F.col(matches)["n_words"]).withColumn(spans, F.col(matches)["spans"])
+    cut = annotate(found, [text, spans], done, StringType(), lambda t, s: pa.array(map(without_spans, t, s), pa.string()))
+    return cut.select(*(F.col(done).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns))
 
 
 def _hit(column: str) -> Column:

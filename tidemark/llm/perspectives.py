@@ -10,7 +10,7 @@ whole text. So a dialogue of any length is rendered without gathering it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
@@ -19,6 +19,11 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 SYSTEM = "system"
 
 
+def harmless(text: str) -> Column:
+    """Text in which no mark of the format can begin: ``<|`` becomes ``< |``."""
+    return F.replace(F.col(text), F.lit("<|"), F.lit("< |"))
+
+
 def perspectives(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text"
 ) -> DataFrame:
@@ -27,7 +32,8 @@ def perspectives(
     Returns the conversation, ``perspective`` (the speaker who is the assistant),
     the turn, ``rendered``, and the mask: ``learn_from`` and ``learn_to`` bound
     the characters of ``rendered`` that are learned. They are the assistant's
-    words and the mark that ends them, and nothing in other turns.
+    words and the mark that ends them, and nothing in other turns. Marks of the
+    format inside a text or a name are broken up, so that they open and end nothing.
 
     Repeated turns are all rendered. A null text is empty; a null speaker is
     ``unknown``; a null conversation holds the turns without one. A dialogue of
@@ -42,9 +48,9 @@ def perspectives(
     speakers = turns.where(F.col("speaker") != SYSTEM).select("conversation", F.col("speaker").alias("perspective")).distinct()
     every = turns.alias("t").join(speakers.alias("s"), F.col("t.conversation").eqNullSafe(F.col("s.conversation")))
     own = F.col("speaker") == F.col("perspective")
-    name = F.when(F.col("speaker") == SYSTEM, SYSTEM).when(own, "assistant").otherwise(F.concat(F.lit("user name="), "speaker"))
+    name = F.when(F.col("speaker") == SYSTEM, SYSTEM).when(own, "assistant").otherwise(F.concat(F.lit("user name="), F.translate(harmless("speaker"), "\r\n", "  ")))
     head = F.concat(F.lit(OPEN), name, F.lit("\n"))
-    rendered = every.select(F.col("t.conversation").alias(conversation), "perspective", F.col("turn").alias(turn), head.alias("head"), "text", own.alias("own"))
+    rendered = every.select(F.col("t.conversation").alias(conversation), "perspective", F.col("turn").alias(turn), head.alias("head"), harmless("text").alias("text"), own.alias("own"))
     whole = F.concat("head", "text", F.lit(CLOSE))
     return rendered.select(
         conversation,

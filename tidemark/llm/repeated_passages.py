@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from tidemark.llm.common import annotate, hashes, mix, stored, table, words
+from tidemark.llm.common import annotate, free_name, hashes, mix, stored, table, words
 
 WINDOW = 35
 #: Words in the short runs that anchors are chosen from.
@@ -162,9 +162,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id: str = "doc_id", t
     stays null. Every row is a document: the passages of a repeated row repeat,
     and rows may share an id. A row with a null id is compared with nothing and
     stays as it is. All other columns are kept, but for one named ``n_removed``."""
-    docs = docs.drop("n_removed").withColumn("_version", F.xxhash64(text))
-    texts = docs.select(F.col(id).alias("id"), "_version", F.col(text).alias("text")).where("id IS NOT NULL")
-    key = ["id", "_version"]
+    docs = docs.drop("n_removed")
+    columns = docs.columns
+    version, removed, done = (free_name(docs, n) for n in ("_version", "_gone", "_cut"))
+    docs = docs.withColumn(version, F.xxhash64(text))
+    texts = docs.select(F.col(id).alias("id"), F.col(version).alias("version"), F.col(text).alias("text")).where("id IS NOT NULL")
+    key = ["id", "version"]
     found = annotate(texts, ["text"], "s", ArrayType(STRETCH), lambda t: _stretches(t, window))
     stretches = stored(found.select(*key, F.explode("s").alias("s")).select(*key, "s.*"), "repeated_passages")
 
@@ -190,10 +193,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id: str = "doc_id", t
     single = windows.where("NOT known").join(twice.where("places > 1 OR known").select("code"), "code", "left_semi")
 
     gone = whole.select(*key, "start", "n").union(single.select(*key, "at", F.lit(1)))
-    gone = gone.groupBy(*key).agg(F.collect_set(F.struct("start", "n")).alias("_gone")).withColumnRenamed("id", id)
-    cut = annotate(docs.join(gone, [id, "_version"], "left"), [text, "_gone"], "_cut", CUT, lambda t, w: _cut(t, w, window))
-    kept = [F.col("_cut.text").alias(text) if c == text else F.col(c) for c in docs.columns if c != "_version"]
-    return cut.select(*kept, F.col("_cut.n_removed").alias("n_removed"))
+    gone = gone.groupBy(*key).agg(F.collect_set(F.struct("start", "n")).alias(removed)).withColumnsRenamed({"id": id, "version": version})
+    cut = annotate(docs.join(gone, [id, version], "left"), [text, removed], done, CUT, lambda t, w: _cut(t, w, window))
+    kept = [F.col(done)["text"].alias(text) if c == text else F.col(f"`{c}`") for c in columns]
+    return cut.select(*kept, F.col(done)["n_removed"].alias("n_removed"))
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:

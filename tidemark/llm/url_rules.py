@@ -38,9 +38,9 @@ def path_of(url: str) -> Column:
 
 def usual_target(url: str) -> Column:
     """The URL that the usual redirects of a web server lead to: ``https``, no
-    ``www.`` or ``m.``, no closing slash or ``.html``, and no query or fragment
+    ``www.`` or ``m.`` before a full domain, no closing slash or ``.html``, and no query or fragment
     that only tracks the visit. Null for a URL without a host."""
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^.]+\.[^.])", "")
     path = F.regexp_replace(path_of(url), r"(/|\.html?)$", "")
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike("^(utm_[a-z]+|ref)=")), "&")
