@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, line_quality, near_duplicates, packing, repeated_passages
-from tidemark.llm.common import stored, table
+from tidemark.llm.common import free_name, stored, table
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -31,9 +31,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Documents without an id are compared too, under a number made from their text."""
     own = F.coalesce("doc_id", F.expr("shiftrightunsigned(xxhash64(text), 2) | shiftleft(1L, 62)"))
-    docs = docs.withColumn("_id", own)
-    kept = near_duplicates.near_duplicates(docs, id="_id").where("kept").select("_id").distinct()
-    return docs.join(kept, "_id", "left_semi").dropDuplicates(["_id", "text"]).drop("_id")
+    number = free_name(docs, "_id")
+    docs = docs.withColumn(number, own)
+    kept = near_duplicates.near_duplicates(docs, id=number).where("kept").select(number).distinct()
+    return docs.join(kept, number, "left_semi").dropDuplicates([number, "text"]).drop(number)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
