@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tidemark.llm.common import annotate, hashes, packed, sliced, table, unpacked
+from tidemark.llm.common import hashes, packed, sliced, table, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of words, as Arrow holds them, that make a chunk. A longer text is a chunk of its own.
@@ -196,13 +196,21 @@ def decoded(docs: DataFrame, vocabulary: str, ids: str = "ids", column: str = "d
     piece, special tokens included. Bytes that are no UTF-8, as ids cut out of a
     text can leave them, become U+FFFD. Null and empty ids give an empty text."""
 
-    def join(lists: list) -> pa.Array:
-        flat = np.concatenate([np.asarray(x if x is not None else (), dtype=np.int32) for x in lists])
-        ends = np.concatenate([[0], np.cumsum([len(x) if x is not None else 0 for x in lists])]).astype(np.int32)
-        joined = pa.ListArray.from_arrays(pa.array(ends), pieces(vocabulary).take(pa.array(flat)))
-        return pa.array([b.decode("utf-8", "replace") for b in pc.binary_join(joined, b"").to_pylist()], pa.string())
+    others = [f for f in docs.schema if f.name != column]
 
-    return annotate(docs, [ids], column, StringType(), join)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            lists = batch.column(ids)
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+            found = pieces(vocabulary).take(lists.flatten())
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found), b"")
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), texts], names=[*(f.name for f in others), column])
+
+    return docs.mapInArrow(run, StructType([*others, StructField(column, StringType())]))
 
 
 def default_vocabulary() -> str:
