@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +36,7 @@ from tidemark.llm.common import hashes, packed, sliced, table, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of words, as Arrow holds them, that make a chunk. A longer text is a chunk of its own.
-CHUNK_BYTES = 48_000_000
+CHUNK_BYTES = 24_000_000
 
 #: Before a space that follows anything but white space or a character that some library takes for it.
 WORD_BORDER = r"(?= )(?<=[^\s\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff])(?= )"
@@ -63,6 +64,7 @@ def _chunk(rows: pa.Table, number: int, deals: int) -> pa.RecordBatch:
     coded = words.flatten().dictionary_encode()
     sizes = pc.fill_null(pc.list_value_length(words), 0)
     others = rows.drop_columns(["_words"]).append_column("_size", sizes).combine_chunks()
+    del words, rows
     codes, n = coded.indices.to_numpy(), len(coded.dictionary)
     by_count = np.argsort(-np.bincount(codes, minlength=n), kind="stable")
     rank = np.empty(n, dtype="<i4")
@@ -89,14 +91,19 @@ def _chunk(rows: pa.Table, number: int, deals: int) -> pa.RecordBatch:
 
 def _chunks(batches: Iterable[pa.RecordBatch], deals: int) -> Iterator[pa.RecordBatch]:
     held, size, number = [], 0, TaskContext.get().partitionId() << 32
-    for batch in sliced(batches, 200):
-        held.append(batch)
-        size += batch.nbytes
-        if size >= CHUNK_BYTES:
-            yield _chunk(pa.Table.from_batches(held), number, deals)
-            held, size, number = [], 0, number + 1
-    if size:
-        yield _chunk(pa.Table.from_batches(held), number, deals)
+    for batch in chain(sliced(batches, 200), [None]):
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+        if size >= CHUNK_BYTES or (batch is None and held):
+            rows = pa.Table.from_batches(held)
+            held, size = [], 0
+            made = _chunk(rows, number, deals)
+            del rows
+            # Idle workers stay alive: what they don't need goes back to the machine.
+            pa.default_memory_pool().release_unused()
+            yield made
+            number += 1
 
 
 def _encoder(path: str):
@@ -140,6 +147,8 @@ def _placed(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Recor
                 ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])[words]
                 ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), found.flatten())
                 yield part.drop_columns(["_size"]).append_column(column, ids)
+            del texts, parts, by_place, places
+            pa.default_memory_pool().release_unused()
 
 
 def encoded(docs: DataFrame, vocabulary: str, text: str = "text", column: str = "ids") -> DataFrame:
