@@ -196,7 +196,8 @@ def near_duplicates(
         right = distinct.select(F.col("a").alias("b"), F.col("n_shingles").alias("nb"), F.col("registers").alias("rb"))
         sized = pairs.join(left, "a").join(right, "b").where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)")
         likely = stored(_plausible(sized, percent).distinct(), "near_duplicates")
-        needed = likely.select("a").union(likely.select("b")).distinct()
+        # Stored, so that the size is known before Spark plans how to meet the texts.
+        needed = stored(likely.select("a").union(likely.select("b")).distinct(), "near_duplicates")
         sets = annotate(docs.join(needed, "a", "left_semi"), ["text"], "sa", BinaryType(), lambda texts: _sets(texts, size))
         sets = stored(sets.select("a", "sa"), "near_duplicates")
         both = likely.join(sets, "a").join(sets.select(F.col("a").alias("b"), F.col("sa").alias("sb")), "b")
