@@ -11,14 +11,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import (
+    HOT,
+    SLICE,
     Slicing,
+    slice_keys,
     with_global_number,
     with_neighbors,
     with_running_max_before,
     with_running_sum,
 )
 
-FORCE = Slicing(slice_rows=3, sample_fraction=1.0, max_hot=10)
+FORCE = Slicing(slice_rows=3, sample_fraction=1.0)
 T0 = datetime(2024, 1, 1)
 
 
@@ -69,6 +72,24 @@ def test_slicing_matches_plain_window_on_random_rows(spark, rows):
     assert _sorted(_sliced(df, FORCE)) == _sorted(_plain(df))
 
 
+def test_a_burst_is_cut_into_slices_of_equal_size(spark):
+    """Key 1 has two far-off rows and 5,000 within one second; key 2 is hot too,
+    with some null times; the others have one row each."""
+    burst = "timestamp_micros(1700000000000000 + id * 190)"
+    df = spark.range(8000).selectExpr(
+        "CASE WHEN id < 5002 THEN 1 WHEN id < 7000 THEN 2 ELSE id END AS k",
+        f"CAST(CASE WHEN id = 5000 THEN timestamp'2001-01-01' WHEN id = 5001 THEN timestamp'2031-01-01' "
+        f"WHEN id BETWEEN 6990 AND 6999 THEN NULL ELSE {burst} END AS timestamp_ntz) AS ts",
+        "id AS seq", "id % 13 AS v",
+    )
+    slicing = Slicing(slice_rows=100, sample_fraction=1.0)
+    cut, split = slice_keys(df, ["k"], "ts", slicing)
+    sizes = {(r.k, r[SLICE]): r["count"] for r in cut.where(HOT).groupBy("k", SLICE).count().collect()}
+    assert split and max(sizes.values()) <= 120 and len(sizes) >= 69
+    assert {k for k, _ in sizes} == {1, 2} and sum(sizes.values()) == 7000
+    assert _sorted(_sliced(df, slicing)) == _sorted(_plain(df))
+
+
 def test_global_number_is_consecutive_in_order(spark):
     df = _frame(spark, _hot_rows())
     got = [(r.seq, r.n) for r in with_global_number(df, ["ts", "seq"], "n", partitions=4).collect()]

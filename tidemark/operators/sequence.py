@@ -7,15 +7,18 @@ of one key's rows in one task, so a key holding a third of a table stalls the
 whole job.
 
 Here a key is *hot* when a sample shows it holds more than ``slice_rows``
-rows. Hot keys are cut into slices of contiguous order position, the window
-runs per ``(key, slice)``, and the values that cross a slice boundary (the
+rows. Hot keys are cut into slices of contiguous order position at quantiles
+of the sample, so that slices hold about equally many rows even where a key's
+rows fall in one burst. The window runs per ``(key, slice)``, and the values
+that cross a slice boundary (the
 next slice's first row, the previous slice's last row, running totals of the
 earlier slices) are computed on a table of one row per slice and joined back.
 The result is exactly what one window per key would give. Keys that are not
 hot form a single slice, and when no key is hot no stitching is planned.
 
-The list of hot keys is collected to the driver, bounded by ``max_hot``.
-Catalog-sized frames whose groups are small by construction (the steps of one
+Hot keys and cuts are collected to the driver: at most one of each per
+``slice_rows`` rows of the input. Rows with equal values in the first order
+column stay in one slice. Catalog-sized frames whose groups are small by construction (the steps of one
 restore plan, the pieces of one database) pass ``CATALOG`` and skip the
 sampling pass.
 """
@@ -25,6 +28,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,11 +37,12 @@ from tidemark.functions.scalars import micros_since_epoch
 
 SLICE = "_slice"
 HOT = "_hot"
+PLACE = "_place"
 
 DEFAULT_SLICE_ROWS = 1_000_000
 DEFAULT_SAMPLE_FRACTION = 0.01
-DEFAULT_MAX_HOT = 1000
-MAX_SLICES_PER_KEY = 10_000
+#: Rank error of the cuts, as a share of a slice.
+CUT_ERROR = 0.05
 
 
 @dataclass(frozen=True)
@@ -46,15 +51,16 @@ class Slicing:
 
     slice_rows: int = DEFAULT_SLICE_ROWS
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION
-    max_hot: int = DEFAULT_MAX_HOT
     enabled: bool = True
     # A cheaper frame with the same key and order columns to sample instead
     # of the input (for example the rows before deduplication): counting a
     # superset of rows finds a superset of the hot keys, which stays exact.
     sample_from: DataFrame | None = None
-    # Hot keys found already, as (key values..., low position, slice width)
-    # tuples, so several passes over the same keys sample once.
+    # Hot keys found already, as (key values..., number, low position, span)
+    # tuples, and the cuts between their slices, so several passes over the
+    # same keys sample once.
     hot: tuple | None = None
+    cuts: tuple = ()
 
     def sampling(self, source: DataFrame) -> Slicing:
         return replace(self, sample_from=source)
@@ -67,7 +73,6 @@ class Slicing:
             sample_fraction=float(
                 conf.get("spark.tidemark.sliceSampleFraction", str(DEFAULT_SAMPLE_FRACTION))
             ),
-            max_hot=int(conf.get("spark.tidemark.maxHotKeys", str(DEFAULT_MAX_HOT))),
         )
 
 
@@ -97,21 +102,33 @@ def find_hot_keys(df: DataFrame, keys: list[str], order_first: str, slicing: Sli
     frac = min(1.0, max(slicing.sample_fraction, 0.0))
     sample = src if frac >= 1.0 else src.sample(fraction=frac, seed=17)
     scale = 1.0 / frac if frac > 0 else 1.0
-    hot_rows = (
+    found = (
         sample.where(src_pos.isNotNull())
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(src_pos).alias("_lo"), F.max(src_pos).alias("_hi"))
         .where(F.col("_n") * F.lit(scale) > F.lit(slicing.slice_rows))
-        .orderBy(F.desc("_n"))
-        .limit(slicing.max_hot)
         .collect()
     )
-    records = []
-    for r in hot_rows:
-        pieces = min(MAX_SLICES_PER_KEY, max(1, math.ceil(r["_n"] * scale / slicing.slice_rows)))
-        width = max(1, math.ceil((r["_hi"] - r["_lo"] + 1) / pieces))
-        records.append(tuple(r[k] for k in keys) + (int(r["_lo"]), int(width)))
-    return replace(slicing, hot=tuple(records))
+    if not found:
+        return replace(slicing, hot=())
+    hot = tuple((*(r[k] for k in keys), i, r["_lo"], r["_hi"] - r["_lo"] + 1) for i, r in enumerate(found))
+    slices = math.ceil(sum(r["_n"] for r in found) * scale / slicing.slice_rows)
+    shares = [i / slices for i in range(1, slices)]
+    placed = _place(sample, keys, src_pos, hot).where(F.col(PLACE).isNotNull())
+    cuts = placed.agg(F.percentile_approx(PLACE, shares, math.ceil(slices / CUT_ERROR))).first()[0] if shares else []
+    return replace(slicing, hot=hot, cuts=tuple(sorted(set(cuts))))
+
+
+def _place(df: DataFrame, keys: list[str], pos: Column, hot: tuple) -> DataFrame:
+    """Add ``_place``: the hot key's number plus how far the row lies between the
+    key's first and last position. It grows with the position within a key, and
+    one list of cuts serves all keys. Null for other keys and null positions."""
+    fields = [T.StructField(k, df.schema[k].dataType) for k in keys]
+    fields += [T.StructField(name, T.LongType()) for name in ("_key", "_lo", "_span")]
+    # At most one row per ``slice_rows`` rows of the input.
+    found = F.broadcast(df.sparkSession.createDataFrame(list(hot), T.StructType(fields)))
+    place = F.col("_key") + (pos - F.col("_lo")) / F.col("_span")
+    return df.join(found, keys, "left").withColumns({PLACE: place, HOT: F.col("_key").isNotNull()}).drop("_key", "_lo", "_span")
 
 
 def slice_keys(
@@ -122,22 +139,15 @@ def slice_keys(
     slicing = find_hot_keys(df, keys, order_first, slicing)
     if not slicing.enabled or not slicing.hot:
         return df.withColumns({SLICE: F.lit(0).cast("long"), HOT: F.lit(False)}), False
-    pos = _position(df, order_first)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())]
-    )
-    hot = df.sparkSession.createDataFrame(list(slicing.hot), schema)
-    joined = df.join(F.broadcast(hot), keys, "left")
-    sliced = joined.withColumns(
-        {
-            SLICE: F.when(
-                F.col("_width").isNull() | pos.isNull(), F.lit(0).cast("long")
-            ).otherwise(F.floor((pos - F.col("_lo")) / F.col("_width")).cast("long")),
-            HOT: F.col("_width").isNotNull(),
-        }
-    ).drop("_lo", "_width")
+    placed = _place(df, keys, _position(df, order_first), slicing.hot)
+    edges = [-math.inf, *slicing.cuts, math.inf]
+    if len(edges) > 2:
+        cut = Bucketizer(splits=edges, inputCol=PLACE, outputCol=SLICE, handleInvalid="keep").transform(placed)
+    else:
+        cut = placed.withColumn(SLICE, F.lit(0))
+    # Null positions come first in every order, as does slice -1.
+    first = F.when(F.col(HOT) & F.col(PLACE).isNull(), -1).when(~F.col(HOT), 0)
+    sliced = cut.withColumn(SLICE, F.coalesce(first, F.col(SLICE)).cast("long")).drop(PLACE)
     # Rows already dealt by key would satisfy the window and keep a hot key in one task.
     return sliced.repartition(*keys, SLICE), True
 

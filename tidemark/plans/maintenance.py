@@ -379,16 +379,17 @@ def monthly_headcount(spark: SparkSession, root: str) -> DataFrame:
     covered = coverage(v)
     # Hot keys are looked for in the raw rows, before deduplication.
     slicing = find_hot_keys(
-        covered, ["employee_id", "department"], "lo", Slicing.from_session(covered).sampling(coverage(t.stacked()))
+        covered, ["employee_id", "department"], "valid_from", Slicing.from_session(covered).sampling(coverage(t.stacked()))
     )
 
     # Distinct employees: merge each employee's overlapping ranges per department.
+    # A later start never has an earlier first month.
     keys = ["employee_id", "department"]
-    ordered = with_running_max_before(covered, keys, ["lo", "hi", "valid_from"], "hi", "_reach", slicing)
-    starts = ordered.withColumn(
-        "_new", F.when(F.col("_reach").isNull() | (F.col("lo") > F.col("_reach")), 1).otherwise(0)
-    )
-    runs = with_running_sum(starts, keys, ["lo", "hi", "valid_from"], "_new", "_run", slicing)
+    ordered = with_running_max_before(covered, keys, ["valid_from", "hi"], "hi", "_reach", slicing)
+    overlaps = F.coalesce(F.col("lo") <= F.col("_reach"), F.lit(False)).cast("int")
+    starts = ordered.withColumn("_overlaps", overlaps).withColumn("_new", 1 - F.col("_overlaps"))
+    # Of equal rows, the one that opens a run counts first.
+    runs = with_running_sum(starts, keys, ["valid_from", "hi", "_overlaps"], "_new", "_run", slicing)
     merged = runs.groupBy(*keys, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
     zero = F.lit(0).cast("decimal(20,2)")

@@ -30,7 +30,6 @@ RUNTIME_SETTINGS = {
 # The library's own settings, read from the session when a job runs:
 #   spark.tidemark.sliceRows            most rows of one key sorted by one window task
 #   spark.tidemark.sliceSampleFraction  sample used to find keys above that size
-#   spark.tidemark.maxHotKeys           bound on the hot-key list collected to the driver
 #   spark.tidemark.streamBuckets        key buckets of the feed stream's state
 
 
