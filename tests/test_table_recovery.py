@@ -20,6 +20,7 @@ from tidemark.sources.tables import EMPLOYEE, EMPLOYEE_SPEC, PEOPLE
         (table_recovery.reload_with_new_keys, table_recovery.RELOAD_WITH_NEW_KEYS_SQL),
         (employee_backups.backup_and_restore_employees, employee_backups.BACKUP_AND_RESTORE_EMPLOYEES_SQL),
         (employee_backups.backup_employee_diff, employee_backups.BACKUP_EMPLOYEE_DIFF_SQL),
+        (employee_backups.diff_by_checksum, employee_backups.DIFF_BY_CHECKSUM_SQL),
         (backups.history_from_full_backups, backups.HISTORY_FROM_FULL_BACKUPS_SQL),
         (people.edits_with_editor, people.EDITS_WITH_EDITOR_SQL),
     ],

@@ -21,7 +21,7 @@ from tidemark.operators import feed as feeds
 from tidemark.operators import recovery
 from tidemark.plans.change_feed import APPLY_CHANGE_FEED_SQL, apply_change_feed
 from tidemark.session import job_dir
-from tidemark.sources import store
+from tidemark.sources import range_pieces, store
 from tidemark.sources.tables import EMPLOYEE, SCHEMAS, read
 
 STATE = f"{EMPLOYEE}, _seq BIGINT, _live BOOLEAN"
@@ -143,3 +143,34 @@ UNION ALL
 SELECT 'tombstone', employee_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 FROM employee_current WHERE employee_id NOT IN (SELECT employee_id FROM t)
 """
+
+
+def diff_by_checksum(spark: SparkSession, root: str) -> DataFrame:
+    """The differential that the last hundredth of the change feed makes, against a
+    full backup taken before it. Ranges of employees in which nothing changed are
+    recognised by their checksums and not compared."""
+    path = job_dir(spark, "diff_by_checksum")
+    current = read(spark, root, "employee_current")
+    decided = feeds.committed(feeds.valid_changes(feeds.dedupe(read(spark, root, "employee_changes"))), read(spark, root, "change_commits"))
+    end = decided.agg(F.coalesce(F.max("change_seq"), F.lit(0))).first()[0]
+
+    def table_after(changes: DataFrame) -> DataFrame:
+        return _live(feeds.newest_states(feeds.starting_states(current).unionByName(feeds.states_after(changes, current.columns))))
+
+    range_pieces.take_full(table_after(decided.where(F.col("change_seq") <= end * 99 // 100)), f"{path}/full", "employee_id")
+    now = store.materialize(table_after(decided), f"{path}/now")
+    return store.materialize(range_pieces.diff_since(spark, f"{path}/full", now, f"{path}/differing"), f"{path}/diff")
+
+
+DIFF_BY_CHECKSUM_SQL = f"""
+WITH decided AS (
+  SELECT * FROM employee_changes WHERE employee_id IS NOT NULL AND op IN ('I', 'U', 'D')
+  AND txn_id IN (SELECT txn_id FROM change_commits WHERE status = 'committed')),
+earlier AS (SELECT * FROM decided WHERE change_seq <= (SELECT max(change_seq) * 99 // 100 FROM decided)),
+b AS ({APPLY_CHANGE_FEED_SQL.replace("employee_changes", "earlier")}),
+t AS ({APPLY_CHANGE_FEED_SQL})
+SELECT 'row' AS op, * FROM (SELECT * FROM t EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'tombstone', employee_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM b WHERE employee_id NOT IN (SELECT employee_id FROM t)
+"""
