@@ -67,12 +67,14 @@ class Spec:
 @dataclass(frozen=True)
 class Source:
     """Stored history: a folder by month or a plain file. Of its months, those up
-    to ``after`` and those from ``before`` on are not part of the table."""
+    to ``after`` and those from ``before`` on are not part of the table. Files written
+    before a change of the table's schema keep theirs, as JSON in ``written_as``."""
 
     path: str
     partitioned: bool
     after: str | None = None
     before: str | None = None
+    written_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ class Versioned:
     clean: bool = False
     # Where the rows are stored, when the pair was loaded from storage.
     current_path: str | None = None
+    current_written_as: str | None = None
     history_sources: tuple[Source, ...] = ()
     # False keeps all history: a restored table must not expire what it just got back.
     retention: bool = True

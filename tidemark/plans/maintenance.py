@@ -85,6 +85,22 @@ FROM (SELECT 'current' AS source, * FROM employee_current
 """
 
 
+def change_stored_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The stored employee table with a salary of four decimal places and without
+    addresses, changed by its description alone: no row is written again."""
+    path = job_dir(spark, "change_stored_schema")
+    stored = store.save_versioned(employees(spark, root), f"{path}/before")
+    return store.change_schema(stored, f"{path}/after", {"annual_salary": "decimal(19,4)"}, ("address",)).stacked("source")
+
+
+CHANGE_STORED_SCHEMA_SQL = """
+SELECT source, employee_id, name, position, department,
+       CAST(annual_salary AS DECIMAL(19,4)) AS annual_salary, valid_from, valid_to
+FROM (SELECT 'current' AS source, * FROM employee_current
+      UNION ALL SELECT 'history', * FROM employee_history)
+"""
+
+
 def truncate_history(spark: SparkSession, root: str) -> DataFrame:
     """All history discarded through a versioned operation and stored as a
     new table with an empty history; the current table is unchanged."""

@@ -11,7 +11,8 @@ is incomplete and is not read. Every write goes to a new folder and fails if
 the folder exists, so nothing is overwritten: a changed table is a new folder,
 whose description may name files of the old one. Retention and archival move
 whole months from one description to another and rewrite only the month in which
-the cutoff lies.
+the cutoff lies. A change of schema writes no rows: files keep the schema they were
+written in, and readers map it to the table's.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import asdict, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.scalars import month_text
 from tidemark.model import MONTH, Source, Spec, Versioned
@@ -99,7 +101,7 @@ def save_versioned(
     until it exists the table is not readable."""
     refuse_plain_overwrite(t.current.sparkSession, path)
     write(t.current, f"{path}/current")
-    t = replace(t, current_path=f"{path}/current", clean=t.clean if clean is None else clean)
+    t = replace(t, current_path=f"{path}/current", current_written_as=None, clean=t.clean if clean is None else clean)
     return _describe(t, path, [*history_sources, _write_history(t.history, t.spec, f"{path}/history")])
 
 
@@ -122,6 +124,7 @@ def _describe(t: Versioned, path: str, sources: list[Source | str]) -> Versioned
             "valid_to": spec.valid_to,
             "schema": t.current.schema.json(),
             "current": t.current_path,
+            "current_written_as": t.current_written_as,
             "history": [asdict(s) for s in sources],
             "clean": t.clean,
             "retention": t.retention,
@@ -135,22 +138,20 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     """Read a stored pair with its declared schema. History keeps a month
     column for pruning (``Versioned.versions`` drops it); history files that
     were not written partitioned derive it from ``valid_to``."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
     desc = read_json_line(spark, f"{path}/_description")
     if desc is None:
         raise FileNotFoundError(f"no versioned table description under {path}")
     schema = StructType.fromJson(json.loads(desc["schema"]))
     spec = spec or Spec(keys=tuple(desc["keys"]), valid_from=desc["valid_from"], valid_to=desc["valid_to"])
-    current = spark.read.schema(schema).parquet(desc["current"])
-    hist_schema = StructType(schema.fields + [StructField(MONTH, StringType())])
+    current_written_as = desc.get("current_written_as")
+    current = _read(spark, desc["current"], schema, current_written_as)
     sources = tuple(Source(**s) for s in desc["history"])
     history = None
     for source in sources:
         if source.partitioned:
-            part = spark.read.schema(hist_schema).parquet(source.path)
+            part = _read(spark, source.path, schema, source.written_as, [StructField(MONTH, StringType())])
         else:
-            part = spark.read.schema(schema).parquet(source.path)
+            part = _read(spark, source.path, schema, source.written_as)
             part = part.withColumn(MONTH, month_text(spec.valid_to))
         if source.after is not None:  # rows without an end have no month: they never expire
             part = part.where(F.col(MONTH).isNull() | (F.col(MONTH) > source.after))
@@ -163,12 +164,59 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
         spec,
         bool(desc.get("clean")),
         current_path=desc["current"],
+        current_written_as=current_written_as,
         history_sources=sources,
         retention=desc.get("retention", True),
         applied_paths=tuple(desc.get("applied", ())),
     )
 
 
+def _read(
+    spark: SparkSession, path: str, schema: StructType, written_as: str | None, partitions: list[StructField] = []
+) -> DataFrame:
+    """Files in the table's schema, whatever schema they were written in."""
+    files = StructType.fromJson(json.loads(written_as)) if written_as else schema
+    rows = spark.read.schema(StructType([*files.fields, *partitions])).parquet(path)
+    if not written_as:
+        return rows
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in [*schema.fields, *partitions]])
+
+
+def misfits(t: Versioned, retype: dict[str, str]) -> DataFrame:
+    """Values that new column types can't hold: they don't come back unchanged when
+    cast to the new type and back. One row per version and column."""
+    rows = t.stacked("source")
+
+    def misfit(column: str, dtype: str) -> Column:
+        back = F.col(column).try_cast(dtype).try_cast(t.current.schema[column].dataType)
+        value = F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value"))
+        return F.when(~F.col(column).eqNullSafe(back), value)
+
+    found = F.filter(F.array(*[misfit(c, d) for c, d in retype.items()]), lambda m: m.isNotNull())
+    return rows.select("source", *t.spec.keys, *t.spec.period, F.explode(found).alias("_m")).select("*", "_m.*").drop("_m")
+
+
+def change_schema(t: Versioned, path: str, retype: dict[str, str] | None = None, drop: tuple[str, ...] = ()) -> Versioned:
+    """A stored table with retyped and dropped columns, as a new table at ``path``
+    that shares all files with ``t``. Only a description is written.
+
+    Values that don't fit are looked for first. If there are any, they are written
+    to ``path``/misfits and the change is refused."""
+    spark, retype = t.current.sparkSession, retype or {}
+    refuse_plain_overwrite(spark, path)
+    if t.current_path is None:
+        raise ValueError("only a stored table can change its schema without writing rows")
+    allowed = t.spec.assignable(t.current)
+    if wrong := [c for c in (*retype, *drop) if c not in allowed]:
+        raise ValueError(f"cannot change {', '.join(wrong)}: not a plain column of the table")
+    if retype and not materialize(misfits(t, retype), f"{path}/misfits").isEmpty():
+        raise ValueError(f"some values do not fit the new types: see {path}/misfits")
+    before = t.current.schema.json()
+    changed = t.current.withColumns({c: F.col(c).cast(d) for c, d in retype.items()}).drop(*drop)
+    sources = [replace(s, written_as=s.written_as or before) for s in t.history_sources]
+    return _describe(replace(t, current=changed, current_written_as=t.current_written_as or before), path, sources)
+
+
 def _month_of(spark: SparkSession, cutoff: Column) -> str:
     return spark.range(1).select(month_text(cutoff)).first()[0]
 
@@ -196,5 +244,5 @@ def archive(t: Versioned, cutoff: Column, path: str) -> Versioned:
     month = _month_of(spark, cutoff)
     part = t.history.where((F.col(MONTH) == month) & (F.col(t.spec.valid_to) < cutoff))
     earlier = [replace(s, before=min(month, s.before or month)) for s in t.history_sources if s.after is None or s.after < month]
-    own = replace(t, current_path=write(t.current.limit(0), f"{path}/current"))
+    own = replace(t, current_path=write(t.current.limit(0), f"{path}/current"), current_written_as=None)
     return _describe(own, path, [*earlier, _write_history(part, t.spec, f"{path}/history")])
