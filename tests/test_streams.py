@@ -2,11 +2,12 @@
 batch jobs', however the input is cut into files and however often the
 stream is stopped and restarted."""
 
+import glob
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_root
 
 from tidemark.plans import change_feed as cf
 from tidemark.plans import people as pp
@@ -67,6 +68,32 @@ def test_late_decisions_and_changes_out_of_order_give_the_batch_tables(spark, ro
     assert spark.read.parquet(f"{out}/batches/*/closed").where("_n > 0").count() > 0
 
 
+def test_changes_in_order_do_not_read_earlier_batches(spark):
+    """The feed lands in order of change time, so states alone give the history."""
+    root = data_root("sf0.001")
+    table = pq.read_table(table_path(root, "employee_changes")).sort_by([("changed_at", "ascending"), ("change_seq", "ascending")])
+    folder, out = tempfile.mkdtemp(prefix="arrive-"), tempfile.mkdtemp(prefix="stream-")
+    # Copies arrive with the first of their kind; a cut between them would bring one back later.
+    numbers = table["change_seq"].to_pylist()
+    cuts = [0, *(next(i for i in range(len(numbers) * n // 3, len(numbers)) if numbers[i] != numbers[i - 1]) for n in (1, 2)), len(numbers)]
+    base, commits = employees(spark, root), read(spark, root, "change_commits")
+    for i in range(3):
+        if i == 2:  # Deliberately corrupted for this test: reading the first batch would fail.
+            for file in glob.glob(f"{out}/batches/000000000000-*/classified/*.parquet"):
+                with open(file, "r+b") as f:
+                    f.write(b"x" * 64)
+                    f.truncate(64)
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), f"{folder}/part-{i}.parquet")
+        result = fs.apply_feed_stream(spark, folder, base, commits, out, buckets=4)
+    batch = cf.apply_feed(
+        base, read(spark, root, "employee_changes"), commits, tempfile.mkdtemp(prefix="batch-") + "/job", [table_path(root, "employee_history")]
+    )
+    assert _rows(result.current) == _rows(batch.current)
+    columns = batch.current.columns
+    difference = result.history.select(columns).exceptAll(batch.history_rows().select(columns))
+    assert difference.isEmpty() and result.history.count() == batch.history_rows().count()
+
+
 def test_apply_change_feed_stream_single_batch(spark, root, duck):
     assert_same_rows(fs.apply_change_feed_stream(spark, root), duck, cf.APPLY_CHANGE_FEED_SQL)
 

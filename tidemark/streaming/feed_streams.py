@@ -79,8 +79,10 @@ def apply_feed_stream(
     every bucket to the folder with its latest state. A change that arrives
     again or out of order is not the key's last and leaves that state as it is.
 
-    Each batch appends the versions that it closed to ``closed``. Where a change
-    came out of order, it also takes back those that the change split. The table
+    Each batch appends the versions that it closed to ``closed``, which follow from
+    the keys' states before the batch. Where a change came out of order, it also
+    takes back the versions that the change split; only then are earlier changes
+    read again, and only those of such keys are used. The table
     after the run is stored in a new folder under ``out``/tables and returned.
     """
     log = BatchLog(out)
@@ -103,15 +105,25 @@ def apply_feed_stream(
         rows = spark.read.schema(CLASSIFIED).parquet(f"{last['path']}/classified")
         return rows.where(F.col("reason") == feeds.PENDING).drop("reason")
 
-    def closed_by(changes: DataFrame, n: int) -> DataFrame:
-        closed = writes.apply_changes(base, feeds.dedupe(changes), "changed_at", "change_seq", "op").closed
+    def closed_by(changes: DataFrame, n: int, start: Versioned = base) -> DataFrame:
+        closed = writes.apply_changes(start, feeds.dedupe(changes), "changed_at", "change_seq", "op").closed
         return closed.select(*cols, F.lit(n).cast("long").alias("_n"))
 
-    def newly_closed(ready: DataFrame) -> DataFrame:
-        """What the changes add to the closed versions of their keys, and take from them."""
+    def newly_closed(ready: DataFrame, before: DataFrame, work: str) -> DataFrame:
+        """What the changes add to the closed versions of their keys, and take from
+        them. ``before`` holds the keys' states without these changes."""
+        place = F.struct(F.col("valid_from").alias("at"), F.col("_seq").alias("seq"))
+        reached = before.select(key, place.alias("_reached"))
+        now = F.struct(F.col("changed_at").alias("at"), F.col("change_seq").alias("seq"))
+        behind = store.materialize(ready.join(reached, key).where(now <= F.col("_reached")).select(key).distinct(), work)
+        states = base.with_tables(current=before.where("_live").select(*cols))
+        closed = closed_by(ready.join(behind, key, "left_anti"), 1, states)
+        if behind.isEmpty():
+            return net(closed)
+        ready = ready.join(behind, key, "left_semi")
         applied = log.read_all(spark, "classified", CLASSIFIED).drop("batch_id").where(F.col("reason").isNull())
         earlier = applied.join(ready.select(key).distinct(), key, "left_semi").select(*ready.columns)
-        return net(closed_by(earlier.unionByName(ready), 1).unionByName(closed_by(earlier, -1)))
+        return net(closed.unionByName(closed_by(earlier.unionByName(ready), 1)).unionByName(closed_by(earlier, -1)))
 
     def net(closed: DataFrame) -> DataFrame:
         return closed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0")
@@ -123,11 +135,13 @@ def apply_feed_stream(
         ready = classified.where(F.col("reason").isNull())
         # At most ``n`` bucket numbers reach the driver.
         touched = sorted(r[0] for r in ready.select(_bucket_of(key, n)).distinct().collect())
+        before = bucket_state(touched)
         if touched:
-            state = feeds.newest_states(bucket_state(touched).unionByName(feeds.states_after(ready, cols)))
+            state = feeds.newest_states(before.unionByName(feeds.states_after(ready, cols)))
             store.write(state.withColumn("bucket", _bucket_of(key, n)), f"{attempt}/state", ["bucket"])
         paths = bucket_paths() | {b: attempt for b in touched}
-        last = log.commit(spark, batch_id, {"closed": newly_closed(ready)}, attempt, {"buckets": {str(b): p for b, p in paths.items()}}, step)
+        closed = newly_closed(ready, before, f"{attempt}/behind")
+        last = log.commit(spark, batch_id, {"closed": closed}, attempt, {"buckets": {str(b): p for b, p in paths.items()}}, step)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not log.is_committed(spark, batch_id):
