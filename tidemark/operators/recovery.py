@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import checksum
+from tidemark.operators.differences import differing_rows
 from tidemark.operators.sequence import CATALOG, Slicing, with_running_max_before, with_running_sum
 
 CHANGE_OPS = ("insert", "update", "delete")
@@ -172,9 +174,7 @@ def compare_tables(expected: DataFrame, actual: DataFrame, keys: list[str]) -> t
     """Prove that a restored table is right: a one-row summary (row counts,
     duplicate keys in ``actual``, order-free checksums and whether all
     agree) and the rows that differ, each side against the other, repeats
-    counted (``exceptAll`` both ways)."""
-    from tidemark.functions.scalars import checksum
-
+    counted."""
     cols = expected.columns
     actual = actual.select(*cols)
     exp = expected.agg(F.count(F.lit(1)).alias("expected_rows"), checksum(cols).alias("expected_checksum"))
@@ -190,6 +190,4 @@ def compare_tables(expected: DataFrame, actual: DataFrame, keys: list[str]) -> t
         & (F.col("actual_rows") == F.col("actual_keys"))
         & F.col("expected_checksum").eqNullSafe(F.col("actual_checksum")),
     )
-    missing = expected.exceptAll(actual).withColumn("side", F.lit("missing"))
-    extra = actual.exceptAll(expected).withColumn("side", F.lit("extra"))
-    return summary, missing.unionByName(extra)
+    return summary, differing_rows(expected, actual)

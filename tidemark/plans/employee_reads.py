@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import travel
+from tidemark.session import job_dir
+from tidemark.sources import snapshots, store
 from tidemark.sources.sql_functions import register
 from tidemark.sources.tables import employees, read
 
@@ -23,6 +25,7 @@ EMPLOYEE_COLS = [
 
 # The instant and range used by the travel jobs below.
 AS_OF_INSTANT = "2023-06-30 12:00:00"
+FAR_BACK = "2020-03-15 12:00:00"
 RANGE_START = "2022-01-01 00:00:00"
 RANGE_END = "2022-07-01 00:00:00"
 
@@ -68,6 +71,18 @@ WHERE valid_from <= TIMESTAMP '{AS_OF_INSTANT}' AND valid_to > TIMESTAMP '{AS_OF
 """
 
 
+def as_of_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The employee table years back, read from the nearest stored snapshot instead
+    of the whole history since. Stores the table and its ladder of snapshots first."""
+    path = job_dir(spark, "as_of_from_snapshots")
+    table = store.save_versioned(employees(spark, root), f"{path}/table")
+    snapshots.store_ladder(table, f"{path}/ladder")
+    return snapshots.as_of(table, f"{path}/ladder", FAR_BACK)
+
+
+AS_OF_FROM_SNAPSHOTS_SQL = AS_OF_SQL.replace(AS_OF_INSTANT, FAR_BACK)
+
+
 def between(spark: SparkSession, root: str) -> DataFrame:
     """Versions live in a range, including those starting at its end."""
     return travel.between(employees(spark, root), RANGE_START, RANGE_END)

@@ -183,6 +183,24 @@ SELECT CASE WHEN valid_to < TIMESTAMP '{WINDOW_STARTS[0]}' THEN 'archive 1'
 FROM employee_history GROUP BY 1, 2
 """
 
+
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge employee history that came in one write per month into few folders.
+    Returns the history as read from the merged table."""
+    path = job_dir(spark, "compact_history")
+    table = employees(spark, root)
+    history = store.materialize(table.history.withColumn("_write", F.coalesce(F.month("valid_to"), F.lit(0))), f"{path}/arrived")
+    writes = []
+    for number in range(12):
+        rows = history.where(F.col("_write") == number).drop("_write").withColumn(MONTH, month_text("valid_to"))
+        writes.append(store.write(rows, f"{path}/writes/{number}/history", [MONTH]))
+    last = history.where(F.col("_write") == 12).drop("_write")
+    many = store.save_versioned(table.with_tables(history=last), f"{path}/table", history_sources=writes)
+    return store.compact(many, f"{path}/compacted").history_rows()
+
+
+COMPACT_HISTORY_SQL = "SELECT * FROM employee_history"
+
 RETENTION_NOW = "2025-01-01 00:00:00"
 
 

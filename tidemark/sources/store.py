@@ -18,7 +18,9 @@ written in, and readers map it to the table's.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,18 +148,7 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     current_written_as = desc.get("current_written_as")
     current = _read(spark, desc["current"], schema, current_written_as)
     sources = tuple(Source(**s) for s in desc["history"])
-    history = None
-    for source in sources:
-        if source.partitioned:
-            part = _read(spark, source.path, schema, source.written_as, [StructField(MONTH, StringType())])
-        else:
-            part = _read(spark, source.path, schema, source.written_as)
-            part = part.withColumn(MONTH, month_text(spec.valid_to))
-        if source.after is not None:  # rows without an end have no month: they never expire
-            part = part.where(F.col(MONTH).isNull() | (F.col(MONTH) > source.after))
-        if source.before is not None:
-            part = part.where(F.col(MONTH) < source.before)
-        history = part if history is None else history.unionByName(part)
+    history = read_history(spark, sources, schema, spec)
     return Versioned(
         current,
         history,
@@ -171,6 +162,23 @@ def load_versioned(spark: SparkSession, path: str, spec: Spec | None = None) ->
     )
 
 
+def read_history(spark: SparkSession, sources: Iterable[Source], schema: StructType, spec: Spec) -> DataFrame:
+    """The rows of some stored history with their month."""
+    parts = []
+    for source in sources:
+        if source.partitioned:
+            part = _read(spark, source.path, schema, source.written_as, [StructField(MONTH, StringType())])
+        else:
+            part = _read(spark, source.path, schema, source.written_as)
+            part = part.withColumn(MONTH, month_text(spec.valid_to))
+        if source.after is not None:  # rows without an end have no month: they never expire
+            part = part.where(F.col(MONTH).isNull() | (F.col(MONTH) > source.after))
+        if source.before is not None:
+            part = part.where(F.col(MONTH) < source.before)
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _read(
     spark: SparkSession, path: str, schema: StructType, written_as: str | None, partitions: list[StructField] = []
 ) -> DataFrame:
@@ -246,3 +254,24 @@ def archive(t: Versioned, cutoff: Column, path: str) -> Versioned:
     earlier = [replace(s, before=min(month, s.before or month)) for s in t.history_sources if s.after is None or s.after < month]
     own = replace(t, current_path=write(t.current.limit(0), f"{path}/current"), current_written_as=None)
     return _describe(own, path, [*earlier, _write_history(part, t.spec, f"{path}/history")])
+
+
+def compact(t: Versioned, path: str) -> Versioned:
+    """A stored table whose many small history folders are merged into one, as a new
+    table at ``path``. Reads give the same rows.
+
+    Going back from the newest folder, each that holds no more rows than all after
+    it together is merged with them. Large folders stay where they are, so a row is
+    written again only when its folder at least doubles."""
+    spark, sources = t.current.sparkSession, t.history_sources
+    refuse_plain_overwrite(spark, path)
+    folders = [read_history(spark, [s], t.current.schema, t.spec).select(F.lit(i).alias("i")) for i, s in enumerate(sources)]
+    rows = dict(reduce(DataFrame.union, folders).groupBy("i").count().collect())
+    start, newer = len(sources) - 1, rows.get(len(sources) - 1, 0)
+    while start > 0 and rows.get(start - 1, 0) <= newer:
+        start -= 1
+        newer += rows.get(start, 0)
+    if start == len(sources) - 1:
+        return _describe(t, path, list(sources))
+    merged = read_history(spark, sources[start:], t.current.schema, t.spec)
+    return _describe(t, path, [*sources[:start], _write_history(merged, t.spec, f"{path}/history")])
