@@ -4,16 +4,17 @@ The model predicts every word from the ``REACH`` words before it. The context is
 the sum of their vectors, each weighted by a vector of its position; its product
 with a vector of each output, plus a bias, gives the outputs' probabilities.
 
-A word is predicted in two steps, so that the cost stays bounded as the
+A word is predicted in three steps, so that the cost stays bounded as the
 vocabulary grows. The first step chooses one of the ``TOP`` most frequent words
-or a class of other words, the second a word of that class. Classes are ranges of
-all words in order of their endings. Up to ``VECTORS`` frequent words have
-vectors; all others of a class share one, and their shares in it are those of
-their smoothed counts. So every word has a probability, and they add up to one.
-
-The first step is trained with noise-contrastive estimation: the model learns to
-tell the outputs of a text from outputs drawn by frequency. Classes are small
-enough for exact gradients. Each partition trains on its own documents from
+or a group of classes, the second a class of that group, the third a word of that
+class. Classes are ranges of all other words in order of their endings, and groups
+are neighbouring classes. Up to ``VECTORS`` frequent words have vectors; all others
+of a class share one, and their shares in it are those of their smoothed counts. So
+every word has a probability, and they add up to one.
+
+The first and the last step are trained with noise-contrastive estimation: the model
+learns to tell the outputs of a text from outputs drawn by frequency. Groups have few
+classes, which allows exact gradients. Each partition trains on its own documents from
 common weights, and the changes are averaged, in ``ROUNDS`` rounds that each take
 another share of the documents. Counts cover all training texts: frequent words
 go to every worker in a table of bounded size, the rest are looked up by a join.
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -35,7 +37,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from tidemark.llm.common import hashes, sliced, stored, table, words
 
-TOP = 128
+TOP = 64
 #: Words with vectors of their own; every worker holds these and their gradients' sums.
 VECTORS = 65_536
 WIDTH = 24
@@ -44,6 +46,8 @@ REACH = 4
 #: Words whose counts every worker holds.
 HELD = 200_000
 NOISE = 64
+#: Words of a class drawn to tell its words in a text from.
+DRAWS = 4
 ROUNDS = 2
 #: Words per training step, and words for which one more partition trains.
 BATCH = 16_384
@@ -89,32 +93,37 @@ class Model:
     """``held`` are sorted hashes of frequent words, with their ``counts`` and
     ``output``. Outputs are the most frequent words, then class by class its words
     with vectors and one for all its others; ``ends`` is where each class ends,
-    ``bounds`` the order from which on the next one starts. ``share`` is how
-    frequent each choice of the first step is, ``spread`` the log of what a word's
-    count is divided by within its output.
+    ``bounds`` the order from which on the next one starts, and ``span`` how many
+    classes a group has. ``share`` is how frequent each choice of the first step is,
+    ``within`` each word in its class, ``spread`` the log of what a word's count is
+    divided by within its output.
 
-    Weights are vectors of words as context (``inputs``), of the choices of both
-    steps with their biases (``heads``, ``members``), and of positions (``reach``)."""
+    Weights are vectors of words as context (``inputs``), of the choices of the three
+    steps with their biases (``heads``, ``classes``, ``members``), and of positions
+    (``reach``)."""
 
     held: np.ndarray
     counts: np.ndarray
     output: np.ndarray
     bounds: np.ndarray
     ends: np.ndarray
+    span: int
     share: np.ndarray
+    within: np.ndarray
     spread: np.ndarray
     inputs: np.ndarray
     heads: np.ndarray
+    classes: np.ndarray
     members: np.ndarray
     reach: np.ndarray
 
     @property
     def weights(self) -> dict[str, np.ndarray]:
-        return {name: getattr(self, name) for name in ("inputs", "heads", "members", "reach")}
+        return {name: getattr(self, name) for name in ("inputs", "heads", "classes", "members", "reach")}
 
     @property
     def top(self) -> int:
-        return len(self.heads) - len(self.ends)
+        return int(self.ends[-1]) - len(self.members)
 
     def places(self, some: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Of each word its place in ``held`` or -1, and its output. ``known``
@@ -144,42 +153,52 @@ class Model:
         sizes = np.array([len(d) + REACH for d in documents])
         own = np.ones(len(row), bool)
         own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(REACH)).ravel()] = False
-        near = self.inputs[row]
+        near = self.inputs.take(row, axis=0)
         context = np.zeros((len(row), WIDTH + 1), np.float32)
         for back, weights in enumerate(self.reach, 1):
             context[back:, :-1] += weights * near[:-back]
         context[:, -1] = 1
         return row, near, own, context[own]
 
-    def _classes(self, ids: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, int, int]]]:
-        """The first step's choice for each output, and for each class that occurs
-        the places of its outputs in ``ids`` and the range of its members."""
-        kind = np.where(ids < self.top, ids, self.top + np.searchsorted(self.ends, ids, side="right"))
-        order = np.argsort(kind.astype(np.int16 if len(self.heads) < 2**15 else np.int64), kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(self.top, len(self.heads) + 1))
-        starts = np.append(self.top, self.ends[:-1]) - self.top
-        present = np.flatnonzero(np.diff(cuts))
-        return kind, ((order[cuts[c] : cuts[c + 1]], starts[c], self.ends[c] - self.top) for c in present)
+    def _choices(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first step's choice for each output; and the places of the outputs that
+        take further steps, class by class, with their classes."""
+        deep = np.flatnonzero(ids >= self.top)
+        kind = np.searchsorted(self.ends, ids[deep], side="right")
+        first = ids.copy()
+        first[deep] = self.top + kind // self.span
+        order = np.argsort(kind.astype(np.int16 if len(self.ends) < 2**15 else np.int64), kind="stable")
+        return first, deep[order], kind[order]
+
+    def _groups(self, kind: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each group that occurs in the ordered classes, where it does and its classes."""
+        starts = np.arange(0, len(self.ends) + self.span, self.span)
+        cuts = np.searchsorted(kind, starts)
+        return ((slice(a, b), slice(c, c + self.span)) for a, b, c in zip(cuts, cuts[1:], starts) if a < b)
 
     def train(self, documents: list[np.ndarray], random: np.random.Generator, sums: dict[str, np.ndarray]) -> None:
         """One step on the outputs of some documents; changes the weights in place."""
         row, near, own, context = self._contexts(documents)
         ids = row[own]
-        kind, classes = self._classes(ids)
+        first, deep, kind = self._choices(ids)
         noise = random.choice(len(self.share), NOISE, p=self.share)
         offset = np.log(NOISE * self.share).astype(np.float32)
-        chosen = self.heads[kind]
-        right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[kind])
+        chosen = self.heads.take(first, axis=0)
+        right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[first])
         wrong = _logistic(context @ self.heads[noise].T - offset[noise])
         slope = right[:, None] * chosen - wrong @ self.heads[noise]
-        heads, change = _summed(np.append(kind, noise), np.vstack([right[:, None] * context, -wrong.T @ context]))
-        for at, start, end in classes:
-            members, here = self.members[start:end], context[at]
-            errors, total, _ = _exponentials(here @ members.T)
-            errors *= -1 / total[:, None]
-            errors[np.arange(len(at)), ids[at] - self.top - start] += 1
-            slope[at] += errors @ members
-            _step(self.members[start:end], sums["members"][start:end], errors.T @ here)
+        changes = [("heads", *_summed(np.append(first, noise), np.vstack([right[:, None] * context, -wrong.T @ context])))]
+        if len(deep):
+            here = context.take(deep, axis=0)
+            member, change, further = self._words(here, ids[deep] - self.top, kind, random)
+            changes.append(("members", member, change))
+            for at, group in self._groups(kind):
+                errors, total, _ = _exponentials(here[at] @ self.classes[group].T)
+                errors *= -1 / total[:, None]
+                errors[np.arange(len(errors)), kind[at] - group.start] += 1
+                further[at] += errors @ self.classes[group]
+                _step(self.classes[group], sums["classes"][group], errors.T @ here[at])
+            slope[deep] += further
         # What each word added to the contexts of the words after it.
         after = np.zeros_like(near)
         after[own] = slope[:, :-1]
@@ -187,23 +206,52 @@ class Model:
         for i, weights in enumerate(self.reach, 1):
             back[:-i] += weights * after[i:]
         reach = np.array([np.einsum("ij,ij->j", after[i:], near[:-i]) for i in range(1, REACH + 1)])
-        for name, rows, change in (("heads", heads, change), ("reach", slice(None), reach), ("inputs", *_summed(row, back))):
-            weights, total = self.weights[name][rows], sums[name][rows]
+        for name, rows, change in (*changes, ("reach", np.arange(REACH), reach), ("inputs", *_summed(row, back))):
+            weights, total = self.weights[name].take(rows, axis=0), sums[name].take(rows, axis=0)
             _step(weights, total, change)
             self.weights[name][rows], sums[name][rows] = weights, total
 
+    def _words(
+        self, context: np.ndarray, member: np.ndarray, kind: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The last step's gradients: members and their changes, and those of the
+        contexts. Words of one class, which stand together, share their noise."""
+        new = np.diff(kind, prepend=-1) > 0
+        starts, which = np.flatnonzero(new), np.cumsum(new) - 1
+        present = kind[starts]
+        begin = np.append(self.top, self.ends[:-1])[present] - self.top
+        drawn = np.searchsorted(self.drawn, present[:, None] + random.random((len(present), DRAWS)))
+        drawn = np.clip(drawn, begin[:, None], self.ends[present][:, None] - self.top - 1)
+        offset = np.log(DRAWS * self.within).astype(np.float32)
+        chosen, others = self.members.take(member, axis=0), self.members[drawn].take(which, axis=0)
+        right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[member])
+        wrong = _logistic(np.einsum("ij,ikj->ik", context, others) - offset[drawn].take(which, axis=0))
+        slope = right[:, None] * chosen - np.einsum("ik,ikj->ij", wrong, others)
+        away = np.add.reduceat(wrong[:, :, None] * context[:, None], starts, axis=0).reshape(-1, WIDTH + 1)
+        return *_summed(np.append(member, drawn), np.vstack([right[:, None] * context, -away])), slope
+
+    @cached_property
+    def drawn(self) -> np.ndarray:
+        """Where each word ends on a line on which every class is one long."""
+        return np.cumsum(self.within)
+
     def log10(self, documents: list[np.ndarray]) -> np.ndarray:
         """The log probability of each document's outputs."""
         row, _, own, context = self._contexts(documents)
         ids = row[own]
-        kind, classes = self._classes(ids)
-        logs = np.einsum("ij,ij->i", context, self.heads[kind])
+        first, deep, kind = self._choices(ids)
+        logs = np.einsum("ij,ij->i", context, self.heads.take(first, axis=0))
         for at in range(0, len(ids), 256):
             logs[at : at + 256] -= _log_total(context[at : at + 256] @ self.heads.T)
-        for at, start, end in classes:
-            scores = context[at] @ self.members[start:end].T
-            logs[at] += scores[np.arange(len(at)), ids[at] - self.top - start]
-            logs[at] -= _log_total(scores)
+        here = context.take(deep, axis=0)
+        further = np.einsum("ij,ij->i", here, self.classes.take(kind, axis=0) + self.members.take(ids[deep] - self.top, axis=0))
+        for at, group in self._groups(kind):
+            further[at] -= _log_total(here[at] @ self.classes[group].T)
+        cuts = np.searchsorted(kind, np.arange(len(self.ends) + 1))
+        starts = np.append(self.top, self.ends) - self.top
+        for c in np.flatnonzero(np.diff(cuts)):
+            further[cuts[c] : cuts[c + 1]] -= _log_total(here[cuts[c] : cuts[c + 1]] @ self.members[starts[c] : starts[c + 1]].T)
+        logs[deep] += further
         sizes = np.array([len(d) for d in documents])
         return np.add.reduceat(logs.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
 
@@ -217,7 +265,10 @@ def _step(weights: np.ndarray, total: np.ndarray, change: np.ndarray) -> None:
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    x = np.tanh(x / 2)
+    x += 1
+    x /= 2
+    return x
 
 
 def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
@@ -242,7 +293,7 @@ def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
     first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    return ids[first], np.add.reduceat(rows[order], first, axis=0)
+    return ids[first], np.add.reduceat(rows.take(order, axis=0), first, axis=0)
 
 
 def _trained(texts: DataFrame, model: Model, text: str, learners: int) -> Model:
@@ -324,9 +375,10 @@ def fit(texts: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     word, n = held["word"].to_numpy(np.int64), held["n"].to_numpy(np.int64)
     place = _order(held["place"].to_numpy(np.int64), word)
     top, vectors = min(TOP, len(held)), min(VECTORS, len(held))
-    # As many classes as a class has words, which makes both steps cheap.
+    # A class has as many words as a group has classes, which makes all steps cheap.
     members = top + np.argsort(place[top:vectors], kind="stable")
-    classes = int(len(members) ** 0.5) + 1
+    classes = int(len(members) ** (2 / 3)) + 1
+    span = int(classes**0.5) + 1
     bounds = place[members[np.arange(1, classes) * len(members) // classes]]
     kind = np.searchsorted(bounds, place, side="right")
     ends = top + np.cumsum(np.bincount(kind[members], minlength=classes) + 1)
@@ -341,7 +393,8 @@ def fit(texts: DataFrame, counts: DataFrame, text: str = "text") -> Model:
     seen[rest] += other["n"]
     spread[rest] += other["n"] + other["kinds"]
     inside = np.add.reduceat(seen, np.append(top, ends[:-1]))
-    share = np.append(seen[:top], inside)
+    groups = np.add.reduceat(inside, np.arange(0, classes, span))
+    share = np.append(seen[:top], groups)
     share /= share.sum()
     within = seen[top:] / np.repeat(inside, np.diff(ends, prepend=top))
 
@@ -355,10 +408,13 @@ def fit(texts: DataFrame, counts: DataFrame, text: str = "text") -> Model:
         output=output[order],
         bounds=bounds,
         ends=ends,
+        span=span,
         share=share,
+        within=within,
         spread=np.log10(spread),
         inputs=np.random.default_rng(0).normal(0, 0.5, (len(seen), WIDTH)).astype(np.float32),
         heads=outputs(share),
+        classes=outputs(inside / groups[np.arange(classes) // span]),
         members=outputs(within),
         reach=np.repeat(1 / np.arange(1, REACH + 1, dtype=np.float32)[:, None], WIDTH, axis=1),
     )
