@@ -1,6 +1,10 @@
-from conftest import assert_same_rows
+from datetime import datetime
+from decimal import Decimal
+
+from conftest import END, assert_same_rows
 
 from tidemark.plans import employee_writes as ew
+from tidemark.sources.tables import SCHEMAS
 
 
 def test_insert_versions(spark, root, duck):
@@ -11,6 +15,16 @@ def test_update_versions(spark, root, duck):
     assert_same_rows(ew.update_versions(spark, root), duck, ew.UPDATE_VERSIONS_SQL)
 
 
+def test_a_raise_beyond_the_largest_salary_leaves_it_unknown(spark, tmp_path):
+    # Employees made up for this test.
+    start, most = datetime(2020, 1, 1), Decimal("99999999.99")
+    rows = [(1, "A", None, "Research", None, most, start, END), (2, "B", None, " research", None, Decimal("100.50"), start, END)]
+    spark.createDataFrame(rows, SCHEMAS["employee_current"]).write.parquet(f"{tmp_path}/employee_current.parquet")
+    spark.createDataFrame([], SCHEMAS["employee_history"]).write.parquet(f"{tmp_path}/employee_history.parquet")
+    got = {(r.kind, r.employee_id): r.annual_salary for r in ew.update_versions(spark, str(tmp_path)).collect()}
+    assert got == {("closed", 1): most, ("opened", 1): None, ("closed", 2): Decimal("100.50"), ("opened", 2): Decimal("103.52")}
+
+
 def test_update_from(spark, root, duck):
     assert_same_rows(ew.update_from(spark, root), duck, ew.UPDATE_FROM_SQL)
 

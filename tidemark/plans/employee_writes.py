@@ -77,9 +77,10 @@ FROM firsts WHERE employee_id NOT IN (SELECT employee_id FROM employee_current)
 
 def update_versions(spark: SparkSession, root: str) -> DataFrame:
     """A 3% raise for every Research employee as a versioned update: the old
-    versions close into history and replacements open."""
+    versions close into history and replacements open. A raised salary that the
+    column can't hold becomes null; the closed version keeps the old one."""
     t = employees(spark, root)
-    raised = F.round(F.col("annual_salary") * F.lit(1.03).cast("decimal(3,2)"), 2).cast("decimal(10,2)")
+    raised = F.round(F.col("annual_salary") * F.lit(1.03).cast("decimal(3,2)"), 2).try_cast("decimal(10,2)")
     result = writes.update(t, {"annual_salary": raised}, fold("department") == "research", ts_lit(WRITE_AT))
     path = _store_write(spark, root, "update_versions", result)
     stored = store.load_versioned(spark, path)
@@ -96,7 +97,7 @@ SELECT 'closed' AS kind, employee_id, name, position, department, address, annua
 FROM employee_current WHERE lower(trim(department)) = 'research'
 UNION ALL
 SELECT 'opened', employee_id, name, position, department, address,
-       CAST(round(annual_salary * 1.03, 2) AS DECIMAL(10,2)),
+       TRY_CAST(round(annual_salary * 1.03, 2) AS DECIMAL(10,2)),
        TIMESTAMP '{WRITE_AT}', {END_SQL}
 FROM employee_current WHERE lower(trim(department)) = 'research'
 """
