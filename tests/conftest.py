@@ -7,9 +7,12 @@ environment variable ``TEST_DATA_DIR``; there is no default.
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import tempfile
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 
@@ -57,6 +60,13 @@ def duck(root):
     return con
 
 
+def shuffles_of(df, column=r"\w+"):
+    """How many shuffles of a plan move ``column``; by default, any."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.select("*").explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput.*\b{column}#", plan.getvalue()))
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)

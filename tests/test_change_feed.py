@@ -1,12 +1,35 @@
-from conftest import assert_same_rows
+from datetime import datetime
 
+from conftest import END, assert_same_rows, shuffles_of
+
+from tidemark.operators import feed as feeds
 from tidemark.plans import change_feed as cf
+from tidemark.sources.tables import SCHEMAS
 
 
 def test_apply_change_feed(spark, root, duck):
     assert_same_rows(cf.apply_change_feed(spark, root), duck, cf.APPLY_CHANGE_FEED_SQL)
 
 
+def test_classifying_a_feed_shuffles_its_rows_once(spark):
+    day = lambda n: datetime(2022, 5, n)
+    # Changes made up for this test: number, transaction, employee, operation, day; the last one came twice.
+    made = [(1, 1, 7, "U", 9), (2, 1, None, "U", 9), (3, 1, 7, "X", 9), (4, 2, 7, "U", 1), (5, 2, 8, "I", 9), (6, 3, 8, "U", 9), (6, 3, 8, "U", 9)]
+    feed = spark.createDataFrame([(*r[:4], day(r[4]), day(r[4]), "A", None, "Labs", "B", None) for r in made], SCHEMAS["employee_changes"])
+    current = spark.createDataFrame([(7, "A", None, "Labs", None, None, day(5), END)], SCHEMAS["employee_current"])
+    commits = spark.createDataFrame([(1, "committed", day(9)), (2, "rolled_back", day(9))], SCHEMAS["change_commits"])
+    got = feeds.classify(feed, current, commits, outcome="outcome")
+    assert sorted((r.change_seq, r.reason, r.outcome) for r in got.collect()) == [
+        (1, None, "committed"),
+        (2, feeds.INVALID_KEY, "committed"),
+        (3, feeds.INVALID_OP, "committed"),
+        (4, feeds.LATE, "rolled_back"),
+        (5, feeds.ROLLED_BACK, "rolled_back"),
+        (6, feeds.PENDING, None),
+    ]
+    assert shuffles_of(feeds.classify(feed, current, commits), "address") == 1
+
+
 def test_validate_change_feed(spark, root, duck):
     rows = assert_same_rows(cf.validate_change_feed(spark, root), duck, cf.VALIDATE_CHANGE_FEED_SQL)
     assert {r[1] for r in rows} == {"null_key", "bad_op", "late", "rolled_back", "pending"}

@@ -63,22 +63,31 @@ def classify(
     commits: DataFrame,
     spec: FeedSpec = FeedSpec(),
     valid_from: str = "valid_from",
+    outcome: str | None = None,
 ) -> DataFrame:
     """Deduplicate the feed and add a ``reason`` column: null for rows to
     apply, else ``null_key``, ``bad_op``, ``late``, ``rolled_back`` or
-    ``pending`` (first that holds, in that order)."""
-    rows = dedupe(feed, spec)
+    ``pending`` (first that holds, in that order). ``outcome`` names a further
+    column for the status of the row's transaction, null while undecided.
+
+    Reasons are found on the few columns that they depend on. Whole rows are
+    shuffled once, by their number, to meet the list of rows not to apply."""
     starts = current.select(F.col(spec.key), F.col(valid_from).alias("_cur_from"))
     outcomes = commits.select(F.col(spec.txn), F.col("status").alias("_status"))
-    joined = rows.join(starts, spec.key, "left").join(outcomes, spec.txn, "left")
-    reason = (
+    fault = (
         F.when(F.col(spec.key).isNull(), F.lit(INVALID_KEY))
         .when(~F.coalesce(F.col(spec.op).isin(*OPS), F.lit(False)), F.lit(INVALID_OP))
         .when(F.col(spec.ts) < F.col("_cur_from"), F.lit(LATE))
-        .when(F.col("_status") == "rolled_back", F.lit(ROLLED_BACK))
-        .when(F.coalesce(F.col("_status") != "committed", F.lit(True)), F.lit(PENDING))
     )
-    return joined.withColumn("reason", reason).select(*rows.columns, "reason")
+    undone = F.when(F.col("_status") == "rolled_back", F.lit(ROLLED_BACK)).when(
+        F.coalesce(F.col("_status") != "committed", F.lit(True)), F.lit(PENDING)
+    )
+    judged = feed.join(starts, spec.key, "left").select(spec.seq, spec.txn, fault.alias("_fault")).join(outcomes, spec.txn, "left")
+    rejected = judged.select(spec.seq, F.coalesce("_fault", undone).alias("reason"), "_status").where(F.col("reason").isNotNull())
+    # Few rows are copies: dealing them first spares a sort of the whole feed before the shuffle.
+    rows = dedupe(feed.repartition(spec.seq), spec).join(dedupe(rejected, spec), spec.seq, "left")
+    status = F.when(F.col("reason").isNull(), F.lit("committed")).otherwise(F.col("_status"))
+    return rows.select(*feed.columns, "reason", *([status.alias(outcome)] if outcome else []))
 
 
 def committed(changes: DataFrame, commits: DataFrame, spec: FeedSpec = FeedSpec()) -> DataFrame:

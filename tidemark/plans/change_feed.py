@@ -36,8 +36,8 @@ def apply_feed(
     """Apply a change feed to a versioned table and store the outcome under
     ``path``.
 
-    The feed is classified once and stored (``classified/``), which fixes its
-    contents for the rest of the run. Invalid and late rows go to
+    The feed is classified once and stored (``classified/``) with the outcomes of
+    its transactions, which fixes its contents for the rest of the run. Invalid and late rows go to
     ``quarantine/`` with their reason, rows of undecided transactions to
     ``pending/`` for a later run, and rolled-back rows are dropped. Committed
     rows are applied in one pass: closed versions are appended to history and
@@ -49,8 +49,8 @@ def apply_feed(
     spark = feed.sparkSession
     if t.applied_paths:
         feed = feed.join(spark.read.schema("change_seq BIGINT").parquet(*t.applied_paths), "change_seq", "left_anti")
-    store.write(feeds.classify(feed, t.current, commits), f"{path}/classified")
-    cls = spark.read.parquet(f"{path}/classified")
+    store.write(feeds.classify(feed, t.current, commits, outcome="outcome"), f"{path}/classified")
+    cls = spark.read.parquet(f"{path}/classified").drop("outcome")
     reason = F.col("reason")
     store.write(cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)), f"{path}/quarantine")
     store.write(cls.where(reason == feeds.PENDING).drop("reason"), f"{path}/pending")
