@@ -7,7 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, data_root
+from conftest import assert_same_rows, data_root, shuffles_of
 
 from tidemark.plans import change_feed as cf
 from tidemark.plans import people as pp
@@ -94,6 +94,14 @@ def test_changes_in_order_do_not_read_earlier_batches(spark):
     assert difference.isEmpty() and result.history.count() == batch.history_rows().count()
 
 
+@pytest.mark.parametrize("taken_back, left, shuffles", [(0, "aabc", 0), (1, "aab", 1)])
+def test_closed_versions_are_shuffled_only_if_some_were_taken_back(spark, taken_back, left, shuffles):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("c", 1), *[("c", -1)] * taken_back]
+    closed = fs.closed_versions(spark.createDataFrame(rows, "name string, _n long"))
+    assert "".join(sorted(r.name for r in closed.collect())) == left
+    assert shuffles_of(closed, "name") == shuffles
+
+
 def test_apply_change_feed_stream_single_batch(spark, root, duck):
     assert_same_rows(fs.apply_change_feed_stream(spark, root), duck, cf.APPLY_CHANGE_FEED_SQL)
 

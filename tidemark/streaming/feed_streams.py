@@ -56,6 +56,18 @@ def _bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _net(closed: DataFrame) -> DataFrame:
+    return closed.groupBy(*[c for c in closed.columns if c != "_n"]).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+
+
+def closed_versions(closed: DataFrame) -> DataFrame:
+    """The versions left of those that batches added and took back. Rows are only
+    shuffled if any was taken back."""
+    if not closed.where("_n < 0").isEmpty():
+        closed = _net(closed)
+    return closed.withColumn("_n", F.explode(F.expr("sequence(1L, _n)"))).drop("_n")
+
+
 def apply_feed_stream(
     spark: SparkSession,
     source: str,
@@ -106,7 +118,7 @@ def apply_feed_stream(
         return rows.where(F.col("reason") == feeds.PENDING).drop("reason")
 
     def closed_by(changes: DataFrame, n: int, start: Versioned = base) -> DataFrame:
-        closed = writes.apply_changes(start, feeds.dedupe(changes), "changed_at", "change_seq", "op").closed
+        closed = writes.apply_changes(start, changes, "changed_at", "change_seq", "op").closed
         return closed.select(*cols, F.lit(n).cast("long").alias("_n"))
 
     def newly_closed(ready: DataFrame, before: DataFrame, work: str) -> DataFrame:
@@ -119,14 +131,13 @@ def apply_feed_stream(
         states = base.with_tables(current=before.where("_live").select(*cols))
         closed = closed_by(ready.join(behind, key, "left_anti"), 1, states)
         if behind.isEmpty():
-            return net(closed)
+            return closed
         ready = ready.join(behind, key, "left_semi")
         applied = log.read_all(spark, "classified", CLASSIFIED).drop("batch_id").where(F.col("reason").isNull())
-        earlier = applied.join(ready.select(key).distinct(), key, "left_semi").select(*ready.columns)
-        return net(closed.unionByName(closed_by(earlier.unionByName(ready), 1)).unionByName(closed_by(earlier, -1)))
-
-    def net(closed: DataFrame) -> DataFrame:
-        return closed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+        # A change may come again in a later batch, but only once within each.
+        earlier = feeds.dedupe(applied.join(ready.select(key).distinct(), key, "left_semi").select(*ready.columns))
+        both = feeds.dedupe(earlier.unionByName(ready))
+        return _net(closed.unionByName(closed_by(both, 1)).unionByName(closed_by(earlier, -1)))
 
     def advance(rows: DataFrame, batch_id: int, step: int = 0) -> None:
         nonlocal last
@@ -152,7 +163,7 @@ def apply_feed_stream(
         advance(undecided(), last["batch"], last["step"] + 1)
 
     current = bucket_state(list(range(n))).where("_live").select(*cols)
-    closed = net(log.read_all(spark, "closed", CLOSED)).withColumn("_n", F.explode(F.expr("sequence(1L, _n)"))).select(*cols)
+    closed = closed_versions(log.read_all(spark, "closed", CLOSED).drop("batch_id"))
     table = base.with_tables(current=current, history=base.history_rows().unionByName(closed))
     return store.save_versioned(table, f"{out}/tables/{uuid.uuid4().hex}")
 
