@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
-from conftest import assert_same_rows
+from conftest import assert_same_rows, shuffles_of
 
 from tidemark.model import END, Versioned, ts_lit
+from tidemark.operators import feed as feeds
 from tidemark.operators import maintain
 from tidemark.plans import backups, employee_backups, people, table_recovery
 from tidemark.sources import store
@@ -66,3 +67,14 @@ def test_a_faulty_restore_is_noticed(spark, root, monkeypatch):
     monkeypatch.setattr(employee_backups, "states", lambda s, path, pieces: whole(s, path, pieces[:-1]))
     with pytest.raises(ValueError, match="differs from the lost one"):
         employee_backups.backup_and_restore_employees(spark, root)
+
+
+def test_states_of_keys_take_one_shuffle_of_the_logs(spark, tmp_path):
+    start = _table(spark, [_version(1, 2, END), _version(2, 2, END)], []).current
+    full = employee_backups.take(feeds.starting_states(start), str(tmp_path), "full", 0)
+    # Changes made up for this test; the second one is in the log twice.
+    changes = [(n, 1, 1, "U", datetime(2021, 3, 9 + n), None, name, None, "Labs", None, None, "committed") for n, name in ((1, "B"), (2, "C"), (2, "C"))]
+    log = employee_backups.take(spark.createDataFrame(changes, employee_backups.LOGGED), str(tmp_path), "log", 2)
+    known = employee_backups.states(spark, str(tmp_path), [full, log])
+    assert sorted((r.employee_id, r.name, r._seq) for r in known.collect()) == [(1, "C", 2), (2, "A", None)]
+    assert shuffles_of(known) == 1

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import feed as feeds
 from tidemark.operators import recovery
-from tidemark.plans.change_feed import APPLY_CHANGE_FEED_SQL, apply_change_feed
+from tidemark.plans.change_feed import APPLY_CHANGE_FEED_SQL, apply_change_feed, apply_feed
 from tidemark.session import job_dir
 from tidemark.sources import range_pieces, store
-from tidemark.sources.tables import EMPLOYEE, SCHEMAS, read
+from tidemark.sources.tables import EMPLOYEE, SCHEMAS, employees, read, table_path
 
 STATE = f"{EMPLOYEE}, _seq BIGINT, _live BOOLEAN"
 LOGGED = f"{SCHEMAS['employee_changes']}, outcome STRING"
@@ -61,7 +61,7 @@ def states(spark: SparkSession, path: str, pieces: list[dict]) -> DataFrame:
     known = spark.read.schema(STATE).parquet(*tables)
     if logs:
         logged = spark.read.schema(LOGGED).parquet(*logs)
-        changes = feeds.valid_changes(logged).where("outcome = 'committed'")
+        changes = logged.where(feeds.is_valid() & (F.col("outcome") == "committed"))
         known = known.unionByName(feeds.states_after(changes, known.columns[:-2]))
     return feeds.newest_states(known)
 
@@ -96,11 +96,15 @@ def backup_and_restore_employees(spark: SparkSession, root: str) -> DataFrame:
     pieces in three ways, and compare each result with the table that was lost.
     Raises if one differs; returns the first."""
     path = job_dir(spark, "backup_and_restore_employees")
-    outcomes = read(spark, root, "change_commits").select("txn_id", F.col("status").alias("outcome"))
-    feed = feeds.dedupe(read(spark, root, "employee_changes")).join(outcomes, "txn_id", "left")
+    table = employees(spark, root)
+    full = take(feeds.starting_states(table.current), path, "full", 0)
+
+    changes, commits = read(spark, root, "employee_changes"), read(spark, root, "change_commits")
+    lost = apply_feed(table, changes, commits, f"{path}/lost", [table_path(root, "employee_history")]).current
+    # Logs copy what was recorded when the feed arrived: each change once, with its outcome.
+    feed = spark.read.schema(LOGGED).parquet(f"{path}/lost/classified")
     end = feed.agg(F.coalesce(F.max("change_seq"), F.lit(0))).first()[0]
 
-    full = take(feeds.starting_states(read(spark, root, "employee_current")), path, "full", 0)
     first = take(feed, path, "log", end // 3)
     take(states(spark, path, [full, first]), path, "full", end // 3, copy_only=True)
     take(feed, path, "log", end // 2, copy_only=True)
@@ -109,7 +113,6 @@ def backup_and_restore_employees(spark: SparkSession, root: str) -> DataFrame:
     take(changed, path, "diff", 2 * end // 3)
     take(feed, path, "log", end)
 
-    lost = apply_change_feed(spark, root)
     for way in ways_back(manifest(spark, path)):
         restored = store.materialize(restore(spark, path, way), f"{path}/restored/{way}")
         summary, differing = recovery.compare_tables(lost, restored, ["employee_id"])
