@@ -2,9 +2,11 @@ from datetime import datetime
 
 from conftest import END, assert_same_rows, shuffles_of
 
+from tidemark.model import Versioned
 from tidemark.operators import feed as feeds
+from tidemark.operators import writes
 from tidemark.plans import change_feed as cf
-from tidemark.sources.tables import SCHEMAS
+from tidemark.sources.tables import EMPLOYEE_SPEC, SCHEMAS
 
 
 def test_apply_change_feed(spark, root, duck):
@@ -30,6 +32,23 @@ def test_classifying_a_feed_shuffles_its_rows_once(spark):
     assert shuffles_of(feeds.classify(feed, current, commits), "address") == 1
 
 
+def test_a_stored_feed_tells_when_the_next_change_follows(spark):
+    day = lambda n: datetime(2022, 5, n)
+    # Changes made up for this test: number, transaction, employee, operation, day; the second came twice, the third is rolled back.
+    made = [(1, 1, 7, "U", 6), (2, 1, 7, "U", 7), (2, 1, 7, "U", 7), (3, 2, 7, "U", 8), (4, 1, 7, "D", 9), (5, 1, None, "U", 8), (6, 1, 8, "I", 7)]
+    feed = spark.createDataFrame([(*r[:4], day(r[4]), day(r[4]), "A", None, "Labs", "B", None) for r in made], SCHEMAS["employee_changes"])
+    current = spark.createDataFrame([(7, "A", None, "Labs", None, None, day(5), END)], SCHEMAS["employee_current"])
+    commits = spark.createDataFrame([(1, "committed", day(9)), (2, "rolled_back", day(9))], SCHEMAS["change_commits"])
+    classified = feeds.classify(feed, current, commits, until="until")
+    assert sorted((r.change_seq, r.until) for r in classified.where("reason IS NULL").collect()) == [(1, day(7)), (2, day(9)), (4, END), (6, END)]
+    assert shuffles_of(classified, "address") == 1
+    table = Versioned(current, current.limit(0), EMPLOYEE_SPEC)
+    changes = classified.where("reason IS NULL")
+    opened = writes.open_versions(table, changes, "changed_at", "change_seq", "op", until="until")
+    ordered = writes.open_versions(table, changes, "changed_at", "change_seq", "op")
+    assert sorted(opened.collect()) == sorted(ordered.collect()) and shuffles_of(opened, "address") == 1
+
+
 def test_validate_change_feed(spark, root, duck):
     rows = assert_same_rows(cf.validate_change_feed(spark, root), duck, cf.VALIDATE_CHANGE_FEED_SQL)
     assert {r[1] for r in rows} == {"null_key", "bad_op", "late", "rolled_back", "pending"}

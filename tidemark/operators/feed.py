@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.model import end_col
+from tidemark.operators.sequence import Slicing, with_next
 
 OPS = ("I", "U", "D")
 
@@ -64,14 +65,17 @@ def classify(
     spec: FeedSpec = FeedSpec(),
     valid_from: str = "valid_from",
     outcome: str | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Deduplicate the feed and add a ``reason`` column: null for rows to
     apply, else ``null_key``, ``bad_op``, ``late``, ``rolled_back`` or
     ``pending`` (first that holds, in that order). ``outcome`` names a further
-    column for the status of the row's transaction, null while undecided.
+    column for the status of the row's transaction, null while undecided;
+    ``until`` one for when the key's next change to apply follows a row to apply,
+    ``END`` if none does.
 
-    Reasons are found on the few columns that they depend on. Whole rows are
-    shuffled once, by their number, to meet the list of rows not to apply."""
+    Reasons and times are found on the few columns that they depend on. Whole rows
+    are shuffled once, by their number, to meet them."""
     starts = current.select(F.col(spec.key), F.col(valid_from).alias("_cur_from"))
     outcomes = commits.select(F.col(spec.txn), F.col("status").alias("_status"))
     fault = (
@@ -82,12 +86,29 @@ def classify(
     undone = F.when(F.col("_status") == "rolled_back", F.lit(ROLLED_BACK)).when(
         F.coalesce(F.col("_status") != "committed", F.lit(True)), F.lit(PENDING)
     )
-    judged = feed.join(starts, spec.key, "left").select(spec.seq, spec.txn, fault.alias("_fault")).join(outcomes, spec.txn, "left")
-    rejected = judged.select(spec.seq, F.coalesce("_fault", undone).alias("reason"), "_status").where(F.col("reason").isNotNull())
+    reason = F.coalesce("_fault", undone).alias("reason")
+    if until:
+        # Joined by key last, so that the rows are already dealt for the window.
+        judged = feed.join(outcomes, spec.txn, "left").join(starts, spec.key, "left").withColumn("_fault", fault)
+        marks = _with_until(judged.select(spec.key, spec.ts, spec.seq, reason, "_status"), feed, until, spec)
+    else:
+        judged = feed.join(starts, spec.key, "left").select(spec.seq, spec.txn, fault.alias("_fault")).join(outcomes, spec.txn, "left")
+        marks = dedupe(judged.select(spec.seq, reason, "_status").where(F.col("reason").isNotNull()), spec)
     # Few rows are copies: dealing them first spares a sort of the whole feed before the shuffle.
-    rows = dedupe(feed.repartition(spec.seq), spec).join(dedupe(rejected, spec), spec.seq, "left")
+    rows = dedupe(feed.repartition(spec.seq), spec).join(marks, spec.seq, "left")
     status = F.when(F.col("reason").isNull(), F.lit("committed")).otherwise(F.col("_status"))
-    return rows.select(*feed.columns, "reason", *([status.alias(outcome)] if outcome else []))
+    return rows.select(*feed.columns, "reason", *([status.alias(outcome)] if outcome else []), *([until] if until else []))
+
+
+def _with_until(judged: DataFrame, feed: DataFrame, until: str, spec: FeedSpec) -> DataFrame:
+    """One row per ``seq`` with its reason, its transaction's status and ``until``."""
+    # A row not to apply is a group of its own, so it ends no version.
+    turn = F.when(F.col("reason").isNull(), F.lit("")).otherwise(F.col(spec.seq).cast("string"))
+    slicing = Slicing.from_session(feed).sampling(feed.where(is_valid(spec)).withColumn("_turn", F.lit("")))
+    ordered = with_next(judged.withColumn("_turn", turn), [spec.key, "_turn"], [spec.ts, spec.seq], {"_next": spec.ts}, slicing)
+    # Copies stand next to each other, and only the last one's next change is another one.
+    last = F.max(F.coalesce("_next", end_col())).alias(until)
+    return ordered.repartition(spec.seq).groupBy(spec.seq).agg(F.max("reason").alias("reason"), F.max("_status").alias("_status"), last)
 
 
 def committed(changes: DataFrame, commits: DataFrame, spec: FeedSpec = FeedSpec()) -> DataFrame:

@@ -130,14 +130,16 @@ def open_versions(
     op: str,
     deletes: tuple[str, ...] = ("D",),
     slicing: Slicing | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """The versions a set of timed changes opens: per key in ``(ts, seq)``
     order, each non-delete change opens its after-image until the key's next
-    change (or ``END``)."""
+    change (or ``END``). Changes that carry that time already name its column
+    as ``until``, and are not ordered again."""
     spec = t.spec
     keys = list(spec.keys)
     payload = spec.payload(t.current)
-    seqd = with_next(changes, keys, [ts, seq], {"_next_ts": ts}, slicing)
+    seqd = changes.withColumn("_next_ts", F.col(until)) if until else with_next(changes, keys, [ts, seq], {"_next_ts": ts}, slicing)
     versions = seqd.where(~F.col(op).isin(*deletes)).select(
         *keys,
         *payload,
@@ -169,7 +171,7 @@ def apply_changes(
     Returns the touched keys' pre-change current rows with their new end in
     ``replaced``, everything closed (those rows plus the intermediate versions
     the feed opened and closed) in ``closed``, and every version the feed
-    opened in ``opened``. A caller that stored ``open_versions`` already
+    opened in ``opened``. A caller that has ``open_versions`` already
     passes it as ``opened`` so the ordering work is not repeated.
     """
     spec = t.spec

@@ -37,7 +37,8 @@ def apply_feed(
     ``path``.
 
     The feed is classified once and stored (``classified/``) with the outcomes of
-    its transactions, which fixes its contents for the rest of the run. Invalid and late rows go to
+    its transactions and the end of the version that each row opens, which fixes
+    its contents for the rest of the run. Invalid and late rows go to
     ``quarantine/`` with their reason, rows of undecided transactions to
     ``pending/`` for a later run, and rolled-back rows are dropped. Committed
     rows are applied in one pass: closed versions are appended to history and
@@ -49,17 +50,15 @@ def apply_feed(
     spark = feed.sparkSession
     if t.applied_paths:
         feed = feed.join(spark.read.schema("change_seq BIGINT").parquet(*t.applied_paths), "change_seq", "left_anti")
-    store.write(feeds.classify(feed, t.current, commits, outcome="outcome"), f"{path}/classified")
-    cls = spark.read.parquet(f"{path}/classified").drop("outcome")
+    store.write(feeds.classify(feed, t.current, commits, outcome="outcome", until="until"), f"{path}/classified")
+    stored = spark.read.parquet(f"{path}/classified").drop("outcome")
+    cls = stored.drop("until")
     reason = F.col("reason")
     store.write(cls.where(reason.isin(feeds.INVALID_KEY, feeds.INVALID_OP, feeds.LATE)), f"{path}/quarantine")
     store.write(cls.where(reason == feeds.PENDING).drop("reason"), f"{path}/pending")
     applied = cls.where(reason.isNull()).drop("reason")
-    opened = writes.open_versions(t, applied, "changed_at", "change_seq", "op")
-    store.write(opened, f"{path}/opened")
-    result = writes.apply_changes(
-        t, applied, "changed_at", "change_seq", "op", opened=spark.read.schema(opened.schema).parquet(f"{path}/opened")
-    )
+    opened = writes.open_versions(t, stored.where(reason.isNull()), "changed_at", "change_seq", "op", until="until")
+    result = writes.apply_changes(t, applied, "changed_at", "change_seq", "op", opened=opened)
     # A stored input keeps its history folders; closed versions are appended.
     known = {s.path for s in t.history_sources}
     sources = [*t.history_sources, *[h for h in history_sources if h not in known]]
