@@ -8,8 +8,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tidemark.llm.language_model import END, fit, scored, word_counts
+from tidemark.llm.common import words
+from tidemark.llm.language_model import END, fit, scored, tokens, word_counts
 from tidemark.llm.line_quality import fit_on_sample, forward_backward, with_quality
 
 
@@ -49,6 +51,15 @@ def test_quality_of_held_out_documents(spark):
     assert {r.quality_score for r in with_quality(docs, nothing).collect()} == {0.5}
 
 
+def test_words_of_many_texts_at_once():
+    # Made up for the test: white space of all kinds, and other characters that do not separate words.
+    texts = [None, "", " ", "\n\n a  b\t\r\n", "A\x1cb\x85c\x0bD \u00c9 x\u2003y a", *(f"a{chr(i)}B" for i in range(256))]
+    distinct, which, sizes = tokens(pa.array(texts))
+    own = [[*words(t, lower=True), END] for t in texts]
+    assert [distinct[i] for i in which] == [w for some in own for w in some]
+    assert sizes.tolist() == [len(some) for some in own] and len(set(distinct)) == len(distinct)
+
+
 def test_language_model_against_word_counts(spark):
     rnd = random.Random(2)
     # Two made-up languages that share no words: the context tells which one a text is in.

@@ -25,17 +25,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from tidemark.llm.common import hashes, sliced, stored, table, words
+from tidemark.llm.common import hashes, sliced, stored, table
 
 TOP = 64
 #: Words with vectors of their own; every worker holds these and their gradients' sums.
@@ -60,12 +60,20 @@ END = b"\n"
 REST = StructType([StructField("word", LongType()), StructField("n", IntegerType())])
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """The words, A-Z in lower case, and the end."""
-    return [*words(text, lower=True), END]
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, A-Z in lower case; the place among them of
+    every word, text after text, each followed by an end; and how many each text has."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # A space after the last word makes an empty one, which stands for the end.
+    ended = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
+    split = pc.ascii_split_whitespace(ended)
+    coded = split.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    distinct[distinct == b""] = END
+    return distinct, coded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
 
 
-def _endings(some: list[bytes]) -> np.ndarray:
+def _endings(some: np.ndarray) -> np.ndarray:
     return np.fromiter((256 * w[-1] + w[-2] if len(w) > 1 else 256 * w[0] for w in some), np.int64, len(some))
 
 
@@ -79,10 +87,9 @@ def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 2000):
-            some = [w for t in batch.column(0).to_pylist() for w in tokens(t)]
-            word, first, n = np.unique(hashes(some), return_index=True, return_counts=True)
-            ending = _endings([some[i] for i in first])
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)], names=["word", "place", "n"])
+            some, which, _ = tokens(batch.column(0))
+            columns = hashes(some).view(np.int64), _endings(some), np.bincount(which, minlength=len(some))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["word", "place", "n"])
 
     counted = texts.select(text).mapInArrow(count, "word bigint, place bigint, n bigint")
     return counted.groupBy("word").agg(F.min("place").alias("place"), F.sum("n").alias("n"))
@@ -125,30 +132,24 @@ class Model:
     def top(self) -> int:
         return int(self.ends[-1]) - len(self.members)
 
-    def places(self, some: list[bytes], known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Of each word its place in ``held`` or -1, and its output. ``known``
-        remembers the places of held words that were met before."""
-        at = np.fromiter(map(known.get, some, repeat(-1)), np.int64, len(some))
-        new = np.flatnonzero(at < 0)
-        fresh = [some[i] for i in new]
-        h = hashes(fresh).view(np.int64)
-        here = np.zeros(len(new), bool)
+    def places(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each word its hash, its place in ``held`` or -1, and its output."""
+        word = hashes(some).view(np.int64)
+        at = np.full(len(some), -1)
         if len(self.held):
-            found = np.minimum(np.searchsorted(self.held, h), len(self.held) - 1)
-            here = self.held[found] == h
-            at[new[here]] = found[here]
-            known.update(zip([fresh[i] for i in np.flatnonzero(here)], found[here].tolist()))
+            found = np.minimum(np.searchsorted(self.held, word), len(self.held) - 1)
+            at = np.where(self.held[found] == word, found, -1)
         out = self.output[at] if len(self.held) else np.empty_like(at)
-        other = np.flatnonzero(~here)
-        order = _order(_endings([fresh[i] for i in other]), h[other])
-        out[new[other]] = self.ends[np.searchsorted(self.bounds, order, side="right")] - 1
-        return at, out
+        other = np.flatnonzero(at < 0)
+        order = _order(_endings(some[other]), word[other])
+        out[other] = self.ends[np.searchsorted(self.bounds, order, side="right")] - 1
+        return word, at, out
 
     def _contexts(self, documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All outputs in a row, each document after ``REACH`` ends; their vectors;
         which ones are a document's own; and the context of each of those, with a
         one for the bias."""
-        before = np.repeat(self.places([END], {})[1], REACH)
+        before = np.repeat(self.places(np.array([END], object))[2], REACH)
         row = np.concatenate([part for d in documents for part in (before, d)])
         sizes = np.array([len(d) + REACH for d in documents])
         own = np.ones(len(row), bool)
@@ -227,7 +228,10 @@ class Model:
         right = 1 - _logistic(np.einsum("ij,ij->i", context, chosen) - offset[member])
         wrong = _logistic(np.einsum("ij,ikj->ik", context, others) - offset[drawn].take(which, axis=0))
         slope = right[:, None] * chosen - np.einsum("ik,ikj->ij", wrong, others)
-        away = np.add.reduceat(wrong[:, :, None] * context[:, None], starts, axis=0).reshape(-1, WIDTH + 1)
+        # Sums along contiguous rows take a fraction of the time of sums down columns.
+        across = np.ascontiguousarray(context.T)
+        away = np.stack([np.add.reduceat(w * across, starts, axis=1) for w in wrong.T.copy()])
+        away = away.transpose(2, 0, 1).reshape(-1, WIDTH + 1)
         return *_summed(np.append(member, drawn), np.vstack([right[:, None] * context, -away])), slope
 
     @cached_property
@@ -303,13 +307,14 @@ def _trained(texts: DataFrame, model: Model, text: str, learners: int) -> Model:
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(shared.value, **{name: w.copy() for name, w in shared.value.weights.items()})
-        random, known = np.random.default_rng(TaskContext.get().partitionId()), {}
+        random = np.random.default_rng(TaskContext.get().partitionId())
         seen, waiting, ready = 0, [], 0
         sums = {name: np.ones_like(w) for name, w in own.weights.items()}
-        for batch in batches:
-            for value in batch.column(0):
-                waiting.append(own.places(tokens(value.as_py()), known)[1])
-                ready += len(waiting[-1])
+        for batch in sliced(batches):
+            some, which, sizes = tokens(batch.column(0))
+            for document in np.split(own.places(some)[2][which], np.cumsum(sizes)[:-1]):
+                waiting.append(document)
+                ready += len(document)
                 if ready >= BATCH:
                     own.train(waiting, random, sums)
                     seen, waiting, ready = seen + ready, [], 0
@@ -438,33 +443,27 @@ def scored(docs: DataFrame, model: Model, counts: DataFrame, id: str = "doc_id",
     schema = StructType([docs.schema[id], *numbers, *sums, StructField("rest", ArrayType(REST))])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, row, known = shared.value, TaskContext.get().partitionId(), 0, {}
-        logs = np.log10(model.counts + 1.0)
+        model, part, row = shared.value, TaskContext.get().partitionId(), 0
+        logs = np.log10(np.append(model.counts, 0) + 1.0)
         shared_out = np.zeros(model.ends[-1], bool)
         shared_out[model.ends - 1] = True
-        for some in sliced(batches):
-            outputs, columns, words_, times, lengths = [], [], [], [], [0]
-            for value in some.column(1):
-                own = tokens(value.as_py())
-                at, out = model.places(own, known)
-                held, common = at >= 0, ~shared_out[out]
-                other = [own[i] for i in np.flatnonzero(~held)]
-                word, n = np.unique(hashes(other).view(np.int64), return_counts=True)
-                # An output of a word with a vector stands for the word; others are shared out by count.
-                columns.append((part, row, len(own), held.sum(), logs[at[held]].sum(), -logs[at[common]].sum() - model.spread[out[~common]].sum()))
-                outputs.append(out)
-                words_.append(word)
-                times.append(n)
-                lengths.append(lengths[-1] + len(word))
-                row += 1
-            made = [np.array(c) for c in zip(*columns)]
-            made[5] = made[5] + model.log10(outputs)
-            rest = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(words_)), pa.array(np.concatenate(times).astype(np.int32))], names=REST.names
-            )
-            arrays = [pa.array(c.astype(np.int64 if i < 4 else np.float64)) for i, c in enumerate(made)]
+        for batch in sliced(batches):
+            some, which, sizes = tokens(batch.column(1))
+            word, at, out = model.places(some)
+            ends = np.cumsum(sizes)
+            # An output of a word with a vector stands for the word; others are shared out by count.
+            values = (at >= 0).astype(np.int64), logs[at], -np.where(shared_out[out], model.spread[out], logs[at])
+            held, base, within = (np.add.reduceat(v[which], ends - sizes) for v in values)
+            within += model.log10(np.split(out[which], ends[:-1]))
+            other = np.flatnonzero(at[which] < 0)
+            text = np.repeat(np.arange(len(sizes)), sizes)[other]
+            pair, times = np.unique(text * len(some) + which[other], return_counts=True)
+            rest = pa.StructArray.from_arrays([pa.array(word[pair % len(some)]), pa.array(times.astype(np.int32))], names=REST.names)
+            lengths = np.searchsorted(pair, np.arange(len(sizes) + 1) * len(some))
             rest = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), rest)
-            yield pa.RecordBatch.from_arrays([some.column(0), *arrays, rest], names=schema.names)
+            columns = np.full(len(sizes), part), row + np.arange(len(sizes)), sizes.astype(np.int64), held, base, within
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns), rest], names=schema.names)
+            row += len(sizes)
 
     done = stored(docs.select(id, text).mapInArrow(score, schema), "language_model")
     looked_up = done.select("part", "row", F.explode("rest").alias("r")).select("part", "row", "r.word", F.col("r.n").alias("times"))
